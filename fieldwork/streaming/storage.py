@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch"
@@ -51,9 +52,13 @@ class BatchTable:
     def read(self) -> DataFrame | None:
         """All committed rows with their ``batch`` column, or None if empty."""
         try:
-            return self.spark.read.parquet(self.path)
+            inferred = self.spark.read.parquet(self.path).schema
         except AnalysisException:
             return None
+        # Batch ids are text: keep partition discovery from reading them as numbers.
+        schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH_COLUMN
+                               else f for f in inferred.fields])
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def batches(self) -> list[str]:
         """Ids of the committed batches (a small listing, one row per batch)."""
