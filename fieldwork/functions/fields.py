@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020, the set that Java's String.trim removes.
-_CONTROL_OR_SPACE = r"[\x00-\x20]"
+CONTROL_OR_SPACE = "".join(chr(i) for i in range(0x21))
 # A plain decimal number: sign, digits, optional fraction, optional exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -17,8 +17,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_control(text: str | Column) -> Column:
     """Trim characters U+0000-U+0020 at both ends (not just spaces)."""
-    return F.regexp_replace(
-        _col(text), rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\z", "")
+    return F.btrim(_col(text), F.lit(CONTROL_OR_SPACE))
 
 
 def split_tabs(line: str | Column) -> Column:
@@ -31,13 +30,13 @@ def field(fields: Column, number: int) -> Column:
     return F.get(fields, number - 1)
 
 
-def plain_decimal(text: str | Column) -> Column:
-    """Trimmed text read as a finite plain decimal number, else NULL.
+def plain_decimal(text: str | Column, trimmed: bool = False) -> Column:
+    """Text, trimmed unless ``trimmed``, read as a finite plain decimal, else NULL.
 
     Thousands separators, ``NaN``, ``Infinity``, hexadecimal and type
     suffixes are all rejected; so is a value that overflows to infinity.
     """
-    t = trim_control(text)
+    t = _col(text) if trimmed else trim_control(text)
     v = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 

@@ -79,35 +79,34 @@ def symbol_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def profile(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The six corpus counts, overall or per group.
 
-    n_lines, n_words and n_symbols are sums of per-line values, so no line
-    is exploded for them.  The three distinct counts come from one
-    exploded stream of tagged items (word, symbol or letter), each line
-    contributing its distinct items only, then a distinct aggregate and a
-    conditional count per kind.
+    Three aggregates, each partially combined in the scan stage:
+
+    * per line: n_lines, n_words (a regex count) and n_symbols (the
+      length, at least one), without exploding anything;
+    * distinct words, from each line's distinct words;
+    * distinct symbols, from each line's distinct symbols; the ASCII
+      letters among them give n_distinct_letters.
+
+    The one-row (or one-row-per-group) results are joined on the group.
     """
     by = list(by)
     totals = lines.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.coalesce(F.sum(word_total("line")), F.lit(0)).cast("long").alias("n_words"),
         F.coalesce(F.sum(symbol_total("line")), F.lit(0)).cast("long").alias("n_symbols"))
-    tagged = F.concat(
-        F.transform(F.array_distinct(word_array("line")),
-                    lambda w: F.struct(F.lit("w").alias("kind"), w.alias("item"))),
-        F.transform(F.array_distinct(symbol_array("line")),
-                    lambda s: F.struct(F.lit("s").alias("kind"), s.alias("item"))),
-        F.transform(F.array_distinct(letter_array("line")),
-                    lambda c: F.struct(F.lit("l").alias("kind"), c.alias("item"))))
-    items = (lines.select(*by, F.explode(tagged).alias("t"))
-             .select(*by, "t.kind", "t.item").distinct())
-    distinct = items.groupBy(*by).agg(
-        F.count_if(F.col("kind") == "w").alias("n_distinct_words"),
-        F.count_if(F.col("kind") == "s").alias("n_distinct_symbols"),
-        F.count_if(F.col("kind") == "l").alias("n_distinct_letters"))
+    words = (lines.select(*by, F.explode(F.array_distinct(word_array("line"))).alias("w"))
+             .distinct()
+             .groupBy(*by).agg(F.count(F.lit(1)).alias("n_distinct_words")))
+    symbols = (lines.select(*by, F.explode(F.array_distinct(symbol_array("line"))).alias("s"))
+               .distinct()
+               .groupBy(*by).agg(F.count(F.lit(1)).alias("n_distinct_symbols"),
+                                 F.count_if(F.col("s").rlike("^[A-Za-z]$")).cast("long")
+                                 .alias("n_distinct_letters")))
     if not by:
-        # Both sides are one-row global aggregates; join them on a constant.
-        totals = totals.withColumn("_one", F.lit(1))
-        distinct = distinct.withColumn("_one", F.lit(1))
-    joined = totals.join(distinct, by or ["_one"], "left")
+        # Each side is a one-row global aggregate; join them on a constant.
+        totals, words, symbols = (d.withColumn("_one", F.lit(1)) for d in (totals, words, symbols))
+    keys = by or ["_one"]
+    joined = totals.join(words, keys, "left").join(symbols, keys, "left")
     return joined.select(
         *by, "n_lines", "n_words",
         F.coalesce("n_distinct_words", F.lit(0)).cast("long").alias("n_distinct_words"),

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.functions.fields import (field, plain_decimal, split_tabs,
-                                        xml_escape, year_of_date)
+from fieldwork.functions.fields import xml_escape, year_of_date
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
 from fieldwork.operators import clustering, proximity, ranking
 from fieldwork.sinks import kml
@@ -165,18 +164,8 @@ def kml_by_landmark(spark: SparkSession, folder: str,
 
 
 def _quality_counts(lines: DataFrame, source: str, geocoded: bool) -> DataFrame:
-    need = src.MIN_GEOCODED_FIELDS if geocoded else src.MIN_FIELDS
-    f = split_tabs("line")
-    header = (field(f, 1) == "X") & (field(f, 5) == "OFFENSE")
-    header = F.coalesce(header, F.lit(False))
-    short = F.size(f) < need
-    bad_xy = plain_decimal(field(f, 1)).isNull() | plain_decimal(field(f, 2)).isNull()
-    bad_ll = (plain_decimal(field(f, 8)).isNull() | plain_decimal(field(f, 9)).isNull()) \
-        if geocoded else F.lit(False)
-    cls = (F.when(header, "header").when(short, "short").when(bad_xy, "bad_xy")
-           .when(bad_ll, "bad_latlon").otherwise("ok"))
-    c = lines.select(cls.alias("cls"))
-    return c.agg(
+    classes = src.parse_reports(lines, geocoded).select(src.line_class(geocoded).alias("cls"))
+    return classes.agg(
         F.lit(source).alias("source"),
         F.count(F.lit(1)).alias("n_lines"),
         *[F.count_if(F.col("cls") == k).cast("long").alias(f"n_{k}")

@@ -11,11 +11,14 @@ like any other: it simply fails every offense test.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.fields import (field, plain_decimal, split_tabs,
                                         trim_control)
+from fieldwork.operators.rows import project_once
 
 MIN_FIELDS = 5
 MIN_GEOCODED_FIELDS = 9
@@ -23,8 +26,35 @@ RAW_FIELDS = ("time", "street", "offense", "date", "tract")
 HEADER_OFFENSE = "offense"
 
 
-def _with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    return lines.withColumn("_fields", split_tabs(line))
+def parse_reports(lines: DataFrame, geocoded: bool = False,
+                  keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Every line parsed once, whatever its number of fields.
+
+    Columns: ``keep``, n_fields, the raw fields f1..f7 (f1..f9 for the
+    geocoded feed, NULL past the end), offense (trimmed, lower-cased),
+    x, y (finite plain decimals or NULL), street, date (trimmed), tract
+    (trimmed, NULL when absent or empty) and, for the geocoded feed, lat,
+    lon (trimmed text) and ``latlon_ok``.  The line is split once and each
+    field trimmed once (see :func:`fieldwork.operators.rows.project_once`).
+    """
+    width = MIN_GEOCODED_FIELDS if geocoded else len(RAW_FIELDS) + 2
+    split = project_once(lines, *keep, split_tabs("line").alias("_f"))
+    f = F.col("_f")
+    tract = trim_control(field(f, 7))
+    cols = [F.size(f).alias("n_fields"),
+            *[field(f, i).alias(f"f{i}") for i in range(1, width + 1)],
+            F.lower(trim_control(field(f, 5))).alias("offense"),
+            plain_decimal(field(f, 1)).alias("x"),
+            plain_decimal(field(f, 2)).alias("y"),
+            trim_control(field(f, 4)).alias("street"),
+            trim_control(field(f, 6)).alias("date"),
+            F.when(tract != "", tract).alias("tract")]
+    if geocoded:
+        cols += [trim_control(field(f, 8)).alias("lat"),
+                 trim_control(field(f, 9)).alias("lon"),
+                 (plain_decimal(field(f, 8)).isNotNull()
+                  & plain_decimal(field(f, 9)).isNotNull()).alias("latlon_ok")]
+    return project_once(split, *keep, *cols)
 
 
 def ingest(lines: DataFrame, geocoded: bool = False) -> DataFrame:
@@ -36,49 +66,44 @@ def ingest(lines: DataFrame, geocoded: bool = False) -> DataFrame:
     """
     need = MIN_GEOCODED_FIELDS if geocoded else MIN_FIELDS
     names = RAW_FIELDS + (("lat", "lon") if geocoded else ())
-    f = F.col("_fields")
-    return (_with_fields(lines)
-            .filter(F.size(f) >= need)
-            .select("row_id",
-                    plain_decimal(field(f, 1)).alias("x"),
-                    plain_decimal(field(f, 2)).alias("y"),
-                    *[field(f, i + 3).alias(n) for i, n in enumerate(names)]))
+    return (parse_reports(lines, geocoded)
+            .filter(F.col("n_fields") >= need)
+            .select("row_id", "x", "y",
+                    *[F.col(f"f{i + 3}").alias(n) for i, n in enumerate(names)]))
 
 
 def short_lines(lines: DataFrame, geocoded: bool = False) -> DataFrame:
     """Lines skipped for having too few fields: (row_id, n_fields, line)."""
     need = MIN_GEOCODED_FIELDS if geocoded else MIN_FIELDS
-    return (_with_fields(lines)
-            .filter(F.size("_fields") < need)
-            .select("row_id", F.size("_fields").alias("n_fields"), "line"))
+    return (parse_reports(lines, geocoded, keep=("row_id", "line"))
+            .filter(F.col("n_fields") < need)
+            .select("row_id", "n_fields", "line"))
 
 
 def analysis_view(lines: DataFrame, geocoded: bool = False) -> DataFrame:
-    """Normalised reports for counting and proximity work.
+    """Normalised reports with enough fields, for counting and proximity work.
 
-    Columns: row_id, offense (trimmed, lower-cased), x, y (finite plain
-    decimals or NULL), street, date (trimmed), tract (trimmed, NULL when
-    absent or empty) and, for the geocoded feed, lat/lon as trimmed text
-    plus ``latlon_ok`` when both read as finite plain decimals.
+    Columns: row_id, offense, x, y, street, date, tract and, for the
+    geocoded feed, lat, lon and latlon_ok (see :func:`parse_reports`).
     """
     need = MIN_GEOCODED_FIELDS if geocoded else MIN_FIELDS
-    f = F.col("_fields")
-    tract = trim_control(field(f, 7))
-    cols = [
-        "row_id",
-        F.lower(trim_control(field(f, 5))).alias("offense"),
-        plain_decimal(field(f, 1)).alias("x"),
-        plain_decimal(field(f, 2)).alias("y"),
-        trim_control(field(f, 4)).alias("street"),
-        trim_control(field(f, 6)).alias("date"),
-        F.when(tract != "", tract).alias("tract"),
-    ]
+    cols = ["row_id", "offense", "x", "y", "street", "date", "tract"]
+    if geocoded:
+        cols += ["lat", "lon", "latlon_ok"]
+    return parse_reports(lines, geocoded).filter(F.col("n_fields") >= need).select(*cols)
+
+
+def line_class(geocoded: bool = False) -> Column:
+    """Class of a parsed line, the first that applies: header, short,
+    bad_xy, bad_latlon (geocoded feed only) or ok."""
+    need = MIN_GEOCODED_FIELDS if geocoded else MIN_FIELDS
+    header = F.coalesce((F.col("f1") == "X") & (F.col("f5") == "OFFENSE"), F.lit(False))
+    cls = (F.when(header, "header")
+           .when(F.col("n_fields") < need, "short")
+           .when(F.col("x").isNull() | F.col("y").isNull(), "bad_xy"))
     if geocoded:
-        lat, lon = trim_control(field(f, 8)), trim_control(field(f, 9))
-        cols += [lat.alias("lat"), lon.alias("lon"),
-                 (plain_decimal(lat).isNotNull()
-                  & plain_decimal(lon).isNotNull()).alias("latlon_ok")]
-    return _with_fields(lines).filter(F.size(f) >= need).select(*cols)
+        cls = cls.when(~F.col("latlon_ok"), "bad_latlon")
+    return cls.otherwise("ok")
 
 
 def without_headers(view: DataFrame) -> DataFrame:
