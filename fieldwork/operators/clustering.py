@@ -1,40 +1,92 @@
-"""Spatial hot spots of planar points by k-means clustering.
+"""Spatial hot spots of planar points by k-means (Lloyd) clustering.
 
-Spark ML's k-means (k-means|| initialisation, Lloyd iterations) runs the
-iterations as distributed aggregations: each iteration assigns every
-point to its nearest of k centres in the scan stage and reduces per-centre
-sums, so only k small vectors travel per task.  The summary per cluster is
-one more aggregate.
+The points stay distributed and are cached once.  The k centres are
+plain numbers in the driver: every step is one aggregate over the points
+whose result has at most k rows.
+
+* Seeding is deterministic farthest-point traversal: the first centre is
+  the point nearest the mean, each further one the point farthest from
+  all centres chosen so far (one ``max_by`` aggregate per centre).
+* Each iteration assigns every point to its nearest centre with a
+  built-in expression over the k centre literals (no join), evaluated once
+  per point, and averages the points of each cluster; at most k rows per
+  task are shuffled.  A cluster left empty keeps its centre.
+  Iterations stop when no centre moves more than ``tolerance`` feet.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geo import METRES_PER_FOOT
+from fieldwork.operators.rows import project_once
+
+
+def _sq_dist(cx: float, cy: float) -> Column:
+    dx, dy = F.col("x") - F.lit(cx), F.col("y") - F.lit(cy)
+    return dx * dx + dy * dy
+
+
+def nearest(centres: list[tuple[float, float]]) -> Column:
+    """0-based index of the nearest centre (the first one on ties)."""
+    d = F.array(*[_sq_dist(cx, cy) for cx, cy in centres])
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
+
+
+def _seed(points: DataFrame, k: int) -> list[tuple[float, float]]:
+    mx, my = points.agg(F.avg("x"), F.avg("y")).first()
+    if mx is None:
+        return []
+    first = points.agg(F.min_by(F.struct("x", "y"), _sq_dist(mx, my))).first()[0]
+    centres = [(first.x, first.y)]
+    while len(centres) < k:
+        gap = F.least(*[_sq_dist(cx, cy) for cx, cy in centres]) if len(centres) > 1 \
+            else _sq_dist(*centres[0])
+        far, d = points.agg(F.max_by(F.struct("x", "y"), gap), F.max(gap)).first()
+        if not d:
+            break  # fewer than k distinct points
+        centres.append((far.x, far.y))
+    return centres
+
+
+def fit_centres(points: DataFrame, k: int = 8, max_iter: int = 20,
+                tolerance: float = 5.0) -> list[tuple[float, float]]:
+    """Centres (x, y) of k-means on the points' x, y columns."""
+    pts = points.select("x", "y").persist()
+    try:
+        centres = _seed(pts, k)
+        for _ in range(max_iter):
+            rows = (project_once(pts, "x", "y", nearest(centres).alias("c"))
+                    .groupBy("c").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect())
+            moved = dict(enumerate(centres))
+            for r in rows:
+                moved[r.c] = (r.x, r.y)
+            new = [moved[i] for i in range(len(centres))]
+            shift = max(math.dist(a, b) for a, b in zip(centres, new))
+            centres = new
+            if shift <= tolerance:
+                break
+        return centres
+    finally:
+        pts.unpersist()
 
 
-def assign_clusters(points: DataFrame, k: int = 8, seed: int = 7,
-                    max_iter: int = 30) -> DataFrame:
-    """Add ``cluster`` and the cluster centre (center_x, center_y) to each point."""
-    features = VectorAssembler(inputCols=["x", "y"], outputCol="_xy").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_xy",
-                   predictionCol="cluster").fit(features)
-    centers = model.clusterCenters()
-    lookup = points.sparkSession.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(centers)],
-        "cluster int, center_x double, center_y double")
-    # k centres: a table of k rows, broadcast to every task.
-    return (model.transform(features).drop("_xy")
-            .join(F.broadcast(lookup), "cluster"))
+def assign_clusters(points: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
+    """Add ``cluster`` and its centre (center_x, center_y) to each point."""
+    centres = fit_centres(points, k, max_iter)
+    cx = F.array(*[F.lit(c[0]) for c in centres])
+    cy = F.array(*[F.lit(c[1]) for c in centres])
+    return (points.withColumn("cluster", nearest(centres))
+            .withColumn("center_x", F.element_at(cx, F.col("cluster") + 1))
+            .withColumn("center_y", F.element_at(cy, F.col("cluster") + 1)))
 
 
-def hotspots(points: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+def hotspots(points: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
     """(cluster, center_x, center_y, n, mean_distance_m, max_distance_m)."""
-    assigned = assign_clusters(points, k, seed)
+    assigned = assign_clusters(points, k, max_iter)
     d = F.sqrt((F.col("x") - F.col("center_x")) ** 2
                + (F.col("y") - F.col("center_y")) ** 2) * F.lit(METRES_PER_FOOT)
     return (assigned.groupBy("cluster", "center_x", "center_y")

@@ -205,13 +205,12 @@ def assaults_near_point_by_year(spark: SparkSession, folder: str, center=DEFAULT
     return near.groupBy(year_of_date("date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def incident_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8,
-                              seed: int = 7) -> DataFrame:
+def incident_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """(cluster, center_x, center_y, n, mean_distance_m, max_distance_m):
     k-means hot spots of report locations (header lines left out)."""
     points = src.without_headers(_view(spark, folder)).filter(
         F.col("x").isNotNull() & F.col("y").isNotNull())
-    return clustering.hotspots(points, k=k, seed=seed)
+    return clustering.hotspots(points, k=k)
 
 
 # --- exports taking input and output paths ---------------------------------

@@ -14,11 +14,11 @@ def test_points_are_assigned_to_nearest_centre(spark):
     pts = [(i, sx + rnd.gauss(0, 200), sy + rnd.gauss(0, 200))
            for i, (sx, sy) in enumerate(sites * 60)]
     df = spark.createDataFrame(pts, "row_id long, x double, y double")
-    assigned = clustering.assign_clusters(df, k=3, seed=1).collect()
+    assigned = clustering.assign_clusters(df, k=3).collect()
     centres = {r.cluster: (r.center_x, r.center_y) for r in assigned}
     assert len(centres) == 3
     for r in assigned:
         d = {c: math.dist((r.x, r.y), xy) for c, xy in centres.items()}
         assert d[r.cluster] <= min(d.values()) + 1e-6
-    summary = clustering.hotspots(df, k=3, seed=1).collect()
+    summary = clustering.hotspots(df, k=3).collect()
     assert sorted(r.n for r in summary) == [60, 60, 60]
