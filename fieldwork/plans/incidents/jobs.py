@@ -18,7 +18,7 @@ from fieldwork.operators import clustering, proximity, ranking
 from fieldwork.sinks import kml
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import incidents as src
-from fieldwork.sources.tables import read_table
+from fieldwork.sources.tables import read_lines_table, read_table
 
 ASSAULT = "aggravated assault"
 ROBBERY = "robbery"
@@ -29,7 +29,7 @@ PLACEMARK_LABEL = "Aggravated Assault"
 
 def _view(spark: SparkSession, folder: str, geocoded: bool = False) -> DataFrame:
     name = "geo_incident_lines" if geocoded else "incident_lines"
-    return src.analysis_view(read_table(spark, folder, name), geocoded)
+    return src.analysis_view(read_lines_table(spark, folder, name), geocoded)
 
 
 def offense_total(view: DataFrame, offenses=(ASSAULT, ROBBERY),
@@ -89,12 +89,12 @@ def assaults_near_point_kml(spark: SparkSession, folder: str, center=DEFAULT_CEN
 
 def ingest_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Typed incident reports; lines with fewer than 5 fields are skipped."""
-    return src.ingest(read_table(spark, folder, "incident_lines"))
+    return src.ingest(read_lines_table(spark, folder, "incident_lines"))
 
 
 def ingest_geocoded_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Typed geocoded reports; lines with fewer than 9 fields are skipped."""
-    return src.ingest(read_table(spark, folder, "geo_incident_lines"), geocoded=True)
+    return src.ingest(read_lines_table(spark, folder, "geo_incident_lines"), geocoded=True)
 
 
 def incident_distances(spark: SparkSession, folder: str, center=DEFAULT_CENTER) -> DataFrame:
@@ -175,8 +175,8 @@ def _quality_counts(lines: DataFrame, source: str, geocoded: bool) -> DataFrame:
 def incident_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: n_lines and the count of each line class
     (header, short, bad_xy, bad_latlon, ok; first class that applies)."""
-    return (_quality_counts(read_table(spark, folder, "incident_lines"), "incident_lines", False)
-            .unionByName(_quality_counts(read_table(spark, folder, "geo_incident_lines"),
+    return (_quality_counts(read_lines_table(spark, folder, "incident_lines"), "incident_lines", False)
+            .unionByName(_quality_counts(read_lines_table(spark, folder, "geo_incident_lines"),
                                          "geo_incident_lines", True)))
 
 

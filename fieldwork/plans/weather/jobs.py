@@ -14,11 +14,11 @@ from fieldwork.operators import sketches
 from fieldwork.operators import weather as W
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import weather as src
-from fieldwork.sources.tables import read_table
+from fieldwork.sources.tables import read_lines_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "weather_lines")
+    return read_lines_table(spark, folder, "weather_lines")
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 from fieldwork.functions.text import strip_trailing_cr
 
 
-def read_table(spark: SparkSession, folder: str, name: str,
-               min_partitions: int | None = None) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``folder``.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored under ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_lines_table(spark: SparkSession, folder: str, name: str,
+                     min_partitions: int | None = None) -> DataFrame:
+    """Read a table of raw lines, spread over enough tasks to parse it.
 
     A Parquet row group is the smallest unit a scan can split, so a small
     table stored as one row group would be parsed by a single task.  When
     the scan yields fewer partitions than ``min_partitions`` (default: the
     cluster's default parallelism) the rows are spread round-robin over
     that many partitions.  Large inputs already have many more partitions
-    and are never reshuffled.
+    and are never reshuffled; filters and column pruning still reach the
+    scan below the spread.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = read_table(spark, folder, name)
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
@@ -39,4 +45,4 @@ def corpus_text(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``corpus_lines`` from ``folder``, cleaned by :func:`corpus_text`."""
-    return corpus_text(read_table(spark, folder, "corpus_lines"))
+    return corpus_text(read_lines_table(spark, folder, "corpus_lines"))

@@ -36,7 +36,7 @@ INCIDENT_SCHEMA = "row_id BIGINT, file_name STRING, line STRING, received_at TIM
 
 
 def arriving(spark: SparkSession, folder: str, schema: str,
-             files_per_batch: int = 4) -> DataFrame:
+             files_per_batch: int = 32) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder``, oldest first."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -69,7 +69,7 @@ def latest_rows(table: BatchTable, keys: list[str]) -> DataFrame:
 
 
 def start_word_count(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                     available_now: bool = True, files_per_batch: int = 4) -> StreamingQuery:
+                     available_now: bool = True, files_per_batch: int = 32) -> StreamingQuery:
     """Running token counts of arriving corpus files."""
     lines = corpus_text(arriving(spark, source, CORPUS_SCHEMA, files_per_batch))
     counts = T.tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
@@ -87,7 +87,7 @@ def word_count_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_line_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
                       needle: str = "The", available_now: bool = True,
-                      files_per_batch: int = 4) -> StreamingQuery:
+                      files_per_batch: int = 32) -> StreamingQuery:
     """Append every arriving line containing ``needle`` to a Parquet table.
 
     The file sink records committed micro-batches in its own log, so each
@@ -108,7 +108,7 @@ def start_line_alerts(spark: SparkSession, source: str, output: str, checkpoint:
 
 def start_temperature_extremes(spark: SparkSession, source: str, table_path: str,
                                checkpoint: str, available_now: bool = True,
-                               files_per_batch: int = 4) -> StreamingQuery:
+                               files_per_batch: int = 32) -> StreamingQuery:
     """Running yearly (max, min, count) of valid readings from arriving records."""
     records = arriving(spark, source, WEATHER_SCHEMA, files_per_batch)
     valid = wsrc.valid_readings(records)
@@ -122,7 +122,7 @@ def start_temperature_extremes(spark: SparkSession, source: str, table_path: str
 
 def start_weather_quarantine(spark: SparkSession, source: str, output: str, checkpoint: str,
                              available_now: bool = True,
-                             files_per_batch: int = 4) -> StreamingQuery:
+                             files_per_batch: int = 32) -> StreamingQuery:
     """Append the malformed arriving records, with their reason, to a Parquet table."""
     rejected = wsrc.quarantine(arriving(spark, source, WEATHER_SCHEMA, files_per_batch))
     writer = (rejected.writeStream.queryName("weather_quarantine").outputMode("append")
@@ -141,7 +141,7 @@ def temperature_extremes_table(spark: SparkSession, table_path: str) -> DataFram
 
 
 def start_offense_totals(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                         available_now: bool = True, files_per_batch: int = 4) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int = 32) -> StreamingQuery:
     """Running assault-plus-robbery total and near-point assault count."""
     view = isrc.analysis_view(arriving(spark, source, INCIDENT_SCHEMA, files_per_batch))
     near = F.coalesce(
@@ -165,7 +165,7 @@ def offense_totals_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_incident_ingest(spark: SparkSession, source: str, table_path: str,
                           quarantine_path: str, checkpoint: str, available_now: bool = True,
-                          files_per_batch: int = 4) -> StreamingQuery:
+                          files_per_batch: int = 32) -> StreamingQuery:
     """Parse arriving incident lines into the incidents table and a quarantine.
 
     Both outputs are written per micro-batch with the batch id as their
