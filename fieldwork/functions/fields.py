@@ -63,3 +63,18 @@ def year_of_date(text: str | Column) -> Column:
             .when(d.rlike(iso), F.regexp_extract(d, iso, 1).cast("int"))
             .when(d.rlike(short_us),
                   F.regexp_extract(d, short_us, 1).cast("int") + F.lit(2000)))
+
+
+def hour_of_time(text: str | Column) -> Column:
+    """Hour of an incident time written HHMM or H:MM (or HH:MM), else NULL.
+
+    The hour must be 0-23 and the minutes 0-59.
+    """
+    t = trim_control(text)
+    pattern = r"^([0-9]{1,2}):?([0-9]{2})\z"
+    hour = F.regexp_extract(t, pattern, 1)
+    minute = F.regexp_extract(t, pattern, 2)
+    colon_or_four = t.contains(":") | (F.length(t) == 4)
+    ok = t.rlike(pattern) & colon_or_four
+    h, m = F.when(ok, hour.cast("int")), F.when(ok, minute.cast("int"))
+    return F.when((h <= 23) & (m <= 59), h)

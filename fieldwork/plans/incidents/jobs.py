@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.functions.fields import xml_escape, year_of_date
+from fieldwork.functions.fields import hour_of_time, xml_escape, year_of_date
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
 from fieldwork.operators import clustering, proximity, ranking
 from fieldwork.sinks import kml
@@ -121,6 +121,19 @@ def offense_count_by_year(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def offense_count_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """(hour, offense, n): reports per hour of day of the TIME field.
+
+    Times are HHMM or H:MM; anything else (empty, out of range) gives a
+    NULL hour.  Header lines are left out.
+    """
+    lines = read_lines_table(spark, folder, "incident_lines")
+    parsed = src.parse_reports(lines).filter(F.col("n_fields") >= src.MIN_FIELDS)
+    return (src.without_headers(parsed)
+            .groupBy(hour_of_time("f3").alias("hour"), "offense")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def assaults_near_landmarks(spark: SparkSession, folder: str,
                             radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(landmark_id, name, n): aggravated assaults near each landmark, 0 included."""

@@ -96,3 +96,11 @@ def test_year_of_date(spark):
     df = spark.createDataFrame([(d,) for d in dates], "d string")
     got = [r[0] for r in df.select(year_of_date("d")).collect()]
     assert got == [2017, 2017, 2012, None, None, None, 2009, None]
+
+
+def test_hour_of_time(spark):
+    from fieldwork.functions.fields import hour_of_time
+    times = ["2300", "0305", "16:34", "7:05", "", "2460", "2400", "123", "12:345", None, " 0719 "]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    got = [r[0] for r in df.select(hour_of_time("t")).collect()]
+    assert got == [23, 3, 16, 7, None, None, None, None, None, None, 7]
