@@ -11,7 +11,7 @@ whose result has at most k rows.
   built-in expression over the k centre literals (no join), evaluated once
   per point, and averages the points of each cluster; at most k rows per
   task are shuffled.  A cluster left empty keeps its centre.
-  Iterations stop when no centre moves more than ``tolerance`` feet.
+  Iterations stop when no centre moves more than ``tolerance_m`` metres.
 """
 
 from __future__ import annotations
@@ -53,8 +53,13 @@ def _seed(points: DataFrame, k: int) -> list[tuple[float, float]]:
 
 
 def fit_centres(points: DataFrame, k: int = 8, max_iter: int = 20,
-                tolerance: float = 5.0) -> list[tuple[float, float]]:
-    """Centres (x, y) of k-means on the points' x, y columns."""
+                tolerance_m: float = 30.0) -> list[tuple[float, float]]:
+    """Centres (x, y) of k-means on the points' x, y columns (feet).
+
+    Stops when no centre moves more than ``tolerance_m`` metres, well below
+    the 100-metre scale of the proximity jobs, or after ``max_iter`` rounds.
+    """
+    tolerance = tolerance_m / METRES_PER_FOOT
     pts = points.select("x", "y").persist()
     try:
         centres = _seed(pts, k)

@@ -1,19 +1,40 @@
-"""Run the file exports from a shell.
+"""Run the file exports, table loads, merges and streams from a shell.
+
+Exports and loads (output folders must not exist):
 
     python -m fieldwork.plans.cli word-count CORPUS_PARQUET OUTPUT [--merged MERGED]
     python -m fieldwork.plans.cli letter-report CORPUS_PARQUET OUTPUT
     python -m fieldwork.plans.cli token-search CORPUS_PARQUET OUTPUT [--needle fun]
     python -m fieldwork.plans.cli line-search CORPUS_PARQUET OUTPUT [--needle The]
+    python -m fieldwork.plans.cli token-table CORPUS_PARQUET OUTPUT
     python -m fieldwork.plans.cli lines-table TEXT_FOLDER OUTPUT
     python -m fieldwork.plans.cli max-temperature RECORDS_PARQUET OUTPUT [--quarantine Q] [--strict]
     python -m fieldwork.plans.cli min-temperature RECORDS_PARQUET OUTPUT [--quarantine Q] [--strict]
+    python -m fieldwork.plans.cli readings-table RECORDS_PARQUET OUTPUT --quarantine Q
+    python -m fieldwork.plans.cli incidents-table LINES_PARQUET OUTPUT --quarantine Q [--geocoded]
     python -m fieldwork.plans.cli offense-total INCIDENTS_PARQUET OUTPUT
     python -m fieldwork.plans.cli near-total INCIDENTS_PARQUET OUTPUT
     python -m fieldwork.plans.cli near-kml GEO_INCIDENTS_PARQUET OUTPUT
     python -m fieldwork.plans.cli kml-by-landmark GEO_INCIDENTS_PARQUET OUTPUT --landmarks LANDMARKS
 
-Output folders must not exist.  The session comes from
-``SparkSession.builder.getOrCreate()``, so ``spark-submit`` settings apply.
+Merging one arrived batch into a stored table (re-running a batch id
+changes nothing):
+
+    python -m fieldwork.plans.cli merge-token-counts BATCH_PARQUET TABLE --batch-id ID
+    python -m fieldwork.plans.cli merge-weather BATCH_PARQUET TABLE --batch-id ID
+    python -m fieldwork.plans.cli merge-incidents BATCH_PARQUET TABLE --batch-id ID
+
+Streams over a folder of arriving Parquet files (``--checkpoint`` keeps
+progress; ``--once`` drains what has arrived and stops):
+
+    python -m fieldwork.plans.cli stream-word-count SOURCE TABLE --checkpoint CK [--once]
+    python -m fieldwork.plans.cli stream-line-alerts SOURCE OUTPUT --checkpoint CK [--needle The] [--once]
+    python -m fieldwork.plans.cli stream-temperature-extremes SOURCE TABLE --checkpoint CK [--once]
+    python -m fieldwork.plans.cli stream-offense-totals SOURCE TABLE --checkpoint CK [--once]
+    python -m fieldwork.plans.cli stream-incident-ingest SOURCE TABLE --checkpoint CK --quarantine Q [--once]
+
+The session comes from ``SparkSession.builder.getOrCreate()``, so
+``spark-submit`` settings apply.
 """
 
 from __future__ import annotations
@@ -25,6 +46,8 @@ from pyspark.sql import SparkSession
 from fieldwork.plans.incidents import jobs as incidents
 from fieldwork.plans.text import jobs as text
 from fieldwork.plans.weather import jobs as weather
+from fieldwork.streaming import jobs as streams
+from fieldwork.streaming import merge
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -36,28 +59,63 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--needle")
     parser.add_argument("--quarantine")
     parser.add_argument("--strict", action="store_true")
+    parser.add_argument("--geocoded", action="store_true")
     parser.add_argument("--landmarks")
+    parser.add_argument("--batch-id")
+    parser.add_argument("--checkpoint")
+    parser.add_argument("--once", action="store_true")
     a = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fieldwork-{a.job}").getOrCreate()
     needle = {} if a.needle is None else {"needle": a.needle}
+
+    def batch():
+        return spark.read.parquet(a.input)
+
+    def stream(query):
+        query.awaitTermination()
+
     runs = {
         "word-count": lambda: text.write_word_count(spark, a.input, a.output, a.merged),
         "letter-report": lambda: text.write_letter_report(spark, a.input, a.output),
         "token-search": lambda: text.write_token_search(spark, a.input, a.output, **needle),
         "line-search": lambda: text.write_line_search(spark, a.input, a.output, **needle),
+        "token-table": lambda: text.write_token_table(spark, a.input, a.output),
         "lines-table": lambda: text.write_lines_table(spark, a.input, a.output),
         "max-temperature": lambda: weather.write_max_temperature(
             spark, a.input, a.output, a.quarantine, a.strict),
         "min-temperature": lambda: weather.write_min_temperature(
             spark, a.input, a.output, a.quarantine, a.strict),
+        "readings-table": lambda: weather.write_readings(spark, a.input, a.output, a.quarantine),
+        "incidents-table": lambda: incidents.write_incidents(
+            spark, a.input, a.output, a.quarantine, a.geocoded),
         "offense-total": lambda: incidents.write_offense_total(spark, a.input, a.output),
         "near-total": lambda: incidents.write_near_total(spark, a.input, a.output),
         "near-kml": lambda: incidents.write_near_kml(spark, a.input, a.output),
         "kml-by-landmark": lambda: incidents.write_kml_by_landmark(
             spark, a.input, a.landmarks, a.output),
+        "merge-token-counts": lambda: merge.merge_token_counts(
+            merge.open_table(spark, a.output), batch(), a.batch_id),
+        "merge-weather": lambda: merge.merge_weather_records(
+            merge.open_table(spark, a.output), batch(), a.batch_id),
+        "merge-incidents": lambda: merge.merge_incident_lines(
+            merge.open_table(spark, a.output), batch(), a.batch_id),
+        "stream-word-count": lambda: stream(streams.start_word_count(
+            spark, a.input, a.output, a.checkpoint, available_now=a.once)),
+        "stream-line-alerts": lambda: stream(streams.start_line_alerts(
+            spark, a.input, a.output, a.checkpoint, available_now=a.once, **needle)),
+        "stream-temperature-extremes": lambda: stream(streams.start_temperature_extremes(
+            spark, a.input, a.output, a.checkpoint, available_now=a.once)),
+        "stream-offense-totals": lambda: stream(streams.start_offense_totals(
+            spark, a.input, a.output, a.checkpoint, available_now=a.once)),
+        "stream-incident-ingest": lambda: stream(streams.start_incident_ingest(
+            spark, a.input, a.output, a.quarantine, a.checkpoint, available_now=a.once)),
     }
     if a.job not in runs:
         parser.error(f"unknown job {a.job!r}; one of {', '.join(runs)}")
+    if a.job.startswith("merge-") and a.batch_id is None:
+        parser.error("merges need --batch-id")
+    if a.job.startswith("stream-") and a.checkpoint is None:
+        parser.error("streams need --checkpoint")
     runs[a.job]()
 
 

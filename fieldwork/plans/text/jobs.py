@@ -7,7 +7,7 @@ Repeated lines count every time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.operators import ranking, search, sketches
@@ -26,8 +26,13 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def letter_count_by_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    """(letter, n, rank): ASCII letter counts ranked by decreasing count."""
-    return ranking.with_rank(T.letter_counts(read_corpus(spark, folder)))
+    """(letter, n, rank): ASCII letter counts ranked by decreasing count.
+
+    There are at most 52 letters, so the ranking window runs over at most
+    52 rows.
+    """
+    counts = T.letter_counts(read_corpus(spark, folder))
+    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("n"))).cast("int"))
 
 
 def fun_token_search(spark: SparkSession, folder: str,

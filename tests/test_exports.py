@@ -73,3 +73,27 @@ def test_count_exports(spark, scratch):
     (near,) = lines_of(os.path.join(scratch, "n"))
     assert total.startswith("aggravatedAssaultsPlusRobberies\t")
     assert near.startswith("aggravatedAssaultsWithin100m\t")
+
+
+def test_table_loads_merges_and_streams_from_the_shell(spark, scratch):
+    folder = data_dir("sf0.001")
+    weather_path = os.path.join(folder, "weather_lines.parquet")
+    main(["readings-table", weather_path, os.path.join(scratch, "readings"),
+          "--quarantine", os.path.join(scratch, "bad")])
+    n = spark.read.parquet(os.path.join(scratch, "readings")).count()
+    bad = spark.read.parquet(os.path.join(scratch, "bad")).count()
+    assert n + bad == spark.read.parquet(weather_path).count()
+    table = os.path.join(scratch, "dedup")
+    main(["merge-weather", weather_path, table, "--batch-id", "all"])
+    main(["merge-weather", weather_path, table, "--batch-id", "all"])
+    from fieldwork.streaming import merge
+    copies = merge.weather_table(merge.open_table(spark, table)).agg({"copies": "sum"}).first()[0]
+    assert copies == n
+    corpus = os.path.join(folder, "corpus_lines.parquet")
+    src, out, ck = (os.path.join(scratch, p) for p in ("arrivals", "counts", "ck"))
+    spark.read.parquet(corpus).write.parquet(src)
+    main(["stream-word-count", src, out, "--checkpoint", ck, "--once"])
+    from fieldwork.streaming import jobs
+    from fieldwork.plans.text import jobs as text
+    assert sorted(jobs.word_count_table(spark, out).collect()) == \
+        sorted(text.word_count(spark, folder).collect())
