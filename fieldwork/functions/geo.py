@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 METRES_PER_FOOT = 0.3048
-# The reference point of the proximity jobs, in State Plane feet.
+# The fixed centre of the proximity jobs, in State Plane feet.
 DEFAULT_CENTER = (1354326.897, 411447.7828)
 DEFAULT_RADIUS_M = 100.0
 
