@@ -27,15 +27,19 @@ def merge_token_counts(table: BatchTable, lines: DataFrame, batch_id) -> None:
     """Merge the token counts of the files in ``lines`` as batch ``batch_id``.
 
     Files already stored under another batch are skipped, so a file that
-    arrives twice is counted once.  Contributions are kept per file and
-    token, which also gives the number of files holding each token.
+    arrives twice is counted once and every file belongs to exactly one
+    batch.  A batch therefore stores (token, n, files): its occurrences and
+    the number of its files holding the token, and both add up over
+    batches.
     """
     registry = _file_registry(table)
     stored = registry.read()
     if stored is not None:
         known = stored.filter(F.col(BATCH_COLUMN) != str(batch_id)).select("file_name")
         lines = lines.join(known, "file_name", "left_anti")
-    table.write(T.token_counts(corpus_text(lines), by=["file_name"]), batch_id)
+    per_file = T.token_counts(corpus_text(lines), by=["file_name"])
+    table.write(per_file.groupBy("token").agg(F.sum("n").cast("long").alias("n"),
+                                              F.count(F.lit(1)).alias("files")), batch_id)
     registry.write(lines.select("file_name").distinct(), batch_id)
 
 
@@ -51,7 +55,7 @@ def token_count_table(table: BatchTable) -> DataFrame:
     """(token, n, files) over every merged file."""
     return (table.read().groupBy("token")
             .agg(F.sum("n").cast("long").alias("n"),
-                 F.count(F.lit(1)).alias("files")))
+                 F.sum("files").cast("long").alias("files")))
 
 
 # --- deduplication of re-sent lines ----------------------------------------
