@@ -101,3 +101,20 @@ def test_changelog_latest_rows(spark, scratch):
     t.write(spark.createDataFrame([("a", 3)], "token string, n long"), 1)
     got = sorted(tuple(r) for r in jobs.latest_rows(t, ["token"]).collect())
     assert got == [("a", 3), ("b", 1)]
+
+
+def test_stream_stopped_mid_run_then_restarted_counts_each_line_once(spark, scratch):
+    import time
+    rows = made_up_lines(n_files=8)
+    src, table, ckpt = (os.path.join(scratch, p) for p in ("in", "table", "ckpt"))
+    df = corpus(spark, rows)
+    for name in sorted({r[1] for r in rows}):
+        df.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(src)
+    query = jobs.start_word_count(spark, src, table, ckpt, available_now=False, files_per_batch=1)
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    jobs.start_word_count(spark, src, table, ckpt, files_per_batch=3).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.word_count_table(spark, table).collect())
+    assert got == exact_counts(df)
