@@ -73,3 +73,22 @@ def station_coverage(valid: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count(F.lit(1)).alias("n_years"))
+
+
+def daily_range(valid: DataFrame) -> DataFrame:
+    """(station, year, n_days, mean_range_tenths, max_range_tenths).
+
+    A station-day with at least two valid readings has a range, its highest
+    minus its lowest reading; days are then summarised per station and
+    year.  Both steps are partial aggregates.
+    """
+    days = (valid.filter(F.col("month").isNotNull() & F.col("day").isNotNull())
+            .groupBy("station", "year", "month", "day")
+            .agg(F.max("temp_tenths").alias("_hi"), F.min("temp_tenths").alias("_lo"),
+                 F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") >= 2)
+            .withColumn("_range", F.col("_hi") - F.col("_lo")))
+    return days.groupBy("station", "year").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("_range").alias("mean_range_tenths"),
+        F.max("_range").alias("max_range_tenths"))

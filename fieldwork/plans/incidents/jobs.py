@@ -203,6 +203,25 @@ def top_streets_near_point(spark: SparkSession, folder: str, k: int = 10,
     return ranking.with_rank(per_street, k=k).select("street", "n", "rank")
 
 
+def top_streets_near_landmarks(spark: SparkSession, folder: str, k: int = 3,
+                               radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """(landmark_id, street, n, rank): for every landmark, the streets with
+    the most reports of any offense within the radius, ranked k or better
+    with ties kept (header lines and empty streets left out).
+
+    Reports meet landmarks through the grid-cell join; the ranking window
+    runs per landmark over its already aggregated street counts.
+    """
+    landmarks = read_table(spark, folder, "landmarks").select("landmark_id", "x", "y")
+    reports = src.without_headers(_view(spark, folder)).filter(F.col("street") != "")
+    pairs = proximity.near_points(reports.select("row_id", "x", "y", "street"), landmarks,
+                                  radius_m=radius_m)
+    counts = pairs.groupBy("landmark_id", "street").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumn(
+        "rank", F.rank().over(Window.partitionBy("landmark_id").orderBy(F.desc("n"))).cast("int"))
+    return ranked.filter(F.col("rank") <= k)
+
+
 def offense_count_near_point_by_type(spark: SparkSession, folder: str, center=DEFAULT_CENTER,
                                      radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(offense, n) of reports near the centre."""

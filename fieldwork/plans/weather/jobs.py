@@ -88,6 +88,12 @@ def reading_counts_by_quality_code(spark: SparkSession, folder: str) -> DataFram
     return W.quality_code_counts(src.readings(_records(spark, folder)))
 
 
+def daily_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, year, n_days, mean_range_tenths, max_range_tenths): how much
+    the temperature swings within a day, per station and year."""
+    return W.daily_range(src.valid_readings(_records(spark, folder), with_day=True))
+
+
 def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """(year, p50, p90): approximate median and 90th percentile per year."""
     return sketches.approx_percentiles(_valid(spark, folder), "temp_tenths", ("year",),

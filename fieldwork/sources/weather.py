@@ -1,7 +1,7 @@
 """Fixed-width hourly weather observation records.
 
 Layout (0-based, end exclusive): 4-10 USAF station, 10-15 WBAN, 15-19
-year, 19-21 month, 87-92 air temperature in tenths of a degree (sign and
+year, 19-21 month, 21-23 day, 87-92 air temperature in tenths of a degree (sign and
 four digits, or five digits; +9999 means missing), 92 quality code.
 
 A record is well-formed when the line has at least 93 characters and the
@@ -54,6 +54,8 @@ def parse_records(records: DataFrame, line: str = "line") -> DataFrame:
         F.when(reason.isNull(), _slice(c, 15, 19)).alias("year"),
         F.when(reason.isNull() & month_text.rlike(r"^[0-9]{2}\z"),
                month_text.cast("int")).alias("month"),
+        F.when(reason.isNull() & _slice(c, 21, 23).rlike(r"^[0-9]{2}\z"),
+               _slice(c, 21, 23).cast("int")).alias("day"),
         F.when(reason.isNull(), _slice(c, 87, 92).cast("int"))
         .alias("temp_tenths"),
         F.when(reason.isNull(), _slice(c, 92, 93)).alias("quality"))
@@ -88,9 +90,13 @@ def readings(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
     return guarded.select(*READING_COLUMNS)
 
 
-def valid_readings(records: DataFrame) -> DataFrame:
-    """Readings that are present and carry a good quality code."""
-    return readings(records).filter(is_valid())
+def valid_readings(records: DataFrame, with_day: bool = False) -> DataFrame:
+    """Readings that are present and carry a good quality code.
+
+    ``with_day`` adds the day of month (NULL unless two digits).
+    """
+    parsed = parse_records(records).filter(F.col("reason").isNull() & is_valid())
+    return parsed.select(*READING_COLUMNS, *(["day"] if with_day else []))
 
 
 def quarantine(records: DataFrame) -> DataFrame:
