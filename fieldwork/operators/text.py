@@ -79,40 +79,45 @@ def symbol_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def profile(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The six corpus counts, overall or per group.
 
-    Three aggregates, each partially combined in the scan stage:
-
-    * per line: n_lines, n_words (a regex count) and n_symbols (the
-      length, at least one), without exploding anything;
-    * distinct words, from each line's distinct words;
-    * distinct symbols, from each line's distinct symbols; the ASCII
-      letters among them give n_distinct_letters.
-
-    The one-row (or one-row-per-group) results are joined on the group.
+    * n_lines, n_words (a regex count) and n_symbols (the length, at least
+      one) are sums of per-line values: nothing is exploded for them.
+    * The distinct counts come from one exploded stream: each line yields a
+      'w' row with its distinct words and an 's' row with its distinct
+      symbols; after a distinct on (kind, item), conditional counts give
+      the distinct words, the distinct symbols and the ASCII letters among
+      those symbols.
+
+    Both results are unioned and combined by one aggregate per group, so
+    no join is needed and an empty corpus still gives one row of zeros.
     """
     by = list(by)
+    zero = F.lit(None).cast("long")
     totals = lines.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.coalesce(F.sum(word_total("line")), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(F.sum(symbol_total("line")), F.lit(0)).cast("long").alias("n_symbols"))
-    words = (lines.select(*by, F.explode(F.array_distinct(word_array("line"))).alias("w"))
-             .distinct()
-             .groupBy(*by).agg(F.count(F.lit(1)).alias("n_distinct_words")))
-    symbols = (lines.select(*by, F.explode(F.array_distinct(symbol_array("line"))).alias("s"))
-               .distinct()
-               .groupBy(*by).agg(F.count(F.lit(1)).alias("n_distinct_symbols"),
-                                 F.count_if(F.col("s").rlike("^[A-Za-z]$")).cast("long")
-                                 .alias("n_distinct_letters")))
-    if not by:
-        # Each side is a one-row global aggregate; join them on a constant.
-        totals, words, symbols = (d.withColumn("_one", F.lit(1)) for d in (totals, words, symbols))
-    keys = by or ["_one"]
-    joined = totals.join(words, keys, "left").join(symbols, keys, "left")
-    return joined.select(
-        *by, "n_lines", "n_words",
-        F.coalesce("n_distinct_words", F.lit(0)).cast("long").alias("n_distinct_words"),
-        "n_symbols",
-        F.coalesce("n_distinct_symbols", F.lit(0)).cast("long").alias("n_distinct_symbols"),
-        F.coalesce("n_distinct_letters", F.lit(0)).cast("long").alias("n_distinct_letters"))
+        F.sum(word_total("line")).cast("long").alias("n_words"),
+        F.sum(symbol_total("line")).cast("long").alias("n_symbols"),
+        zero.alias("n_distinct_words"), zero.alias("n_distinct_symbols"),
+        zero.alias("n_distinct_letters"))
+    kind = F.col("kind")
+    items = (lines.select(*by, "line", F.explode(F.array(F.lit("w"), F.lit("s"))).alias("kind"))
+             .select(*by, "kind", F.explode(
+                 F.when(kind == "w", F.array_distinct(word_array("line")))
+                 .otherwise(F.array_distinct(symbol_array("line")))).alias("item"))
+             .distinct())
+    distinct = items.groupBy(*by).agg(
+        zero.alias("n_lines"), zero.alias("n_words"), zero.alias("n_symbols"),
+        F.count_if(kind == "w").cast("long").alias("n_distinct_words"),
+        F.count_if(kind == "s").cast("long").alias("n_distinct_symbols"),
+        F.count_if((kind == "s") & F.col("item").rlike("^[A-Za-z]$")).cast("long")
+        .alias("n_distinct_letters"))
+    names = ["n_lines", "n_words", "n_distinct_words", "n_symbols", "n_distinct_symbols",
+             "n_distinct_letters"]
+    merged = totals.unionByName(distinct)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names]
+    if by:
+        # Groups come from the totals: every group with a line has a symbol.
+        return merged.groupBy(*by).agg(*sums)
+    return merged.agg(*sums)
 
 
 def lines_containing(lines: DataFrame, needle: str,

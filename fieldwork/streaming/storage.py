@@ -59,10 +59,3 @@ class BatchTable:
         schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH_COLUMN
                                else f for f in inferred.fields])
         return self.spark.read.schema(schema).parquet(self.path)
-
-    def batches(self) -> list[str]:
-        """Ids of the committed batches (a small listing, one row per batch)."""
-        df = self.read()
-        if df is None:
-            return []
-        return [r[0] for r in df.select(BATCH_COLUMN).distinct().collect()]
