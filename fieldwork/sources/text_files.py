@@ -49,8 +49,9 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     offsets = splits.withColumn(
         "lines_before", F.coalesce(F.sum("n_lines").over(in_file), F.lit(0)))
     root = _root_fragment(folder)
-    rel = F.expr(
-        f"substring(path, instr(path, '{root}') + {len(root)})")
+    # File paths come as URIs: decode %XX escapes, keeping '+' literal.
+    path = F.try_url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    rel = F.substring(path, F.instr(path, root) + F.lit(len(root)), F.lit(1 << 30))
     return (raw.join(offsets.select("path", "split_start", "first_seq",
                                     "lines_before"),
                      ["path", "split_start"])

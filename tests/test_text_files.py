@@ -41,3 +41,10 @@ def test_line_numbers_survive_split_files(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_folder_and_file_names_with_spaces_and_plus(spark, scratch):
+    root = os.path.join(scratch, "my texts+1")
+    write(root, "a b/c+d %e.txt", b"one\ntwo\n")
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_text_folder(spark, root).collect())
+    assert got == [("a b/c+d %e.txt", 1, "one"), ("a b/c+d %e.txt", 2, "two")]
