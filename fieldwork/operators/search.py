@@ -3,9 +3,9 @@
 A table of terms is matched against texts (lines or tokens) with a
 literal substring test.  Two exact plans are available:
 
-* when the term table is small (its row count is checked first), it is
-  broadcast and every text is tested against every term in the scan
-  stage; nothing but the matches moves;
+* when the term table is small (its row count and total needle length
+  are checked first), it is broadcast and every text is tested against
+  every term in the scan stage; nothing but the matches moves;
 * otherwise the join becomes an equi-join on short substrings: a term of
   length L >= 3 is keyed by its first three characters, a shorter term by
   itself and the empty term by the empty string; every text emits its
@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Term tables up to this many rows are broadcast to every task.
+# Term tables up to this many rows and this much needle text are broadcast.
 BROADCAST_TERMS_MAX_ROWS = 100_000
+BROADCAST_TERMS_MAX_CHARS = 16 * 1024 * 1024
 
 
 def _grams(text: Column, k: int) -> Column:
@@ -43,7 +44,9 @@ def join_containing(texts: DataFrame, text_col: str, terms: DataFrame,
     terms = terms.filter(F.col(needle_col).isNotNull())
     t_key = F.lower(F.col(text_col)) if ignore_case else F.col(text_col)
     n_key = F.lower(F.col(needle_col)) if ignore_case else F.col(needle_col)
-    if terms.count() <= broadcast_max_rows:
+    rows, chars = terms.agg(F.count(F.lit(1)),
+                            F.coalesce(F.sum(F.length(needle_col)), F.lit(0))).first()
+    if rows <= broadcast_max_rows and chars <= BROADCAST_TERMS_MAX_CHARS:
         return texts.join(F.broadcast(terms), t_key.contains(n_key))
     keyed_terms = terms.withColumn(
         "_gram", F.when(F.length(n_key) >= 3, F.substring(n_key, 1, 3))
