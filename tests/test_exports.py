@@ -97,3 +97,14 @@ def test_table_loads_merges_and_streams_from_the_shell(spark, scratch):
     from fieldwork.plans.text import jobs as text
     assert sorted(jobs.word_count_table(spark, out).collect()) == \
         sorted(text.word_count(spark, folder).collect())
+
+
+def test_strict_temperature_export_fails_on_malformed_record(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from fieldwork.sources import weather
+    src = os.path.join(data_dir("sf0.001"), "weather_lines.parquet")
+    assert weather.quarantine(spark.read.parquet(src)).count() > 0
+    with pytest.raises(PySparkException, match="malformed weather record"):
+        main(["max-temperature", src, os.path.join(scratch, "strict"), "--strict"])
