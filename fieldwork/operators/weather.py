@@ -92,3 +92,19 @@ def daily_range(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"),
         F.avg("_range").alias("mean_range_tenths"),
         F.max("_range").alias("max_range_tenths"))
+
+
+def year_gaps(valid: DataFrame) -> DataFrame:
+    """(station, year): years inside a station's first-to-last span of
+    numeric years with no valid reading.
+
+    Spans are built per station from its own (station, year) aggregate, so
+    the generated calendar is at most the span of years per station; the
+    present years are removed with an anti-join on (station, year).
+    """
+    present = (valid.select("station", F.col("year").try_cast("int").alias("y"))
+               .filter(F.col("y").isNotNull()).distinct())
+    spans = present.groupBy("station").agg(F.min("y").alias("_first"), F.max("y").alias("_last"))
+    calendar = spans.select("station", F.explode(F.sequence("_first", "_last")).alias("y"))
+    return (calendar.join(present, ["station", "y"], "left_anti")
+            .select("station", F.lpad(F.col("y").cast("string"), 4, "0").alias("year")))

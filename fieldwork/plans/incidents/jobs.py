@@ -222,6 +222,26 @@ def top_streets_near_landmarks(spark: SparkSession, folder: str, k: int = 3,
     return ranked.filter(F.col("rank") <= k)
 
 
+def repeat_incident_addresses(spark: SparkSession, folder: str, center=None,
+                              radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """(street, n_dates, n_reports): streets with reports on two or more
+    distinct dates, to find recurring trouble spots.
+
+    City-wide by default; with ``center`` only reports within ``radius_m``
+    count.  Header lines, empty streets and empty dates are left out.  The
+    (street, date) pairs are aggregated first, so a street with very many
+    reports is combined in the scan stage.
+    """
+    reports = src.without_headers(_view(spark, folder))
+    if center is not None:
+        reports = proximity.within_radius(reports, center, radius_m)
+    per_street = (reports.filter((F.col("street") != "") & (F.col("date") != ""))
+                  .groupBy("street", "date").agg(F.count(F.lit(1)).alias("_n"))
+                  .groupBy("street").agg(F.count(F.lit(1)).alias("n_dates"),
+                                         F.sum("_n").cast("long").alias("n_reports")))
+    return per_street.filter(F.col("n_dates") >= 2)
+
+
 def offense_count_near_point_by_type(spark: SparkSession, folder: str, center=DEFAULT_CENTER,
                                      radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(offense, n) of reports near the centre."""

@@ -94,6 +94,12 @@ def daily_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
     return W.daily_range(src.valid_readings(_records(spark, folder), with_day=True))
 
 
+def station_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, year): years between a station's first and last year with
+    valid readings that have none, to find holes in coverage."""
+    return W.year_gaps(_valid(spark, folder))
+
+
 def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """(year, p50, p90): approximate median and 90th percentile per year."""
     return sketches.approx_percentiles(_valid(spark, folder), "temp_tenths", ("year",),
