@@ -14,7 +14,7 @@ Exports and loads (output folders must not exist):
     python -m fieldwork.plans.cli incidents-table LINES_PARQUET OUTPUT --quarantine Q [--geocoded]
     python -m fieldwork.plans.cli offense-total INCIDENTS_PARQUET OUTPUT
     python -m fieldwork.plans.cli near-total INCIDENTS_PARQUET OUTPUT
-    python -m fieldwork.plans.cli near-kml GEO_INCIDENTS_PARQUET OUTPUT
+    python -m fieldwork.plans.cli near-kml GEO_INCIDENTS_PARQUET OUTPUT [--parts N]
     python -m fieldwork.plans.cli kml-by-landmark GEO_INCIDENTS_PARQUET OUTPUT --landmarks LANDMARKS
 
 Merging one arrived batch into a stored table (re-running a batch id
@@ -64,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--batch-id")
     parser.add_argument("--checkpoint")
     parser.add_argument("--once", action="store_true")
+    parser.add_argument("--parts", type=int)
     a = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fieldwork-{a.job}").getOrCreate()
     needle = {} if a.needle is None else {"needle": a.needle}
@@ -90,7 +91,7 @@ def main(argv: list[str] | None = None) -> None:
             spark, a.input, a.output, a.quarantine, a.geocoded),
         "offense-total": lambda: incidents.write_offense_total(spark, a.input, a.output),
         "near-total": lambda: incidents.write_near_total(spark, a.input, a.output),
-        "near-kml": lambda: incidents.write_near_kml(spark, a.input, a.output),
+        "near-kml": lambda: incidents.write_near_kml(spark, a.input, a.output, parts=a.parts),
         "kml-by-landmark": lambda: incidents.write_kml_by_landmark(
             spark, a.input, a.landmarks, a.output),
         "merge-token-counts": lambda: merge.merge_token_counts(

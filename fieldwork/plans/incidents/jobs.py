@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions.fields import hour_of_time, xml_escape, year_of_date
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
 from fieldwork.operators import clustering, proximity, ranking
+from fieldwork.operators.numbering import number_rows
 from fieldwork.sinks import kml
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import incidents as src
@@ -283,15 +284,25 @@ def write_near_total(spark: SparkSession, lines_path: str, output_path: str,
 
 
 def write_near_kml(spark: SparkSession, geo_lines_path: str, output_path: str,
-                   center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M) -> None:
-    """Write the KML document of aggravated assaults near the centre."""
+                   center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M,
+                   parts: int | None = None) -> None:
+    """Write the KML document of aggravated assaults near the centre.
+
+    With ``parts`` the placemarks are numbered across partitions and the
+    document is written as that many ordered part files (see
+    :func:`fieldwork.sinks.kml.write_kml`).
+    """
     view = src.analysis_view(spark.read.parquet(geo_lines_path), geocoded=True)
     near = proximity.within_radius(_usable_geocoded(view), center, radius_m)
-    marks = kml_placemarks(near).withColumn(
-        "idx", F.row_number().over(Window.orderBy("row_id")))
+    if parts:
+        marks = number_rows(kml_placemarks(near), "row_id", parts).withColumn(
+            "idx", F.col("idx").cast("int"))
+    else:
+        marks = kml_placemarks(near).withColumn(
+            "idx", F.row_number().over(Window.orderBy("row_id")))
     marks = marks.withColumn("name", xml_escape(
         F.concat(F.lit(PLACEMARK_LABEL + " "), F.col("idx").cast("string"))))
-    kml.write_kml(marks, output_path)
+    kml.write_kml(marks, output_path, parts)
 
 
 def write_kml_by_landmark(spark: SparkSession, geo_lines_path: str, landmarks_path: str,

@@ -66,11 +66,21 @@ def document_lines(placemarks: DataFrame, groups: DataFrame | None = None,
     return frame.unionByName(placemark_lines(placemarks, by))
 
 
-def write_kml(placemarks: DataFrame, path: str) -> None:
-    """Write one KML document with all placemarks into the new folder ``path``."""
-    (document_lines(placemarks)
-     .repartition(1).sortWithinPartitions("section", "idx", "part")
-     .select("text").write.mode("errorifexists").text(path))
+def write_kml(placemarks: DataFrame, path: str, parts: int | None = None) -> None:
+    """Write one KML document with all placemarks into the new folder ``path``.
+
+    By default the document is a single file written by one task.  With
+    ``parts`` the lines are range-partitioned in document order and written
+    by that many tasks as ordered part files: concatenated in file-name
+    order they are the document, for placemark sets too large for one task.
+    """
+    lines = document_lines(placemarks)
+    order = ["section", "idx", "part"]
+    if parts:
+        laid_out = lines.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    else:
+        laid_out = lines.repartition(1).sortWithinPartitions(*order)
+    laid_out.select("text").write.mode("errorifexists").text(path)
 
 
 def write_kml_per_group(placemarks: DataFrame, groups: DataFrame, group: str,

@@ -108,3 +108,10 @@ def test_strict_temperature_export_fails_on_malformed_record(spark, scratch):
     assert weather.quarantine(spark.read.parquet(src)).count() > 0
     with pytest.raises(PySparkException, match="malformed weather record"):
         main(["max-temperature", src, os.path.join(scratch, "strict"), "--strict"])
+
+
+def test_kml_in_parts_equals_single_file(spark, scratch):
+    geo = os.path.join(data_dir("sf0.01"), "geo_incident_lines.parquet")
+    main(["near-kml", geo, os.path.join(scratch, "one")])
+    main(["near-kml", geo, os.path.join(scratch, "parts"), "--parts", "4"])
+    assert lines_of(os.path.join(scratch, "parts")) == lines_of(os.path.join(scratch, "one"))

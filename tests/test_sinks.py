@@ -81,3 +81,23 @@ def test_documents_per_group_parse_and_have_5_plus_7n_lines(spark, scratch):
         assert len(lines) == 5 + 7 * n
         root = ET.fromstring("\n".join(lines[1:]))
         assert len(root.findall(".//{http://www.opengis.net/kml/2.2}Placemark")) == n
+
+
+def test_number_rows_matches_sorted_order(spark):
+    from fieldwork.operators.numbering import number_rows
+    df = spark.range(0, 5000, 7).select((F.col("id") * 13 % 5000).alias("key"), F.col("id"))
+    got = [(r.idx, r.key) for r in number_rows(df.repartition(5), "key", partitions=6).collect()]
+    keys = sorted(r.key for r in df.collect())
+    assert sorted(got) == [(i + 1, k) for i, k in enumerate(keys)]
+
+
+def test_document_written_in_parts_concatenates_to_the_same_document(spark, scratch):
+    marks = spark.range(40).select(
+        (F.col("id") + 1).cast("int").alias("idx"),
+        F.concat(F.lit("Aggravated Assault "), (F.col("id") + 1).cast("string")).alias("name"),
+        F.lit("X on 1/1/10").alias("description"), F.lit("-79.9,40.4,0").alias("coordinates"))
+    one, many = os.path.join(scratch, "one"), os.path.join(scratch, "many")
+    kml.write_kml(marks, one)
+    kml.write_kml(marks.repartition(7), many, parts=5)
+    assert len(part_files(many)) > 1
+    assert read_lines(many) == read_lines(one) and len(read_lines(one)) == 5 + 7 * 40
