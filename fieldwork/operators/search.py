@@ -47,7 +47,11 @@ def join_containing(texts: DataFrame, text_col: str, terms: DataFrame,
     rows, chars = terms.agg(F.count(F.lit(1)),
                             F.coalesce(F.sum(F.length(needle_col)), F.lit(0))).first()
     if rows <= broadcast_max_rows and chars <= BROADCAST_TERMS_MAX_CHARS:
-        return texts.join(F.broadcast(terms), t_key.contains(n_key))
+        # Case-fold each side once per row, not once per (text, term) pair.
+        left = texts.withColumn("_t", t_key)
+        right = terms.withColumn("_n", n_key)
+        return (left.join(F.broadcast(right), F.col("_t").contains(F.col("_n")))
+                .drop("_t", "_n"))
     keyed_terms = terms.withColumn(
         "_gram", F.when(F.length(n_key) >= 3, F.substring(n_key, 1, 3))
         .otherwise(n_key))
