@@ -108,3 +108,21 @@ def year_gaps(valid: DataFrame) -> DataFrame:
     calendar = spans.select("station", F.explode(F.sequence("_first", "_last")).alias("y"))
     return (calendar.join(present, ["station", "y"], "left_anti")
             .select("station", F.lpad(F.col("y").cast("string"), 4, "0").alias("year")))
+
+
+def monthly_anomalies(valid: DataFrame) -> DataFrame:
+    """(station, year, month, n_valid, mean_tenths, normal_tenths, anomaly_tenths).
+
+    mean_tenths is the station-month's mean valid reading in that year;
+    normal_tenths the mean of those monthly means over all years of the
+    station (each year weighs the same); the anomaly is their difference.
+    Both steps aggregate first; the join is between aggregated tables.
+    """
+    monthly = (valid.filter(F.col("month").isNotNull())
+               .groupBy("station", "year", "month")
+               .agg(F.count(F.lit(1)).alias("n_valid"),
+                    F.avg("temp_tenths").alias("mean_tenths")))
+    normals = monthly.groupBy("station", "month").agg(F.avg("mean_tenths").alias("normal_tenths"))
+    return (monthly.join(normals, ["station", "month"])
+            .select("station", "year", "month", "n_valid", "mean_tenths", "normal_tenths",
+                    (F.col("mean_tenths") - F.col("normal_tenths")).alias("anomaly_tenths")))

@@ -135,6 +135,28 @@ def offense_count_by_hour(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def offense_mix_by_tract(spark: SparkSession, folder: str) -> DataFrame:
+    """(tract, offense, n, share, city_share, lift): how over- or
+    under-represented each offense is in each census tract.
+
+    share = n / reports in the tract, city_share = the offense's reports /
+    all reports with a tract, lift = share / city_share.  Reports without a
+    tract and header lines are left out.  Tract and offense totals are
+    small aggregates of the (tract, offense) counts, joined back to them.
+    """
+    reports = src.without_headers(_view(spark, folder)).filter(F.col("tract").isNotNull())
+    counts = reports.groupBy("tract", "offense").agg(F.count(F.lit(1)).alias("n"))
+    tracts = counts.groupBy("tract").agg(F.sum("n").alias("_tract_n"))
+    # One row per offense value, so the window over all of them stays small.
+    city = (counts.groupBy("offense").agg(F.sum("n").alias("_offense_n"))
+            .withColumn("city_share",
+                        F.col("_offense_n") / F.sum("_offense_n").over(Window.partitionBy())))
+    share = F.col("n") / F.col("_tract_n")
+    return (counts.join(tracts, "tract").join(city.select("offense", "city_share"), "offense")
+            .select("tract", "offense", "n", share.alias("share"), "city_share",
+                    (share / F.col("city_share")).alias("lift")))
+
+
 def assaults_near_landmarks(spark: SparkSession, folder: str,
                             radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(landmark_id, name, n): aggravated assaults near each landmark, 0 included."""

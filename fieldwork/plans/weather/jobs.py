@@ -100,6 +100,13 @@ def station_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return W.year_gaps(_valid(spark, folder))
 
 
+def seasonal_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, year, month, n_valid, mean_tenths, normal_tenths,
+    anomaly_tenths): each station-month against that station's normal for
+    the same calendar month, to spot unusual months."""
+    return W.monthly_anomalies(_valid(spark, folder))
+
+
 def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """(year, p50, p90): approximate median and 90th percentile per year."""
     return sketches.approx_percentiles(_valid(spark, folder), "temp_tenths", ("year",),
