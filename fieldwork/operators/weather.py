@@ -126,3 +126,28 @@ def monthly_anomalies(valid: DataFrame) -> DataFrame:
     return (monthly.join(normals, ["station", "month"])
             .select("station", "year", "month", "n_valid", "mean_tenths", "normal_tenths",
                     (F.col("mean_tenths") - F.col("normal_tenths")).alias("anomaly_tenths")))
+
+
+def outliers(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Valid readings more than ``threshold`` standard deviations from the
+    mean of their station and calendar month (over all years).
+
+    (record_id, station, year, month, temp_tenths, mean_tenths, std_tenths,
+    z).  Groups need at least two readings and a positive deviation.  The
+    per-(station, month) statistics are an aggregate joined back to the
+    readings; adaptive execution broadcasts it when small and splits skewed
+    keys otherwise.
+    """
+    monthly = valid.filter(F.col("month").isNotNull())
+    stats = (monthly.groupBy("station", "month")
+             .agg(F.avg("temp_tenths").alias("mean_tenths"),
+                  F.stddev_samp("temp_tenths").alias("std_tenths"),
+                  F.count(F.lit(1)).alias("_n"))
+             .filter((F.col("_n") >= 2) & (F.col("std_tenths") > 0))
+             .drop("_n"))
+    z = (F.col("temp_tenths") - F.col("mean_tenths")) / F.col("std_tenths")
+    return (monthly.join(stats, ["station", "month"])
+            .withColumn("z", z)
+            .filter(F.abs(F.col("z")) > F.lit(float(threshold)))
+            .select("record_id", "station", "year", "month", "temp_tenths",
+                    "mean_tenths", "std_tenths", "z"))

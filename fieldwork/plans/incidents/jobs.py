@@ -157,6 +157,28 @@ def offense_mix_by_tract(spark: SparkSession, folder: str) -> DataFrame:
                     (share / F.col("city_share")).alias("lift")))
 
 
+def landmark_offense_mix(spark: SparkSession, folder: str,
+                         radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """(landmark_id, offense, n, share, city_share, lift): each landmark's
+    mix of offenses within the radius against the city-wide mix of all
+    reports (header lines left out), to compare sites by offense profile.
+    """
+    landmarks = read_table(spark, folder, "landmarks").select("landmark_id", "x", "y")
+    reports = src.without_headers(_view(spark, folder))
+    pairs = proximity.near_points(reports.select("row_id", "x", "y", "offense"), landmarks,
+                                  radius_m=radius_m)
+    counts = pairs.groupBy("landmark_id", "offense").agg(F.count(F.lit(1)).alias("n"))
+    sites = counts.groupBy("landmark_id").agg(F.sum("n").alias("_site_n"))
+    # One row per offense value, so the window over all of them stays small.
+    city = (reports.groupBy("offense").agg(F.count(F.lit(1)).alias("_offense_n"))
+            .withColumn("city_share",
+                        F.col("_offense_n") / F.sum("_offense_n").over(Window.partitionBy())))
+    share = F.col("n") / F.col("_site_n")
+    return (counts.join(sites, "landmark_id").join(city.select("offense", "city_share"), "offense")
+            .select("landmark_id", "offense", "n", share.alias("share"), "city_share",
+                    (share / F.col("city_share")).alias("lift")))
+
+
 def assaults_near_landmarks(spark: SparkSession, folder: str,
                             radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(landmark_id, name, n): aggravated assaults near each landmark, 0 included."""

@@ -107,6 +107,13 @@ def seasonal_temperature_anomalies(spark: SparkSession, folder: str) -> DataFram
     return W.monthly_anomalies(_valid(spark, folder))
 
 
+def weather_station_outliers(spark: SparkSession, folder: str,
+                             threshold: float = 3.0) -> DataFrame:
+    """Valid readings more than ``threshold`` standard deviations from their
+    station-month mean: values that pass the quality code but look wrong."""
+    return W.outliers(_valid(spark, folder), threshold)
+
+
 def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """(year, p50, p90): approximate median and 90th percentile per year."""
     return sketches.approx_percentiles(_valid(spark, folder), "temp_tenths", ("year",),
