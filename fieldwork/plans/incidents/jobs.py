@@ -21,8 +21,10 @@ from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import incidents as src
 from fieldwork.sources.tables import read_lines_table, read_table
 
+# Normalised offense names the counts look for.
 ASSAULT = "aggravated assault"
 ROBBERY = "robbery"
+# Labels of the two count exports and the prefix of placemark names.
 TOTAL_LABEL = "aggravatedAssaultsPlusRobberies"
 NEAR_LABEL = "aggravatedAssaultsWithin100m"
 PLACEMARK_LABEL = "Aggravated Assault"

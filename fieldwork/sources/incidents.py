@@ -20,9 +20,12 @@ from fieldwork.functions.fields import (field, plain_decimal, split_tabs,
                                         trim_control)
 from fieldwork.operators.rows import project_once
 
+# Counted fields a report needs, in the plain and the geocoded feed.
 MIN_FIELDS = 5
 MIN_GEOCODED_FIELDS = 9
+# Names of fields 3-7, kept as raw text.
 RAW_FIELDS = ("time", "street", "offense", "date", "tract")
+# The normalised offense field of a header line.
 HEADER_OFFENSE = "offense"
 
 

@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Temperature value meaning "no reading"; -9999 is a valid value.
 MISSING_TENTHS = 9999
 # Quality codes of trustworthy readings; 2, 3, 6 and 7 mark suspect ones.
 GOOD_QUALITY = ("0", "1", "4", "5", "9")
+# Shortest well-formed record: through the quality code at position 92.
 MIN_RECORD_LENGTH = 93
 _TEMPERATURE_SHAPE = r"^([+-][0-9]{4}|[0-9]{5})\z"
 
