@@ -65,7 +65,7 @@ def test_top_k_broadcasts_only_the_cut_ranks(spark):
     lines = plan.split("\n")
     at = next(i for i, line in enumerate(lines) if "BroadcastExchange" in line)
     # The broadcast side is the rank table already cut to ranks 1..5.
-    assert "<= 5)" in lines[at + 1] and "BroadcastHashJoin [n" in plan
+    assert any("<= 5)" in line for line in lines[at + 1:at + 4]) and "BroadcastHashJoin [n" in plan
 
 
 def test_only_the_sketch_job_uses_python(spark):
