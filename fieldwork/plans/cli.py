@@ -24,6 +24,13 @@ changes nothing):
     python -m fieldwork.plans.cli merge-weather BATCH_PARQUET TABLE --batch-id ID
     python -m fieldwork.plans.cli merge-incidents BATCH_PARQUET TABLE --batch-id ID
 
+Folding a merge table that has collected many batches into a new table
+(the old table is left for you to drop):
+
+    python -m fieldwork.plans.cli compact-token-counts TABLE NEW_TABLE
+    python -m fieldwork.plans.cli compact-weather TABLE NEW_TABLE
+    python -m fieldwork.plans.cli compact-incidents TABLE NEW_TABLE
+
 Streams over a folder of arriving Parquet files (``--checkpoint`` keeps
 progress; ``--once`` drains what has arrived and stops):
 
@@ -100,6 +107,12 @@ def main(argv: list[str] | None = None) -> None:
             merge.open_table(spark, a.output), batch(), a.batch_id),
         "merge-incidents": lambda: merge.merge_incident_lines(
             merge.open_table(spark, a.output), batch(), a.batch_id),
+        "compact-token-counts": lambda: merge.compact_token_counts(
+            merge.open_table(spark, a.input), a.output),
+        "compact-weather": lambda: merge.compact_weather_records(
+            merge.open_table(spark, a.input), a.output),
+        "compact-incidents": lambda: merge.compact_incident_lines(
+            merge.open_table(spark, a.input), a.output),
         "stream-word-count": lambda: stream(streams.start_word_count(
             spark, a.input, a.output, a.checkpoint, available_now=a.once)),
         "stream-line-alerts": lambda: stream(streams.start_line_alerts(

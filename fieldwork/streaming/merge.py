@@ -7,6 +7,10 @@ aggregate.  A merge therefore costs time in proportion to the batch, not
 to the table; merging the same batch again rewrites the same partition
 and changes nothing; and a job stopped between merges simply continues
 with the next batch.
+
+Tables that have collected many batches can be compacted into a new table
+holding one folded partition; the new table remembers which batches it
+folded, so they cannot be merged twice.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ def merge_token_counts(table: BatchTable, lines: DataFrame, batch_id) -> None:
     the number of its files holding the token, and both add up over
     batches.
     """
+    if table.is_folded(batch_id):
+        return
     registry = _file_registry(table)
     stored = registry.read()
     if stored is not None:
@@ -51,13 +57,29 @@ def _file_registry(table: BatchTable) -> BatchTable:
     return BatchTable(table.spark, f"{table.path}/_files")
 
 
-def token_count_table(table: BatchTable) -> DataFrame:
-    """(token, n, files) over every merged file."""
-    return (table.read().groupBy("token")
+def _combine_token_counts(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("token")
             .agg(F.sum("n").cast("long").alias("n"),
                  F.sum("files").cast("long").alias("files")))
 
 
+def token_count_table(table: BatchTable) -> DataFrame:
+    """(token, n, files) over every merged file."""
+    return _combine_token_counts(table.read())
+
+
+def compact_token_counts(table: BatchTable, path: str) -> BatchTable:
+    """Fold a token-count table into one partition of a new table at ``path``.
+
+    The file registry is carried over, so files already merged stay known.
+    """
+    target = table.compact_to(path, _combine_token_counts)
+    files = _file_registry(table).read()
+    if files is not None:
+        _file_registry(target).write(files.select("file_name").distinct(), "compacted")
+    return target
+
+
 # --- deduplication of re-sent lines ----------------------------------------
 
 
@@ -73,12 +95,24 @@ def _first_copy(rows: DataFrame, text: str, row_id: str, arrived: str,
 
 def merge_incident_lines(table: BatchTable, lines: DataFrame, batch_id) -> None:
     """Merge a batch of incident lines, keyed by their exact text."""
+    if table.is_folded(batch_id):
+        return
     rows = lines.select("line", "row_id", "received_at", F.lit(1).alias("copies"))
     table.write(_first_copy(rows, "line", "row_id", "received_at")
                 .withColumnRenamed("t", "received_at").withColumnRenamed("id", "row_id"),
                 batch_id)
 
 
+def _combine_incident_lines(rows: DataFrame) -> DataFrame:
+    return (_first_copy(rows, "line", "row_id", "received_at")
+            .withColumnRenamed("t", "received_at").withColumnRenamed("id", "row_id"))
+
+
+def compact_incident_lines(table: BatchTable, path: str) -> BatchTable:
+    """Fold an incident table into one partition of a new table at ``path``."""
+    return table.compact_to(path, _combine_incident_lines)
+
+
 def incident_table(table: BatchTable) -> DataFrame:
     """(row_id, line, first_received_at, copies): one row per distinct line."""
     merged = _first_copy(table.read(), "line", "row_id", "received_at")
@@ -94,6 +128,8 @@ def merge_weather_records(table: BatchTable, records: DataFrame, batch_id) -> No
 
     Malformed records are left out.
     """
+    if table.is_folded(batch_id):
+        return
     parsed = (wsrc.parse_records(records).filter(F.col("reason").isNull())
               .select("line", "record_id", "loaded_at", *_READING_FIELDS,
                       F.lit(1).alias("copies")))
@@ -102,6 +138,16 @@ def merge_weather_records(table: BatchTable, records: DataFrame, batch_id) -> No
                 batch_id)
 
 
+def _combine_weather_records(rows: DataFrame) -> DataFrame:
+    return (_first_copy(rows, "line", "record_id", "loaded_at", _READING_FIELDS)
+            .withColumnRenamed("t", "loaded_at").withColumnRenamed("id", "record_id"))
+
+
+def compact_weather_records(table: BatchTable, path: str) -> BatchTable:
+    """Fold a weather-record table into one partition of a new table at ``path``."""
+    return table.compact_to(path, _combine_weather_records)
+
+
 def weather_table(table: BatchTable) -> DataFrame:
     """(record_id, station, year, temp_tenths, quality, copies) per distinct record."""
     merged = _first_copy(table.read(), "line", "record_id", "loaded_at", _READING_FIELDS)

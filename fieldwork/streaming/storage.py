@@ -59,3 +59,33 @@ class BatchTable:
         schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH_COLUMN
                                else f for f in inferred.fields])
         return self.spark.read.schema(schema).parquet(self.path)
+
+    def folded(self) -> DataFrame | None:
+        """Ids of batches folded into this table by a compaction, if any."""
+        try:
+            return self.spark.read.schema("batch_id STRING").parquet(f"{self.path}/_folded")
+        except AnalysisException:
+            return None
+
+    def is_folded(self, batch_id) -> bool:
+        """Whether batch ``batch_id`` is already part of a compacted partition."""
+        ids = self.folded()
+        return ids is not None and not ids.filter(F.col("batch_id") == str(batch_id)).isEmpty()
+
+    def compact_to(self, path: str, combine) -> "BatchTable":
+        """Fold every batch into one partition of a new table at ``path``.
+
+        ``combine`` turns the stored rows (with their ``batch`` column) into
+        rows of the same schema, one per key.  The new table lists the folded
+        batch ids, so merging one of them again is a no-op; this table is
+        left as it is for the caller to drop.
+        """
+        target = BatchTable(self.spark, path)
+        rows = self.read()
+        folded = rows.select(F.col(BATCH_COLUMN).alias("batch_id")).distinct()
+        earlier = self.folded()
+        if earlier is not None:
+            folded = folded.unionByName(earlier).distinct()
+        folded.write.mode("errorifexists").parquet(f"{target.path}/_folded")
+        target.write(combine(rows.drop(BATCH_COLUMN)), f"compacted-{uuid.uuid4().hex[:8]}")
+        return target

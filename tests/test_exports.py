@@ -115,3 +115,13 @@ def test_kml_in_parts_equals_single_file(spark, scratch):
     main(["near-kml", geo, os.path.join(scratch, "one")])
     main(["near-kml", geo, os.path.join(scratch, "parts"), "--parts", "4"])
     assert lines_of(os.path.join(scratch, "parts")) == lines_of(os.path.join(scratch, "one"))
+
+
+def test_compaction_from_the_shell(spark, scratch):
+    from fieldwork.streaming import merge
+    src = os.path.join(data_dir("sf0.001"), "incident_lines.parquet")
+    table, new = os.path.join(scratch, "t"), os.path.join(scratch, "t2")
+    main(["merge-incidents", src, table, "--batch-id", "a"])
+    main(["compact-incidents", table, new])
+    assert sorted(merge.incident_table(merge.open_table(spark, new)).collect()) == \
+        sorted(merge.incident_table(merge.open_table(spark, table)).collect())

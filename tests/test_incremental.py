@@ -118,3 +118,57 @@ def test_stream_stopped_mid_run_then_restarted_counts_each_line_once(spark, scra
     jobs.start_word_count(spark, src, table, ckpt, files_per_batch=3).awaitTermination()
     got = sorted(tuple(r) for r in jobs.word_count_table(spark, table).collect())
     assert got == exact_counts(df)
+
+
+def test_compacted_tables_keep_results_and_refuse_folded_batches(spark, scratch):
+    rows = made_up_lines(n_files=6)
+    df = corpus(spark, rows)
+    files = sorted({r[1] for r in rows})
+    table = merge.open_table(spark, os.path.join(scratch, "counts"))
+    for b, names in enumerate([files[:2], files[2:4]]):
+        merge.merge_token_counts(table, df.filter(F.col("file_name").isin(names)), b)
+    before = sorted(tuple(r) for r in merge.token_count_table(table).collect())
+    compacted = merge.compact_token_counts(table, os.path.join(scratch, "counts-compacted"))
+    assert sorted(tuple(r) for r in merge.token_count_table(compacted).collect()) == before
+    assert compacted.read().select("batch").distinct().count() == 1
+    # A folded batch and a known file under a new id both change nothing.
+    merge.merge_token_counts(compacted, df.filter(F.col("file_name").isin(files[:2])), 0)
+    merge.merge_token_counts(compacted, df.filter(F.col("file_name") == files[0]), "late")
+    assert sorted(tuple(r) for r in merge.token_count_table(compacted).collect()) == before
+    merge.merge_token_counts(compacted, df.filter(F.col("file_name").isin(files[4:])), 2)
+    got = sorted((t, n) for t, n, _ in merge.token_count_table(compacted).collect())
+    assert got == exact_counts(df)
+
+
+def test_compacted_dedup_table(spark, scratch):
+    import datetime
+    t0 = datetime.datetime(2020, 1, 1)
+    rows = [(5, "a", t0 + datetime.timedelta(days=2)), (3, "a", t0 + datetime.timedelta(days=2)),
+            (9, "a", t0 + datetime.timedelta(days=5)), (1, "b", t0), (4, "c", t0)]
+    df = spark.createDataFrame(rows, "row_id long, line string, received_at timestamp_ntz")
+    table = merge.open_table(spark, os.path.join(scratch, "dedup"))
+    merge.merge_incident_lines(table, df.filter("row_id in (3, 5, 1)"), 1)
+    merge.merge_incident_lines(table, df.filter("row_id = 9"), 2)
+    compacted = merge.compact_incident_lines(table, os.path.join(scratch, "dedup-compacted"))
+    merge.merge_incident_lines(compacted, df.filter("row_id = 9"), 2)
+    merge.merge_incident_lines(compacted, df.filter("row_id = 4"), 3)
+    got = sorted((r.row_id, r.line, r.copies) for r in merge.incident_table(compacted).collect())
+    assert got == [(1, "b", 1), (3, "a", 3), (4, "c", 1)]
+
+
+def test_compacted_weather_table(spark, scratch):
+    import datetime
+
+    from .test_weather import record
+    t0 = datetime.datetime(1950, 1, 1)
+    a, b = record("1901", "+0100", "1"), record("1902", "-0020", "5")
+    rows = [(7, "f", a, t0), (2, "f", a, t0 + datetime.timedelta(days=3)), (4, "f", b, t0),
+            (1, "f", "too short", t0)]
+    df = spark.createDataFrame(rows, "record_id long, file_name string, line string, loaded_at timestamp_ntz")
+    table = merge.open_table(spark, os.path.join(scratch, "w"))
+    merge.merge_weather_records(table, df.filter("record_id in (7, 1)"), "x")
+    merge.merge_weather_records(table, df.filter("record_id in (2, 4)"), "y")
+    compacted = merge.compact_weather_records(table, os.path.join(scratch, "w-compacted"))
+    merge.merge_weather_records(compacted, df.filter("record_id in (2, 4)"), "y")
+    got = sorted(tuple(r) for r in merge.weather_table(compacted).collect())
+    assert got == [(4, "12345699999", "1902", -20, "5", 1), (7, "12345699999", "1901", 100, "1", 2)]
