@@ -56,15 +56,40 @@ def _changelog_sink(table: BatchTable) -> Callable[[DataFrame, int], None]:
     return lambda rows, batch_id: table.write(rows, batch_id)
 
 
-def latest_rows(table: BatchTable, keys: list[str]) -> DataFrame:
-    """For each key, the values published by the latest micro-batch."""
+def latest_rows(table: BatchTable, keys: list[str],
+                snapshot: BatchTable | None = None) -> DataFrame:
+    """For each key, the values published by the latest micro-batch.
+
+    With a ``snapshot`` (see :func:`snapshot_changelog`) only the changelog
+    partitions newer than the snapshot are read besides it; partition
+    pruning skips the older ones.
+    """
     log = table.read().withColumn("_b", F.col(BATCH_COLUMN).cast("long"))
+    if snapshot is not None:
+        snap = snapshot.read().withColumn("_b", F.col(BATCH_COLUMN).cast("long"))
+        since = snap.agg(F.max("_b")).first()[0]
+        log = snap.unionByName(log.filter(F.col("_b") > F.lit(since)))
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN, "_b")]
     latest = F.max_by(F.struct(*values), "_b").alias("_v")
     grouped = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
     return grouped.select(*keys, "_v.*")
 
 
+def snapshot_changelog(table: BatchTable, keys: list[str], path: str) -> BatchTable:
+    """Write the current latest row per key to a new table at ``path``.
+
+    Its one partition is named by the newest micro-batch it includes, so
+    readers add only newer changelog partitions.  The stream keeps writing
+    to its changelog meanwhile; nothing is removed.
+    """
+    newest = table.read().agg(F.max(F.col(BATCH_COLUMN).cast("long"))).first()[0]
+    snap = BatchTable(table.spark, path)
+    current = latest_rows(table, keys)
+    log_cols = [c for c in table.read().columns if c != BATCH_COLUMN]
+    snap.write(current.select(*log_cols), newest)
+    return snap
+
+
 # --- token counts ------------------------------------------------------------
 
 
@@ -77,9 +102,11 @@ def start_word_count(spark: SparkSession, source: str, table_path: str, checkpoi
                   _changelog_sink(BatchTable(spark, table_path)))
 
 
-def word_count_table(spark: SparkSession, table_path: str) -> DataFrame:
+def word_count_table(spark: SparkSession, table_path: str,
+                     snapshot_path: str | None = None) -> DataFrame:
     """(token, n) as published by :func:`start_word_count`."""
-    return latest_rows(BatchTable(spark, table_path), ["token"])
+    snap = BatchTable(spark, snapshot_path) if snapshot_path else None
+    return latest_rows(BatchTable(spark, table_path), ["token"], snap)
 
 
 # --- line alerts ---------------------------------------------------------------
@@ -132,9 +159,11 @@ def start_weather_quarantine(spark: SparkSession, source: str, output: str, chec
     return writer.start()
 
 
-def temperature_extremes_table(spark: SparkSession, table_path: str) -> DataFrame:
+def temperature_extremes_table(spark: SparkSession, table_path: str,
+                               snapshot_path: str | None = None) -> DataFrame:
     """(year, max_temp_tenths, min_temp_tenths, n_valid) as published."""
-    return latest_rows(BatchTable(spark, table_path), ["year"])
+    snap = BatchTable(spark, snapshot_path) if snapshot_path else None
+    return latest_rows(BatchTable(spark, table_path), ["year"], snap)
 
 
 # --- incidents -----------------------------------------------------------------

@@ -172,3 +172,15 @@ def test_compacted_weather_table(spark, scratch):
     merge.merge_weather_records(compacted, df.filter("record_id in (2, 4)"), "y")
     got = sorted(tuple(r) for r in merge.weather_table(compacted).collect())
     assert got == [(4, "12345699999", "1902", -20, "5", 1), (7, "12345699999", "1901", 100, "1", 2)]
+
+
+def test_changelog_snapshot_then_newer_batches(spark, scratch):
+    t = BatchTable(spark, os.path.join(scratch, "log"))
+    schema = "token string, n long"
+    t.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    t.write(spark.createDataFrame([("a", 3)], schema), 1)
+    snap = jobs.snapshot_changelog(t, ["token"], os.path.join(scratch, "snap"))
+    t.write(spark.createDataFrame([("b", 4), ("c", 1)], schema), 2)
+    got = sorted(tuple(r) for r in jobs.latest_rows(t, ["token"], snap).collect())
+    assert got == sorted(tuple(r) for r in jobs.latest_rows(t, ["token"]).collect())
+    assert got == [("a", 3), ("b", 4), ("c", 1)]
