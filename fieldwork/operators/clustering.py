@@ -4,9 +4,10 @@ The points stay distributed and are cached once.  The k centres are
 plain numbers in the driver: every step is one aggregate over the points
 whose result has at most k rows.
 
-* Seeding is deterministic farthest-point traversal: the first centre is
-  the point nearest the mean, each further one the point farthest from
-  all centres chosen so far (one ``max_by`` aggregate per centre).
+* Seeding is deterministic and density-based: points are counted per grid
+  cell of ``seed_cell`` feet, and the mean positions of the k busiest
+  cells (ties broken by cell) start the iterations.  One aggregate and a
+  bounded top-k; isolated outliers never become seeds.
 * Each iteration assigns every point to its nearest centre with a
   built-in expression over the k centre literals (no join), evaluated once
   per point, and averages the points of each cluster; at most k rows per
@@ -36,24 +37,27 @@ def nearest(centres: list[tuple[float, float]]) -> Column:
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def _seed(points: DataFrame, k: int) -> list[tuple[float, float]]:
-    mx, my = points.agg(F.avg("x"), F.avg("y")).first()
-    if mx is None:
-        return []
-    first = points.agg(F.min_by(F.struct("x", "y"), _sq_dist(mx, my))).first()[0]
-    centres = [(first.x, first.y)]
-    while len(centres) < k:
-        gap = F.least(*[_sq_dist(cx, cy) for cx, cy in centres]) if len(centres) > 1 \
-            else _sq_dist(*centres[0])
-        far, d = points.agg(F.max_by(F.struct("x", "y"), gap), F.max(gap)).first()
-        if not d:
-            break  # fewer than k distinct points
-        centres.append((far.x, far.y))
-    return centres
+def _seed(points: DataFrame, k: int, seed_cell: float) -> list[tuple[float, float]]:
+    cx = F.floor(F.col("x") / F.lit(seed_cell)).alias("_cx")
+    cy = F.floor(F.col("y") / F.lit(seed_cell)).alias("_cy")
+    # The 9k busiest cells: enough to skip the neighbours of every pick.
+    busiest = (points.groupBy(cx, cy)
+               .agg(F.count(F.lit(1)).alias("_n"), F.avg("x").alias("x"), F.avg("y").alias("y"))
+               .orderBy(F.desc("_n"), "_cx", "_cy")
+               .limit(9 * k)
+               .collect())
+    picked: list = []
+    for r in busiest:
+        if len(picked) < k and all(max(abs(r._cx - p._cx), abs(r._cy - p._cy)) > 1 for p in picked):
+            picked.append(r)
+    for r in busiest:  # fewer separated cells than k: fill with the busiest left
+        if len(picked) < k and r not in picked:
+            picked.append(r)
+    return [(r.x, r.y) for r in picked]
 
 
 def fit_centres(points: DataFrame, k: int = 8, max_iter: int = 20,
-                tolerance_m: float = 30.0) -> list[tuple[float, float]]:
+                tolerance_m: float = 30.0, seed_cell: float = 2000.0) -> list[tuple[float, float]]:
     """Centres (x, y) of k-means on the points' x, y columns (feet).
 
     Stops when no centre moves more than ``tolerance_m`` metres, well below
@@ -62,7 +66,7 @@ def fit_centres(points: DataFrame, k: int = 8, max_iter: int = 20,
     tolerance = tolerance_m / METRES_PER_FOOT
     pts = points.select("x", "y").persist()
     try:
-        centres = _seed(pts, k)
+        centres = _seed(pts, k, seed_cell)
         for _ in range(max_iter):
             rows = (project_once(pts, "x", "y", nearest(centres).alias("c"))
                     .groupBy("c").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect())
@@ -70,7 +74,7 @@ def fit_centres(points: DataFrame, k: int = 8, max_iter: int = 20,
             for r in rows:
                 moved[r.c] = (r.x, r.y)
             new = [moved[i] for i in range(len(centres))]
-            shift = max(math.dist(a, b) for a, b in zip(centres, new))
+            shift = max((math.dist(a, b) for a, b in zip(centres, new)), default=0.0)
             centres = new
             if shift <= tolerance:
                 break
