@@ -25,9 +25,15 @@ def number_rows(df: DataFrame, key: str, partitions: int | None = None,
                 name: str = "idx") -> DataFrame:
     """Add ``name`` = 1..n in ascending ``key`` order (ties in any order)."""
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-    n = partitions or spark.sparkContext.defaultParallelism
+    root = shared_root(spark)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        n = partitions or spark.sparkContext.defaultParallelism
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) use the
+        # server's checkpoint folder and the shuffle partition count.
+        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = (df.repartitionByRange(n, key).sortWithinPartitions(key)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint(eager=True))

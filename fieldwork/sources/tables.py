@@ -26,10 +26,13 @@ def read_lines_table(spark: SparkSession, folder: str, name: str,
     scan below the spread.
     """
     df = read_table(spark, folder, name)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as it is.
+        return df
+    return df.repartition(target) if partitions < target else df
 
 
 def corpus_text(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -18,7 +18,12 @@ def shared_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
     folder).  Jobs never fall back to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
