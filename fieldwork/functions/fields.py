@@ -65,6 +65,25 @@ def year_of_date(text: str | Column) -> Column:
                   F.regexp_extract(d, short_us, 1).cast("int") + F.lit(2000)))
 
 
+def date_of_report(text: str | Column) -> Column:
+    """Calendar date of an incident date written M/D/YYYY, YYYY-MM-DD or
+    M/D/YY (two-digit years are 20YY); NULL for other shapes and for
+    impossible dates such as 2/30/17."""
+    d = trim_control(text)
+    us = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+    is_us, is_iso = d.rlike(us), d.rlike(iso)
+    us_year = F.regexp_extract(d, us, 3)
+    year = (F.when(is_us & (F.length(us_year) == 2), us_year.cast("int") + F.lit(2000))
+            .when(is_us, us_year.cast("int"))
+            .when(is_iso, F.regexp_extract(d, iso, 1).cast("int")))
+    month = (F.when(is_us, F.regexp_extract(d, us, 1).cast("int"))
+             .when(is_iso, F.regexp_extract(d, iso, 2).cast("int")))
+    day = (F.when(is_us, F.regexp_extract(d, us, 2).cast("int"))
+           .when(is_iso, F.regexp_extract(d, iso, 3).cast("int")))
+    return F.try_to_date(F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
+
+
 def hour_of_time(text: str | Column) -> Column:
     """Hour of an incident time written HHMM or H:MM (or HH:MM), else NULL.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldwork.functions.fields import hour_of_time, xml_escape, year_of_date
+from fieldwork.functions.fields import date_of_report, hour_of_time, xml_escape, year_of_date
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
 from fieldwork.operators import clustering, proximity, ranking
 from fieldwork.operators.numbering import number_rows
@@ -137,6 +137,28 @@ def offense_count_by_hour(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def incident_reporting_delay(spark: SparkSession, folder: str,
+                             late_days: int = 30) -> DataFrame:
+    """(file_name, offense, n, mean_delay_days, max_delay_days, n_late): how
+    long after the incident date each feed file's reports arrived.
+
+    The delay is the number of days from the incident date to the arrival
+    date; reports without a readable date and header lines are left out.
+    n_late counts delays above ``late_days``.
+    """
+    lines = read_lines_table(spark, folder, "incident_lines")
+    parsed = src.parse_reports(lines, keep=("row_id", "file_name", "received_at"))
+    reports = src.without_headers(parsed.filter(F.col("n_fields") >= src.MIN_FIELDS))
+    delay = F.datediff(F.to_date("received_at"), date_of_report("date"))
+    return (reports.select("file_name", "offense", delay.alias("_d"))
+            .filter(F.col("_d").isNotNull())
+            .groupBy("file_name", "offense")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg("_d").alias("mean_delay_days"),
+                 F.max("_d").alias("max_delay_days"),
+                 F.count_if(F.col("_d") > late_days).cast("long").alias("n_late")))
+
+
 def offense_mix_by_tract(spark: SparkSession, folder: str) -> DataFrame:
     """(tract, offense, n, share, city_share, lift): how over- or
     under-represented each offense is in each census tract.

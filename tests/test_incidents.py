@@ -104,3 +104,15 @@ def test_hour_of_time(spark):
     df = spark.createDataFrame([(t,) for t in times], "t string")
     got = [r[0] for r in df.select(hour_of_time("t")).collect()]
     assert got == [23, 3, 16, 7, None, None, None, None, None, None, 7]
+
+
+def test_date_of_report(spark):
+    import datetime
+    from fieldwork.functions.fields import date_of_report
+    dates = ["6/27/17", "06/04/2017", "2012-03-05", "2/30/17", "", "UNKNOWN", None, " 1/2/09 ",
+             "2012-3-05", "13/1/10"]
+    df = spark.createDataFrame([(d,) for d in dates], "d string")
+    got = [r[0] for r in df.select(date_of_report("d")).collect()]
+    D = datetime.date
+    assert got == [D(2017, 6, 27), D(2017, 6, 4), D(2012, 3, 5), None, None, None, None,
+                   D(2009, 1, 2), None, None]
