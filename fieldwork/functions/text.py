@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 TOKEN_SEPARATORS = r"[ \t\n\r\f]+"
 # Anything that is not an ASCII letter separates words.
 WORD_SEPARATORS = r"[^A-Za-z]+"
-LETTER = r"[A-Za-z]"
 
 
 def _col(c: str | Column) -> Column:
@@ -42,11 +41,6 @@ def word_array(line: str | Column) -> Column:
     return F.array_remove(F.split(_col(line), WORD_SEPARATORS), "")
 
 
-def letter_array(line: str | Column) -> Column:
-    """Every ASCII letter of a line, in order."""
-    return F.regexp_extract_all(_col(line), F.lit(LETTER), 0)
-
-
 def symbol_array(line: str | Column) -> Column:
     """Code points of a line; an empty line gives one empty string."""
     c = _col(line)

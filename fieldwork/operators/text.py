@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.functions.text import (contains_literal, letter_array,
-                                      symbol_array, symbol_total,
-                                      token_array, word_array, word_total)
+from fieldwork.functions.text import (contains_literal, symbol_array,
+                                      symbol_total, token_array, word_array,
+                                      word_total)
 
 
 def _explode(lines: DataFrame, array, name: str, keep: Sequence[str] = (),
@@ -42,8 +42,14 @@ def words(lines: DataFrame, keep: Sequence[str] = (), with_pos: bool = False,
 
 def letters(lines: DataFrame, keep: Sequence[str] = (),
             line: str = "line") -> DataFrame:
-    """One row per ASCII letter."""
-    return _explode(lines, letter_array(line), "letter", keep)
+    """One row per ASCII letter.
+
+    The line is split into code points and a range test keeps the letters,
+    which is cheaper than extracting them with a regular expression.
+    """
+    c = F.col("letter")
+    return (lines.select(*keep, F.explode(F.split(F.col(line), "")).alias("letter"))
+            .filter(((c >= "A") & (c <= "Z")) | ((c >= "a") & (c <= "z"))))
 
 
 def symbols(lines: DataFrame, keep: Sequence[str] = (),
