@@ -114,18 +114,23 @@ def monthly_anomalies(valid: DataFrame) -> DataFrame:
     """(station, year, month, n_valid, mean_tenths, normal_tenths, anomaly_tenths).
 
     mean_tenths is the station-month's mean valid reading in that year;
-    normal_tenths the mean of those monthly means over all years of the
-    station (each year weighs the same); the anomaly is their difference.
-    Both steps aggregate first; the join is between aggregated tables.
+    normal_tenths the station's mean valid reading for that calendar month
+    over all years; the anomaly is their difference.  Both means are exact
+    integer sums divided once, so the result does not depend on the order
+    in which partial sums meet.  The normals come from the monthly sums
+    (no second scan) and are joined back as a small aggregate.
     """
     monthly = (valid.filter(F.col("month").isNotNull())
                .groupBy("station", "year", "month")
                .agg(F.count(F.lit(1)).alias("n_valid"),
-                    F.avg("temp_tenths").alias("mean_tenths")))
-    normals = monthly.groupBy("station", "month").agg(F.avg("mean_tenths").alias("normal_tenths"))
+                    F.sum("temp_tenths").alias("_sum")))
+    normals = (monthly.groupBy("station", "month")
+               .agg((F.sum("_sum") / F.sum("n_valid")).alias("normal_tenths")))
+    mean = (F.col("_sum") / F.col("n_valid")).alias("mean_tenths")
     return (monthly.join(normals, ["station", "month"])
-            .select("station", "year", "month", "n_valid", "mean_tenths", "normal_tenths",
-                    (F.col("mean_tenths") - F.col("normal_tenths")).alias("anomaly_tenths")))
+            .select("station", "year", "month", "n_valid", mean, "normal_tenths",
+                    ((F.col("_sum") / F.col("n_valid")) - F.col("normal_tenths"))
+                    .alias("anomaly_tenths")))
 
 
 def outliers(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -133,18 +138,27 @@ def outliers(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
     mean of their station and calendar month (over all years).
 
     (record_id, station, year, month, temp_tenths, mean_tenths, std_tenths,
-    z).  Groups need at least two readings and a positive deviation.  The
+    z).  Groups need at least two readings and a positive deviation; the
+    mean and deviation come from exact integer sums.  The
     per-(station, month) statistics are an aggregate joined back to the
     readings; adaptive execution broadcasts it when small and splits skewed
     keys otherwise.
     """
     monthly = valid.filter(F.col("month").isNotNull())
-    stats = (monthly.groupBy("station", "month")
-             .agg(F.avg("temp_tenths").alias("mean_tenths"),
-                  F.stddev_samp("temp_tenths").alias("std_tenths"),
-                  F.count(F.lit(1)).alias("_n"))
-             .filter((F.col("_n") >= 2) & (F.col("std_tenths") > 0))
-             .drop("_n"))
+    x = F.col("temp_tenths").cast("long")
+    sums = (monthly.groupBy("station", "month")
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_s"), F.sum(x * x).alias("_q")))
+    # Sample variance from exact sums: (n*q - s*s) / (n*(n-1)), the
+    # numerator in 38-digit decimals, so no rounding before the division.
+    exact = "decimal(38,0)"
+    numerator = (F.col("_n").cast(exact) * F.col("_q").cast(exact)
+                 - F.col("_s").cast(exact) * F.col("_s").cast(exact))
+    stats = (sums.filter((F.col("_n") >= 2) & (numerator > 0))
+             .select("station", "month",
+                     (F.col("_s") / F.col("_n")).alias("mean_tenths"),
+                     F.sqrt(numerator.cast("double")
+                            / (F.col("_n") * (F.col("_n") - 1)).cast("double"))
+                     .alias("std_tenths")))
     z = (F.col("temp_tenths") - F.col("mean_tenths")) / F.col("std_tenths")
     return (monthly.join(stats, ["station", "month"])
             .withColumn("z", z)

@@ -1,4 +1,4 @@
--- Each station-month's mean valid reading against the station's normal for that month.
+-- Each station-month's mean valid reading against the station's mean for that calendar month.
 WITH checked AS (
     SELECT record_id, line,
            CASE WHEN length(line) < 93 THEN 'short'
@@ -23,10 +23,13 @@ valid AS (
     WHERE temp_tenths <> 9999 AND quality IN ('0', '1', '4', '5', '9')
 )
 , monthly AS (
-    SELECT station, year, month, CAST(count(*) AS BIGINT) AS n_valid, avg(temp_tenths) AS mean_tenths
+    SELECT station, year, month, CAST(count(*) AS BIGINT) AS n_valid, CAST(sum(temp_tenths) AS BIGINT) AS s
     FROM valid WHERE month IS NOT NULL GROUP BY station, year, month
 ),
-normals AS (SELECT station, month, avg(mean_tenths) AS normal_tenths FROM monthly GROUP BY station, month)
-SELECT m.station, m.year, m.month, m.n_valid, m.mean_tenths, n.normal_tenths,
-       m.mean_tenths - n.normal_tenths AS anomaly_tenths
+normals AS (
+    SELECT station, month, CAST(sum(s) AS DOUBLE) / CAST(sum(n_valid) AS DOUBLE) AS normal_tenths
+    FROM monthly GROUP BY station, month
+)
+SELECT m.station, m.year, m.month, m.n_valid, CAST(m.s AS DOUBLE) / CAST(m.n_valid AS DOUBLE) AS mean_tenths,
+       n.normal_tenths, CAST(m.s AS DOUBLE) / CAST(m.n_valid AS DOUBLE) - n.normal_tenths AS anomaly_tenths
 FROM monthly AS m JOIN normals AS n USING (station, month)

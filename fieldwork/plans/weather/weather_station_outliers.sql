@@ -22,10 +22,17 @@ valid AS (
     SELECT * FROM readings
     WHERE temp_tenths <> 9999 AND quality IN ('0', '1', '4', '5', '9')
 )
-, stats AS (
-    SELECT station, month, avg(temp_tenths) AS mean_tenths, stddev_samp(temp_tenths) AS std_tenths
+, sums AS (
+    SELECT station, month, CAST(count(*) AS BIGINT) AS n, CAST(sum(temp_tenths) AS BIGINT) AS s,
+           CAST(sum(CAST(temp_tenths AS BIGINT) * temp_tenths) AS BIGINT) AS q
     FROM valid WHERE month IS NOT NULL GROUP BY station, month
-    HAVING count(*) >= 2 AND stddev_samp(temp_tenths) > 0
+),
+stats AS (
+    SELECT station, month, CAST(s AS DOUBLE) / CAST(n AS DOUBLE) AS mean_tenths,
+           sqrt(CAST(CAST(n AS HUGEINT) * q - CAST(s AS HUGEINT) * s AS DOUBLE)
+                / CAST(n * (n - 1) AS DOUBLE)) AS std_tenths
+    FROM sums
+    WHERE n >= 2 AND CAST(n AS HUGEINT) * q - CAST(s AS HUGEINT) * s > 0
 ),
 scored AS (
     SELECT v.record_id, v.station, v.year, v.month, v.temp_tenths, s.mean_tenths, s.std_tenths,
