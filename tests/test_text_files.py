@@ -48,3 +48,12 @@ def test_folder_and_file_names_with_spaces_and_plus(spark, scratch):
     write(root, "a b/c+d %e.txt", b"one\ntwo\n")
     got = sorted((r.file_name, r.line_no, r.line) for r in read_text_folder(spark, root).collect())
     assert got == [("a b/c+d %e.txt", 1, "one"), ("a b/c+d %e.txt", 2, "two")]
+
+
+def test_last_line_without_newline_and_empty_files(spark, scratch):
+    write(scratch, "no_end.txt", "a\n\nb".encode("utf-8"))
+    write(scratch, "empty.txt", b"")
+    write(scratch, "blank.txt", b"\n")
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_text_folder(spark, scratch).collect())
+    assert got == [("blank.txt", 1, ""), ("no_end.txt", 1, "a"), ("no_end.txt", 2, ""),
+                   ("no_end.txt", 3, "b")]
