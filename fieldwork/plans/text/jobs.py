@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldwork.functions.fields import trim_control
 from fieldwork.operators import ranking, search, sketches
 from fieldwork.operators import text as T
 from fieldwork.sinks.text import write_key_value
@@ -132,6 +133,26 @@ def line_match_counts_by_term(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("_n", F.lit(0)).cast("long").alias("n_lines")))
 
 
+def line_stats_by_file(spark: SparkSession, folder: str, long_line: int = 1000) -> DataFrame:
+    """(file_name, n_lines, n_empty, n_blank, n_long, max_length, mean_length):
+    per source file, how many lines are empty, blank (only characters
+    U+0000-U+0020) or longer than ``long_line`` code points, and the
+    longest and mean line length, to spot damaged or unusual files.
+
+    One partial aggregate per file; the mean is an exact integer sum
+    divided once.
+    """
+    lines = read_corpus(spark, folder)
+    length = F.length("line")
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("line") == "").cast("long").alias("n_empty"),
+        F.count_if(trim_control("line") == "").cast("long").alias("n_blank"),
+        F.count_if(length > long_line).cast("long").alias("n_long"),
+        F.max(length).alias("max_length"),
+        (F.sum(length) / F.count(F.lit(1))).alias("mean_length"))
+
+
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row: n_distinct_words_est, a HyperLogLog estimate (about 1 % error)."""
     return sketches.approx_distinct(T.words(read_corpus(spark, folder)), "word",
