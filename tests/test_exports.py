@@ -125,3 +125,13 @@ def test_compaction_from_the_shell(spark, scratch):
     main(["compact-incidents", table, new])
     assert sorted(merge.incident_table(merge.open_table(spark, new)).collect()) == \
         sorted(merge.incident_table(merge.open_table(spark, table)).collect())
+
+
+def test_cli_rejects_unknown_jobs_and_missing_options(spark, scratch):
+    import pytest
+    with pytest.raises(SystemExit):
+        main(["no-such-job", "in", os.path.join(scratch, "out")])
+    with pytest.raises(SystemExit):
+        main(["merge-incidents", "in", os.path.join(scratch, "t")])
+    with pytest.raises(SystemExit):
+        main(["stream-word-count", "in", os.path.join(scratch, "t")])
