@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by the session.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint
-    folder).  Jobs never fall back to a machine-local folder.
+    folder).  Where neither is set, a session whose tasks all run inside this
+    process gets a fresh temporary folder; on a cluster that is an error, since
+    machines do not see each other's folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -24,6 +28,9 @@ def shared_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and re.match(r"local(\[[^,]*\])?$", spark.conf.get("spark.master", "")):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fieldwork-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
