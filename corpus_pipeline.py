@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldwork.llm import graded_quality, jobs, mixing, quality_rules, subwords
+from fieldwork.llm import graded_quality, jobs, mixing, near_duplicates, quality_rules, subwords
 from fieldwork.llm.stored import stored
 from fieldwork.sources.tables import read_table
 
@@ -19,6 +19,11 @@ def grade_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return graded_quality.keep_high_grades(docs, graded_quality.learn_grades(docs, read_table(spark, folder, "labels")))
 
 
+def copies_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     return mixing.mix_sources(docs).select(docs.columns)
@@ -32,6 +37,7 @@ def encoding_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("quality rules", quality_stage),
     ("quality classifier", grade_stage),
+    ("near-duplicate removal", copies_stage),
     ("mixing sources to target weights", mixing_stage),
     ("BPE encoding", encoding_stage),
 ]

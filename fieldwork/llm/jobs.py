@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import graded_quality, mixing, quality_rules, sharding, subwords
+from fieldwork.llm import graded_quality, mixing, near_duplicates, quality_rules, sharding, subwords, vectors
 from fieldwork.sources.tables import read_table
 
 SHARDS = 16
@@ -23,6 +23,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of every document."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 equal shards, and where each would go with a 17th."""
     docs = read_table(spark, folder, "documents")
@@ -34,6 +39,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(read_table(spark, folder, "documents"))
 
 
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of the stored embeddings at a cosine of 0.9 or more."""
+    return vectors.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document, from a model of the graded ones."""
     docs = read_table(spark, folder, "documents")
