@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import graded_quality, mixing, near_duplicates, quality_rules, sharding, subwords, vectors
+from fieldwork.llm import graded_quality, licenses, mixing, near_duplicates, quality_rules, sharding, subwords, token_sections, vectors
 from fieldwork.sources.tables import read_table
 
 SHARDS = 16
@@ -28,6 +28,24 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
 
 
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document."""
+    return token_sections.line_tokens(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in every document, with the places of the short phrases."""
+    found = licenses.license_spans(read_table(spark, folder, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda s: s["first"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda s: s["first"])).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["cover"])), F.lit(0.0)).alias("score"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 equal shards, and where each would go with a 17th."""
     docs = read_table(spark, folder, "documents")
