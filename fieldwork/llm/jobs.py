@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import graded_quality, licenses, mixing, near_duplicates, quality_rules, sharding, subwords, token_sections, vectors
+from fieldwork.llm import graded_quality, language_model, licenses, mixing, near_duplicates, quality_rules, sharding, subwords, token_sections, vectors
 from fieldwork.sources.tables import read_table
 
 SHARDS = 16
@@ -78,6 +78,13 @@ def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document; about a seventh of them are held out of training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(docs, vocabulary("word_bpe_49k.json"), held_out)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rules and classifier verdict for every document."""
     docs = read_table(spark, folder, "documents")
