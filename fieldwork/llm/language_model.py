@@ -22,9 +22,9 @@ from fieldwork.llm.stored import stored
 from fieldwork.llm.subwords import subwords
 
 SYMBOLS = 128  # 0: start and end of a text; the last: all rarer subwords
-WINDOW, SCORED = 32, 16  # symbols that a window holds, and those it predicts after
+WINDOW, SCORED = 40, 32  # symbols that a window holds, and those it predicts after
 WIDTH = 16
-TRAINING_STEP = 512  # a training window in so many symbols
+TRAINING_STEP = 1024  # a training window in so many symbols
 ROUNDS, BATCH, RATE = 2, 128, 0.01
 #: Words whose counts every task holds; the rest are looked up by a join.
 COMMON_WORDS = 1 << 18
@@ -65,6 +65,22 @@ def _forward(p: dict[str, np.ndarray], seen: np.ndarray) -> tuple:
     return _softmax(p["follow"][seen[:, -SCORED:]] + mixed @ p["out"]), x, q, k, v, attend, mixed
 
 
+def _log_chances(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Log probabilities of the symbols ``after``, as :func:`_forward` has them, in fewer steps."""
+    x = p["symbol"][seen] + p["place"]
+    q = x[:, -SCORED:] @ (p["query"] * np.float32(WIDTH ** -0.5))
+    attend = q @ (x @ p["key"]).transpose(0, 2, 1)
+    attend += _CAUSAL
+    np.exp(np.minimum(attend, 80, out=attend), out=attend)
+    values = np.concatenate([x @ p["value"], np.ones((*seen.shape, 1), np.float32)], axis=2)
+    mixed = (attend @ values).reshape(-1, WIDTH + 1)  # the last column sums the weights
+    logits = (mixed[:, :-1] / mixed[:, -1:]) @ p["out"]
+    logits += p["follow"][seen[:, -SCORED:].ravel()]
+    np.minimum(logits, 80, out=logits)
+    own = logits[np.arange(len(logits)), after.ravel()]
+    return (own - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(after.shape)
+
+
 def gradient(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
     """Slope of the mean negative log probability of the ``counted`` symbols of ``after``."""
     probability, x, q, k, v, attend, mixed = _forward(p, seen)
@@ -115,10 +131,9 @@ class SubwordModel:
         """Natural log of the probability of each text, its end included."""
         seen, after, counted, text = _windows(self.symbol[ids], first)
         p, out = unpack(self.parameters), np.zeros(len(first) - 1)
-        for k in range(0, len(seen), 2048):
-            part = slice(k, k + 2048)
-            chance = np.take_along_axis(_forward(p, seen[part])[0], after[part][..., None], axis=2)[..., 0]
-            out += np.bincount(text[part], (np.log(np.maximum(chance, 1e-30)) * counted[part]).sum(axis=1), len(out))
+        for k in range(0, len(seen), 256):
+            part = slice(k, k + 256)
+            out += np.bincount(text[part], (_log_chances(p, seen[part], after[part]) * counted[part]).sum(axis=1), len(out))
         symbol = self.symbol[ids]
         before = np.append(0, symbol[:-1])
         before[first[:-1][first[:-1] < len(ids)]] = 0
@@ -231,7 +246,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             texts = Texts(part["text"])
             held.append(np.unique(texts.hashes(texts.runs(NOT_SPACE), fold=True), return_counts=True))
             size += len(held[-1][0])
-            if size > 4_000_000:
+            if size > 1_000_000:
                 held = [merged()]
                 yield pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1])], ["word", "count"])
                 held, size = [], 0

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fieldwork.llm.flat import map_texts
 
 #: How many words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 #: Code points of white space as Unicode has it.
 _SPACES = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
