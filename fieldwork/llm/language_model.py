@@ -24,7 +24,7 @@ from fieldwork.llm.subwords import subwords
 SYMBOLS = 128  # 0: start and end of a text; the last: all rarer subwords
 WINDOW, SCORED = 40, 32  # symbols that a window holds, and those it predicts after
 WIDTH = 16
-TRAINING_STEP = 1024  # a training window in so many symbols
+TRAINING_STEP = 2048  # a training window in so many symbols
 ROUNDS, BATCH, RATE = 2, 128, 0.01
 #: Words whose counts every task holds; the rest are looked up by a join.
 COMMON_WORDS = 1 << 18
@@ -69,16 +69,15 @@ def _log_chances(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray)
     """Log probabilities of the symbols ``after``, as :func:`_forward` has them, in fewer steps."""
     x = p["symbol"][seen] + p["place"]
     q = x[:, -SCORED:] @ (p["query"] * np.float32(WIDTH ** -0.5))
-    attend = q @ (x @ p["key"]).transpose(0, 2, 1)
+    attend = q @ np.ascontiguousarray((x @ p["key"]).transpose(0, 2, 1))
     attend += _CAUSAL
-    np.exp(np.minimum(attend, 80, out=attend), out=attend)
+    np.exp(attend, out=attend)  # scores are small: no need to shift them first
     values = np.concatenate([x @ p["value"], np.ones((*seen.shape, 1), np.float32)], axis=2)
     mixed = (attend @ values).reshape(-1, WIDTH + 1)  # the last column sums the weights
     logits = (mixed[:, :-1] / mixed[:, -1:]) @ p["out"]
-    logits += p["follow"][seen[:, -SCORED:].ravel()]
-    np.minimum(logits, 80, out=logits)
+    logits += p["follow"].take(seen[:, -SCORED:].ravel(), axis=0)
     own = logits[np.arange(len(logits)), after.ravel()]
-    return (own - np.log(np.exp(logits, out=logits).sum(axis=1))).reshape(after.shape)
+    return (own - np.log(np.exp(logits, out=logits) @ np.ones(SYMBOLS, np.float32))).reshape(after.shape)
 
 
 def gradient(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
