@@ -36,9 +36,12 @@ def within_radius(df: DataFrame, center=DEFAULT_CENTER,
 
 def distance_bands(df: DataFrame, center=DEFAULT_CENTER,
                    width_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    """(band, n): rows per ring of ``width_m`` metres around ``center``."""
+    """(band, n): rows per ring of ``width_m`` metres around ``center``.
+
+    Rings too far out for an integer number share the band NULL.
+    """
     return (with_distance(df, center)
-            .groupBy(F.floor(F.col("distance_m") / F.lit(float(width_m))).cast("int").alias("band"))
+            .groupBy(F.floor(F.col("distance_m") / F.lit(float(width_m))).try_cast("int").alias("band"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 

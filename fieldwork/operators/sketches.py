@@ -1,22 +1,13 @@
 """Approximate answers in bounded memory.
 
 * Distinct counts use Spark's HyperLogLog++ aggregate.
-* Frequent items use a Misra-Gries summary: every task keeps at most
-  ``capacity`` counters while it streams its Arrow batches; when the
-  summary overflows, all counters drop by the (capacity+1)-th largest
-  count and the non-positive ones are removed.  Summaries are merged by
-  summing, which keeps the combined guarantee: every estimate is a lower
-  bound that undercounts by at most N / (capacity + 1), N being the total
-  number of items.  Only capacity x tasks rows are shuffled.
+* Frequent items use Spark's ``approx_top_k`` sketch; only one summary of
+  bounded size per task is shuffled.
 * Percentiles use Spark's Greenwald-Khanna based ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,33 +23,15 @@ def approx_distinct(items: DataFrame, col: str, by: tuple[str, ...] = (),
     return items.groupBy(*by).agg(agg) if by else items.agg(agg)
 
 
-def _misra_gries(col: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                values = summary.to_numpy()
-                # The (capacity+1)-th largest count.
-                cut = np.partition(values, len(values) - capacity - 1)[len(values) - capacity - 1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({col: summary.index.astype(object),
-                            "n_est": summary.to_numpy().astype("int64")})
-    return summarise
-
-
 def frequent_items(items: DataFrame, col: str, k: int,
                    capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Up to k most frequent values of ``col`` with estimated counts.
 
-    ``n_est`` undercounts the true count by at most N / (capacity + 1).
+    ``capacity`` is the number of values that each task's summary tracks.
     """
-    partial = items.select(col).mapInPandas(
-        _misra_gries(col, capacity), f"{col} string, n_est long")
-    return (partial.groupBy(col).agg(F.sum("n_est").cast("long").alias("n_est"))
-            .orderBy(F.desc("n_est"), F.col(col))
-            .limit(k))
+    top = items.agg(F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(capacity)})").alias("_top"))
+    return (top.select(F.explode("_top").alias("_top"))
+            .select(F.col("_top.item").alias(col), F.col("_top.count").cast("long").alias("n_est")))
 
 
 def approx_percentiles(values: DataFrame, col: str, by: tuple[str, ...],

@@ -77,13 +77,10 @@ def assaults_near_point_kml(spark: SparkSession, folder: str, center=DEFAULT_CEN
                             radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(idx, name, description, coordinates) of the placemarks of the map.
 
-    The rows are numbered 1..n by report id.  They all go into one
-    document, which one task writes, so the numbering window shares that
-    task.
+    The rows are numbered 1..n by report id, across tasks.
     """
     near = proximity.within_radius(_usable_geocoded(_view(spark, folder, True)), center, radius_m)
-    marks = kml_placemarks(near).withColumn(
-        "idx", F.row_number().over(Window.orderBy("row_id")))
+    marks = number_rows(kml_placemarks(near), "row_id").withColumn("idx", F.col("idx").cast("int"))
     return marks.select(
         "idx",
         xml_escape(F.concat(F.lit(PLACEMARK_LABEL + " "), F.col("idx").cast("string"))).alias("name"),

@@ -32,8 +32,8 @@ def write_key_value(df: DataFrame, path: str, key: str, value: str | None = None
     """
     out = df.select(key_value_lines(df, key, value).alias("value"),
                     *[F.col(c) if isinstance(c, str) else c for c in (order_by or [])])
+    if single_file:  # one task writes the file, so it sorts too: merging sorted parts may reorder them
+        out = out.repartition(1)
     if order_by:
-        out = out.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+        out = out.sortWithinPartitions(*order_by) if single_file else out.orderBy(*order_by)
     out.select("value").write.mode("errorifexists").text(path)

@@ -13,26 +13,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_lines_table(spark: SparkSession, folder: str, name: str,
-                     min_partitions: int | None = None) -> DataFrame:
-    """Read a table of raw lines, spread over enough tasks to parse it.
-
-    A Parquet row group is the smallest unit a scan can split, so a small
-    table stored as one row group would be parsed by a single task.  When
-    the scan yields fewer partitions than ``min_partitions`` (default: the
-    cluster's default parallelism) the rows are spread round-robin over
-    that many partitions.  Large inputs already have many more partitions
-    and are never reshuffled; filters and column pruning still reach the
-    scan below the spread.
+def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of raw lines as it is stored.
+
+    The scan's own splits are the tasks that parse the lines; nothing is
+    shuffled first, whatever the size of the table or the cluster.
     """
-    df = read_table(spark, folder, name)
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the table as it is.
-        return df
-    return df.repartition(target) if partitions < target else df
+    return read_table(spark, folder, name)
 
 
 def corpus_text(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -65,7 +65,9 @@ class BatchTable:
         """All committed rows with their ``batch`` column, or None if empty."""
         try:
             inferred = self.spark.read.parquet(self.path).schema
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
         # Batch ids are text: keep partition discovery from reading them as numbers.
         schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH_COLUMN

@@ -116,3 +116,8 @@ def test_date_of_report(spark):
     D = datetime.date
     assert got == [D(2017, 6, 27), D(2017, 6, 4), D(2012, 3, 5), None, None, None, None,
                    D(2009, 1, 2), None, None]
+
+
+def test_distance_bands_take_far_coordinates(spark):
+    df = spark.createDataFrame([(1e15, 0.0), (0.0, 0.0)], "x double, y double")
+    assert {r.band: r.n for r in proximity.distance_bands(df, (0.0, 0.0)).collect()} == {None: 1, 0: 1}

@@ -68,6 +68,10 @@ def test_top_k_broadcasts_only_the_cut_ranks(spark):
     assert any("<= 5)" in line for line in lines[at + 1:at + 4]) and "BroadcastHashJoin [n" in plan
 
 
-def test_only_the_sketch_job_uses_python(spark):
+def test_frequent_tokens_stay_in_the_jvm(spark):
     plan = plan_of(text.approx_top_tokens(spark, data_dir("sf0.001")))
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan
+    assert "approx_top_k" in plan and "Python" not in plan and "MapIn" not in plan
+
+
+def test_reading_lines_moves_no_rows(spark):
+    assert "Exchange" not in plan_of(text.token_table(spark, data_dir("sf0.001")))
