@@ -1,17 +1,12 @@
 """Matching many literal search terms at once.
 
-A table of terms is matched against texts (lines or tokens) with a
-literal substring test.  Two exact plans are available:
-
-* when the term table is small (its row count and total needle length
-  are checked first), it is broadcast and every text is tested against
-  every term in the scan stage; nothing but the matches moves;
-* otherwise the join becomes an equi-join on short substrings: a term of
-  length L >= 3 is keyed by its first three characters, a shorter term by
-  itself and the empty term by the empty string; every text emits its
-  distinct 1-, 2- and 3-character substrings plus the empty string.  A
-  text containing a term always shares that key with it, and the literal
-  test on the joined pairs removes the false candidates.
+A text that contains a term also contains the term's first three
+characters (or the whole of a shorter term).  So texts and terms meet in an
+equi-join on these short substrings, and a literal test of the pairs that
+met removes the false ones.  Only a hash of the text travels with its
+substrings; the text itself is fetched once a term is in sight.  The plan is
+the same for one term and for millions: Spark sends a small table of terms to
+the tasks that read the texts, and shuffles a large one.
 """
 
 from __future__ import annotations
@@ -19,46 +14,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Term tables up to this many rows and this much needle text are broadcast.
-BROADCAST_TERMS_MAX_ROWS = 100_000
-BROADCAST_TERMS_MAX_CHARS = 16 * 1024 * 1024
+#: Characters of a term that texts are looked up by.
+KEY_LENGTH = 3
 
 
-def _grams(text: Column, k: int) -> Column:
-    """Distinct-free array of all k-character substrings of ``text``."""
+def _substrings(text: Column, length: int) -> Column:
+    """All substrings of ``text`` with ``length`` characters."""
     return F.when(
-        F.length(text) >= k,
-        F.transform(F.sequence(F.lit(1), F.length(text) - (k - 1)),
-                    lambda i: F.substring(text, i, k))).otherwise(
+        F.length(text) >= length,
+        F.transform(F.sequence(F.lit(1), F.length(text) - (length - 1)),
+                    lambda i: F.substring(text, i, length))).otherwise(
         F.array().cast("array<string>"))
 
 
 def join_containing(texts: DataFrame, text_col: str, terms: DataFrame,
-                    needle_col: str, ignore_case: bool = False,
-                    broadcast_max_rows: int = BROADCAST_TERMS_MAX_ROWS) -> DataFrame:
+                    needle_col: str, ignore_case: bool = False) -> DataFrame:
     """Pairs (text row, term row) where the text contains the needle.
 
-    NULL needles never match.  With ``ignore_case`` both sides are compared
-    in Unicode lower case.
+    NULL texts and needles never match; the empty needle matches every other
+    text.  With ``ignore_case`` both sides are compared in Unicode lower case.
+    Repeated rows of either side are matched each.
     """
-    terms = terms.filter(F.col(needle_col).isNotNull())
-    t_key = F.lower(F.col(text_col)) if ignore_case else F.col(text_col)
-    n_key = F.lower(F.col(needle_col)) if ignore_case else F.col(needle_col)
-    rows, chars = terms.agg(F.count(F.lit(1)),
-                            F.coalesce(F.sum(F.length(needle_col)), F.lit(0))).first()
-    if rows <= broadcast_max_rows and chars <= BROADCAST_TERMS_MAX_CHARS:
-        # Case-fold each side once per row, not once per (text, term) pair.
-        left = texts.withColumn("_t", t_key)
-        right = terms.withColumn("_n", n_key)
-        return (left.join(F.broadcast(right), F.col("_t").contains(F.col("_n")))
-                .drop("_t", "_n"))
-    keyed_terms = terms.withColumn(
-        "_gram", F.when(F.length(n_key) >= 3, F.substring(n_key, 1, 3))
-        .otherwise(n_key))
-    keyed_texts = texts.withColumn("_t", t_key).withColumn(
-        "_gram", F.explode(F.array_distinct(F.concat(
-            F.array(F.lit("")), _grams(F.col("_t"), 1), _grams(F.col("_t"), 2),
-            _grams(F.col("_t"), 3)))))
-    return (keyed_texts.join(keyed_terms, "_gram")
-            .filter(F.col("_t").contains(n_key))
-            .drop("_gram", "_t"))
+    fold = F.lower if ignore_case else (lambda c: c)
+    texts = (texts.filter(F.col(text_col).isNotNull()).withColumn("_t", fold(F.col(text_col)))
+             .withColumn("_h", F.xxhash64("_t")))
+    terms = terms.filter(F.col(needle_col).isNotNull()).withColumn("_n", fold(F.col(needle_col)))
+    needles = (terms.select("_n").filter(F.col("_n") != "").distinct()
+               .withColumn("_key", F.substring("_n", 1, KEY_LENGTH)))
+    keys = texts.select("_h", F.explode(F.array_distinct(F.concat(
+        *[_substrings(F.col("_t"), k) for k in range(1, KEY_LENGTH + 1)]))).alias("_key"))
+    near = keys.join(needles, "_key").select("_h", "_n").distinct()
+    found = texts.join(near, "_h").filter(F.col("_t").contains(F.col("_n")))
+    everywhere = texts.withColumn("_n", F.lit(""))
+    return found.unionByName(everywhere).join(terms, "_n").drop("_n", "_t", "_h")
