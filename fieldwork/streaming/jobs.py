@@ -56,19 +56,28 @@ def _changelog_sink(table: BatchTable) -> Callable[[DataFrame, int], None]:
     return lambda rows, batch_id: table.write(rows, batch_id)
 
 
-def latest_rows(table: BatchTable, keys: list[str],
-                snapshot: BatchTable | None = None) -> DataFrame:
-    """For each key, the values published by the latest micro-batch.
+def _changes(table: BatchTable, snapshot: BatchTable | None, schema: str | None = None) -> DataFrame:
+    """Published rows with their micro-batch ``_b``.
 
     With a ``snapshot`` (see :func:`snapshot_changelog`) only the changelog
     partitions newer than the snapshot are read besides it; partition
     pruning skips the older ones.
     """
-    log = table.read().withColumn("_b", F.col(BATCH_COLUMN).cast("long"))
-    if snapshot is not None:
-        snap = snapshot.read().withColumn("_b", F.col(BATCH_COLUMN).cast("long"))
-        since = snap.agg(F.max("_b")).first()[0]
-        log = snap.unionByName(log.filter(F.col("_b") > F.lit(since)))
+    log = table.read(schema).withColumn("_b", F.col(BATCH_COLUMN).cast("long"))
+    if snapshot is None:
+        return log
+    snap = snapshot.read().withColumn("_b", F.col(BATCH_COLUMN).cast("long"))
+    since = snap.agg(F.max("_b")).first()[0]
+    return snap.unionByName(log.filter(F.col("_b") > F.lit(since)))
+
+
+def latest_rows(table: BatchTable, keys: list[str], snapshot: BatchTable | None = None,
+                schema: str | None = None) -> DataFrame:
+    """For each key, the values published by the latest micro-batch.
+
+    ``schema`` names the columns for a table that has no micro-batch yet.
+    """
+    log = _changes(table, snapshot, schema)
     values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN, "_b")]
     latest = F.max_by(F.struct(*values), "_b").alias("_v")
     grouped = log.groupBy(*keys).agg(latest) if keys else log.agg(latest)
@@ -104,9 +113,13 @@ def start_word_count(spark: SparkSession, source: str, table_path: str, checkpoi
 
 def word_count_table(spark: SparkSession, table_path: str,
                      snapshot_path: str | None = None) -> DataFrame:
-    """(token, n) as published by :func:`start_word_count`."""
+    """(token, n) as published by :func:`start_word_count`.
+
+    A running count only grows, so the largest one is the latest.
+    """
     snap = BatchTable(spark, snapshot_path) if snapshot_path else None
-    return latest_rows(BatchTable(spark, table_path), ["token"], snap)
+    changes = _changes(BatchTable(spark, table_path), snap, "token string, n long")
+    return changes.groupBy("token").agg(F.max("n").alias("n"))
 
 
 # --- line alerts ---------------------------------------------------------------
@@ -163,7 +176,8 @@ def temperature_extremes_table(spark: SparkSession, table_path: str,
                                snapshot_path: str | None = None) -> DataFrame:
     """(year, max_temp_tenths, min_temp_tenths, n_valid) as published."""
     snap = BatchTable(spark, snapshot_path) if snapshot_path else None
-    return latest_rows(BatchTable(spark, table_path), ["year"], snap)
+    return latest_rows(BatchTable(spark, table_path), ["year"], snap,
+                       "year string, max_temp_tenths int, min_temp_tenths int, n_valid long")
 
 
 # --- incidents -----------------------------------------------------------------
@@ -184,8 +198,8 @@ def start_offense_totals(spark: SparkSession, source: str, table_path: str, chec
 
 
 def offense_totals_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Two rows (label, n): the combined total and the near-point count."""
-    latest = latest_rows(BatchTable(spark, table_path), [])
+    """Two rows (label, n): the combined total and the near-point count, 0 at first."""
+    latest = latest_rows(BatchTable(spark, table_path), [], schema="total long, near long").fillna(0)
     return latest.select(F.explode(F.array(
         F.struct(F.lit(TOTAL_LABEL).alias("label"), F.col("total").alias("n")),
         F.struct(F.lit(NEAR_LABEL).alias("label"), F.col("near").alias("n")))).alias("r")) \
@@ -212,4 +226,6 @@ def start_incident_ingest(spark: SparkSession, source: str, table_path: str,
 
 def incident_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed incidents written by :func:`start_incident_ingest`."""
-    return BatchTable(spark, table_path).read().drop(BATCH_COLUMN)
+    return BatchTable(spark, table_path).read(
+        "row_id long, x double, y double, time string, street string, offense string, date string, "
+        "tract string").drop(BATCH_COLUMN)

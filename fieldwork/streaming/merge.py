@@ -27,6 +27,10 @@ from fieldwork.streaming.storage import BATCH_COLUMN, BatchTable
 # --- token counts merged per arriving file ---------------------------------
 
 
+#: Rows of a token-count table: a token's counts, or (without a token) a merged file.
+TOKEN_COUNTS = "token string, n long, files long, file_name string"
+
+
 def merge_token_counts(table: BatchTable, lines: DataFrame, batch_id) -> None:
     """Merge the token counts of the files in ``lines`` as batch ``batch_id``.
 
@@ -34,50 +38,41 @@ def merge_token_counts(table: BatchTable, lines: DataFrame, batch_id) -> None:
     arrives twice is counted once and every file belongs to exactly one
     batch.  A batch therefore stores (token, n, files): its occurrences and
     the number of its files holding the token, and both add up over
-    batches.
+    batches.  The names of its files are part of the same write, so a job
+    stopped at any point has stored both or neither.
     """
     if table.is_folded(batch_id):
         return
-    registry = _file_registry(table)
-    stored = registry.read()
-    if stored is not None:
-        known = stored.filter(F.col(BATCH_COLUMN) != str(batch_id)).select("file_name")
-        lines = lines.join(known, "file_name", "left_anti")
+    known = _merged_files(table.read(TOKEN_COUNTS).filter(F.col(BATCH_COLUMN) != str(batch_id)))
+    lines = lines.join(known, "file_name", "left_anti")
     per_file = T.token_counts(corpus_text(lines), by=["file_name"])
-    table.write(per_file.groupBy("token").agg(F.sum("n").cast("long").alias("n"),
-                                              F.count(F.lit(1)).alias("files")), batch_id)
-    registry.write(lines.select("file_name").distinct(), batch_id)
+    counts = per_file.groupBy("token").agg(F.sum("n").cast("long").alias("n"),
+                                           F.count(F.lit(1)).alias("files"))
+    table.write(counts.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True), batch_id)
 
 
-def _file_registry(table: BatchTable) -> BatchTable:
-    """The files merged by each batch; one small row per file.
-
-    It lives in a hidden sub-folder, which readers of the table ignore.
-    """
-    return BatchTable(table.spark, f"{table.path}/_files")
+def _merged_files(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("token").isNull()).select("file_name").distinct()
 
 
 def _combine_token_counts(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("token")
+    return (rows.filter(F.col("token").isNotNull()).groupBy("token")
             .agg(F.sum("n").cast("long").alias("n"),
                  F.sum("files").cast("long").alias("files")))
 
 
 def token_count_table(table: BatchTable) -> DataFrame:
     """(token, n, files) over every merged file."""
-    return _combine_token_counts(table.read())
+    return _combine_token_counts(table.read(TOKEN_COUNTS))
 
 
 def compact_token_counts(table: BatchTable, path: str) -> BatchTable:
     """Fold a token-count table into one partition of a new table at ``path``.
 
-    The file registry is carried over, so files already merged stay known.
+    The names of merged files are carried over, so these stay known.
     """
-    target = table.compact_to(path, _combine_token_counts)
-    files = _file_registry(table).read()
-    if files is not None:
-        _file_registry(target).write(files.select("file_name").distinct(), "compacted")
-    return target
+    return table.compact_to(path, lambda rows: _combine_token_counts(rows).unionByName(
+        _merged_files(rows), allowMissingColumns=True))
 
 
 # --- deduplication of re-sent lines ----------------------------------------
@@ -115,7 +110,8 @@ def compact_incident_lines(table: BatchTable, path: str) -> BatchTable:
 
 def incident_table(table: BatchTable) -> DataFrame:
     """(row_id, line, first_received_at, copies): one row per distinct line."""
-    merged = _first_copy(table.read(), "line", "row_id", "received_at")
+    rows = table.read("line string, received_at timestamp_ntz, row_id long, copies long")
+    merged = _first_copy(rows, "line", "row_id", "received_at")
     return merged.select(F.col("id").alias("row_id"), "line",
                          F.col("t").alias("first_received_at"), "copies")
 
@@ -150,7 +146,9 @@ def compact_weather_records(table: BatchTable, path: str) -> BatchTable:
 
 def weather_table(table: BatchTable) -> DataFrame:
     """(record_id, station, year, temp_tenths, quality, copies) per distinct record."""
-    merged = _first_copy(table.read(), "line", "record_id", "loaded_at", _READING_FIELDS)
+    rows = table.read("line string, loaded_at timestamp_ntz, record_id long, station string, year string, "
+                      "temp_tenths int, quality string, copies long")
+    merged = _first_copy(rows, "line", "record_id", "loaded_at", _READING_FIELDS)
     return merged.select(F.col("id").alias("record_id"), *_READING_FIELDS, "copies")
 
 

@@ -61,14 +61,18 @@ class BatchTable:
          .partitionBy(BATCH_COLUMN)
          .parquet(self.path))
 
-    def read(self) -> DataFrame | None:
-        """All committed rows with their ``batch`` column, or None if empty."""
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        """All committed rows with their ``batch`` column.
+
+        While nothing has been stored, the result is an empty table with the
+        columns of ``schema``, or None without one.
+        """
         try:
             inferred = self.spark.read.parquet(self.path).schema
         except AnalysisException as e:
             if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            return None
+            return schema and self.spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} string")
         # Batch ids are text: keep partition discovery from reading them as numbers.
         schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == BATCH_COLUMN
                                else f for f in inferred.fields])

@@ -184,3 +184,26 @@ def test_changelog_snapshot_then_newer_batches(spark, scratch):
     got = sorted(tuple(r) for r in jobs.latest_rows(t, ["token"], snap).collect())
     assert got == sorted(tuple(r) for r in jobs.latest_rows(t, ["token"]).collect())
     assert got == [("a", 3), ("b", 4), ("c", 1)]
+
+
+def test_tables_without_any_batch_are_empty(spark, scratch):
+    new = lambda name: os.path.join(scratch, name)
+    lines = spark.createDataFrame([], "line_id long, file_name string, line_no int, line string, loaded_at timestamp_ntz")
+    table = merge.open_table(spark, new("counts"))
+    assert merge.token_count_table(table).count() == 0
+    merge.merge_token_counts(table, lines, 0)
+    assert merge.token_count_table(table).count() == 0
+    assert merge.incident_table(merge.open_table(spark, new("a"))).count() == 0
+    assert merge.weather_table(merge.open_table(spark, new("b"))).count() == 0
+    assert jobs.word_count_table(spark, new("c")).count() == 0
+    assert jobs.temperature_extremes_table(spark, new("d")).count() == 0
+    assert [r.n for r in jobs.offense_totals_table(spark, new("e")).collect()] == [0, 0]
+    assert jobs.incident_table(spark, new("f")).count() == 0
+
+
+def test_counts_and_file_names_are_stored_in_one_write(spark, scratch, monkeypatch):
+    writes = []
+    monkeypatch.setattr(BatchTable, "write", lambda self, rows, batch_id: writes.append(rows.collect()))
+    lines = spark.createDataFrame([("f", "a b a")], "file_name string, line string")
+    merge.merge_token_counts(merge.open_table(spark, os.path.join(scratch, "t")), lines, 0)
+    assert sorted(map(tuple, *writes), key=str) == [("a", 2, 1, None), ("b", 1, 1, None), (None, None, None, "f")]
