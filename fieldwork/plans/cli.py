@@ -8,15 +8,17 @@ Exports and loads (output folders must not exist):
     python -m fieldwork.plans.cli line-search CORPUS_PARQUET OUTPUT [--needle The]
     python -m fieldwork.plans.cli token-table CORPUS_PARQUET OUTPUT
     python -m fieldwork.plans.cli lines-table TEXT_FOLDER OUTPUT
-    python -m fieldwork.plans.cli max-temperature RECORDS_PARQUET OUTPUT [--quarantine Q] [--strict]
-    python -m fieldwork.plans.cli min-temperature RECORDS_PARQUET OUTPUT [--quarantine Q] [--strict]
+    python -m fieldwork.plans.cli max-temperature RECORDS OUTPUT (--quarantine Q | --strict) [--text]
+    python -m fieldwork.plans.cli min-temperature RECORDS OUTPUT (--quarantine Q | --strict) [--text]
     python -m fieldwork.plans.cli readings-table RECORDS_PARQUET OUTPUT --quarantine Q
     python -m fieldwork.plans.cli incidents-table LINES_PARQUET OUTPUT --quarantine Q [--geocoded]
-    python -m fieldwork.plans.cli offense-total INCIDENTS_PARQUET OUTPUT
-    python -m fieldwork.plans.cli near-total INCIDENTS_PARQUET OUTPUT
-    python -m fieldwork.plans.cli near-kml GEO_INCIDENTS_PARQUET OUTPUT [--parts N]
+    python -m fieldwork.plans.cli offense-total INCIDENTS OUTPUT [--text]
+    python -m fieldwork.plans.cli near-total INCIDENTS OUTPUT [--center X Y] [--radius METRES] [--offense NAME] [--text]
+    python -m fieldwork.plans.cli near-kml GEO_INCIDENTS OUTPUT [--center X Y] [--radius METRES] [--parts N] [--text]
     python -m fieldwork.plans.cli kml-by-landmark GEO_INCIDENTS_PARQUET OUTPUT --landmarks LANDMARKS
 
+The input is a Parquet table, or with ``--text`` a folder of text files.
+
 Merging one arrived batch into a stored table (re-running a batch id
 changes nothing):
 
@@ -36,7 +38,7 @@ progress; ``--once`` drains what has arrived and stops):
 
     python -m fieldwork.plans.cli stream-word-count SOURCE TABLE --checkpoint CK [--once]
     python -m fieldwork.plans.cli stream-line-alerts SOURCE OUTPUT --checkpoint CK [--needle The] [--once]
-    python -m fieldwork.plans.cli stream-temperature-extremes SOURCE TABLE --checkpoint CK [--once]
+    python -m fieldwork.plans.cli stream-temperature-extremes SOURCE TABLE --checkpoint CK --quarantine Q [--once]
     python -m fieldwork.plans.cli stream-offense-totals SOURCE TABLE --checkpoint CK [--once]
     python -m fieldwork.plans.cli stream-incident-ingest SOURCE TABLE --checkpoint CK --quarantine Q [--once]
 
@@ -50,12 +52,28 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
 from fieldwork.plans.incidents import jobs as incidents
 from fieldwork.plans.text import jobs as text
 from fieldwork.plans.weather import jobs as weather
 from fieldwork.streaming import jobs as streams
 from fieldwork.streaming import merge
 
+#: Options that jobs cannot do without; checked before anything is read or written.
+REQUIRED = {
+    "readings-table": ["quarantine"],
+    "incidents-table": ["quarantine"],
+    "kml-by-landmark": ["landmarks"],
+    "merge-token-counts": ["batch_id"],
+    "merge-weather": ["batch_id"],
+    "merge-incidents": ["batch_id"],
+    "stream-word-count": ["checkpoint"],
+    "stream-line-alerts": ["checkpoint"],
+    "stream-temperature-extremes": ["checkpoint", "quarantine"],
+    "stream-offense-totals": ["checkpoint"],
+    "stream-incident-ingest": ["checkpoint", "quarantine"],
+}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fieldwork")
@@ -72,15 +90,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint")
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--parts", type=int)
+    parser.add_argument("--text", action="store_true")
+    parser.add_argument("--center", type=float, nargs=2, default=DEFAULT_CENTER)
+    parser.add_argument("--radius", type=float, default=DEFAULT_RADIUS_M)
+    parser.add_argument("--offense", default=incidents.ASSAULT)
     a = parser.parse_args(argv)
+    for option in REQUIRED.get(a.job, []):
+        if getattr(a, option) is None:
+            parser.error(f"{a.job} needs --{option.replace('_', '-')}")
+    if a.job in ("max-temperature", "min-temperature") and not (a.quarantine or a.strict):
+        parser.error(f"{a.job} needs --quarantine for malformed records, or --strict")
     spark = SparkSession.builder.appName(f"fieldwork-{a.job}").getOrCreate()
     needle = {} if a.needle is None else {"needle": a.needle}
 
     def batch():
         return spark.read.parquet(a.input)
 
-    def stream(query):
-        query.awaitTermination()
+    def stream(*queries):
+        for query in queries:
+            query.awaitTermination()
 
     runs = {
         "word-count": lambda: text.write_word_count(spark, a.input, a.output, a.merged),
@@ -90,15 +118,17 @@ def main(argv: list[str] | None = None) -> None:
         "token-table": lambda: text.write_token_table(spark, a.input, a.output),
         "lines-table": lambda: text.write_lines_table(spark, a.input, a.output),
         "max-temperature": lambda: weather.write_max_temperature(
-            spark, a.input, a.output, a.quarantine, a.strict),
+            spark, a.input, a.output, a.quarantine, a.strict, a.text),
         "min-temperature": lambda: weather.write_min_temperature(
-            spark, a.input, a.output, a.quarantine, a.strict),
+            spark, a.input, a.output, a.quarantine, a.strict, a.text),
         "readings-table": lambda: weather.write_readings(spark, a.input, a.output, a.quarantine),
         "incidents-table": lambda: incidents.write_incidents(
             spark, a.input, a.output, a.quarantine, a.geocoded),
-        "offense-total": lambda: incidents.write_offense_total(spark, a.input, a.output),
-        "near-total": lambda: incidents.write_near_total(spark, a.input, a.output),
-        "near-kml": lambda: incidents.write_near_kml(spark, a.input, a.output, parts=a.parts),
+        "offense-total": lambda: incidents.write_offense_total(spark, a.input, a.output, a.text),
+        "near-total": lambda: incidents.write_near_total(
+            spark, a.input, a.output, a.center, a.radius, a.offense, a.text),
+        "near-kml": lambda: incidents.write_near_kml(
+            spark, a.input, a.output, a.center, a.radius, a.parts, a.text),
         "kml-by-landmark": lambda: incidents.write_kml_by_landmark(
             spark, a.input, a.landmarks, a.output),
         "merge-token-counts": lambda: merge.merge_token_counts(
@@ -117,8 +147,11 @@ def main(argv: list[str] | None = None) -> None:
             spark, a.input, a.output, a.checkpoint, available_now=a.once)),
         "stream-line-alerts": lambda: stream(streams.start_line_alerts(
             spark, a.input, a.output, a.checkpoint, available_now=a.once, **needle)),
-        "stream-temperature-extremes": lambda: stream(streams.start_temperature_extremes(
-            spark, a.input, a.output, a.checkpoint, available_now=a.once)),
+        "stream-temperature-extremes": lambda: stream(
+            streams.start_temperature_extremes(
+                spark, a.input, a.output, f"{a.checkpoint}/extremes", available_now=a.once),
+            streams.start_weather_quarantine(
+                spark, a.input, a.quarantine, f"{a.checkpoint}/quarantine", available_now=a.once)),
         "stream-offense-totals": lambda: stream(streams.start_offense_totals(
             spark, a.input, a.output, a.checkpoint, available_now=a.once)),
         "stream-incident-ingest": lambda: stream(streams.start_incident_ingest(
@@ -126,10 +159,6 @@ def main(argv: list[str] | None = None) -> None:
     }
     if a.job not in runs:
         parser.error(f"unknown job {a.job!r}; one of {', '.join(runs)}")
-    if a.job.startswith("merge-") and a.batch_id is None:
-        parser.error("merges need --batch-id")
-    if a.job.startswith("stream-") and a.checkpoint is None:
-        parser.error("streams need --checkpoint")
     runs[a.job]()
 
 

@@ -20,6 +20,7 @@ from fieldwork.sinks import kml
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import incidents as src
 from fieldwork.sources.tables import read_lines_table, read_table
+from fieldwork.sources.text_files import read_lines
 
 # Normalised offense names the counts look for.
 ASSAULT = "aggravated assault"
@@ -30,9 +31,9 @@ NEAR_LABEL = "aggravatedAssaultsWithin100m"
 PLACEMARK_LABEL = "Aggravated Assault"
 
 
-def _view(spark: SparkSession, folder: str, geocoded: bool = False) -> DataFrame:
+def _view(spark: SparkSession, folder: str, geocoded: bool = False, fields=None) -> DataFrame:
     name = "geo_incident_lines" if geocoded else "incident_lines"
-    return src.analysis_view(read_lines_table(spark, folder, name), geocoded)
+    return src.analysis_view(read_lines_table(spark, folder, name), geocoded, fields)
 
 
 def offense_total(view: DataFrame, offenses=(ASSAULT, ROBBERY),
@@ -52,13 +53,14 @@ def near_total(view: DataFrame, offense: str = ASSAULT, center=DEFAULT_CENTER,
 
 def assault_robbery_total(spark: SparkSession, folder: str) -> DataFrame:
     """(label, n): aggravated assaults plus robberies, one combined total."""
-    return offense_total(_view(spark, folder))
+    return offense_total(_view(spark, folder, fields=["offense"]))
 
 
 def assaults_near_point_total(spark: SparkSession, folder: str, center=DEFAULT_CENTER,
-                              radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
-    """(label, n): aggravated assaults strictly within the radius."""
-    return near_total(_view(spark, folder), ASSAULT, center, radius_m)
+                              radius_m: float = DEFAULT_RADIUS_M,
+                              offense: str = ASSAULT) -> DataFrame:
+    """(label, n): reports of ``offense`` strictly within the radius."""
+    return near_total(_view(spark, folder, fields=["offense", "x", "y"]), offense, center, radius_m)
 
 
 def kml_placemarks(view: DataFrame, keep=()) -> DataFrame:
@@ -104,19 +106,19 @@ def incident_distances(spark: SparkSession, folder: str, center=DEFAULT_CENTER)
 
 def offense_count_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """(offense, n) per normalised offense, header lines left out."""
-    return src.without_headers(_view(spark, folder)).groupBy("offense") \
+    return src.without_headers(_view(spark, folder, fields=["offense"])).groupBy("offense") \
         .agg(F.count(F.lit(1)).alias("n"))
 
 
 def offense_count_by_tract(spark: SparkSession, folder: str) -> DataFrame:
     """(tract, n) per census tract, NULL for reports without one."""
-    return src.without_headers(_view(spark, folder)).groupBy("tract") \
+    return src.without_headers(_view(spark, folder, fields=["offense", "tract"])).groupBy("tract") \
         .agg(F.count(F.lit(1)).alias("n"))
 
 
 def offense_count_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """(year, offense, n); the year comes from the report date."""
-    return (src.without_headers(_view(spark, folder))
+    return (src.without_headers(_view(spark, folder, fields=["offense", "date"]))
             .groupBy(year_of_date("date").alias("year"), "offense")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -128,7 +130,7 @@ def offense_count_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     NULL hour.  Header lines are left out.
     """
     lines = read_lines_table(spark, folder, "incident_lines")
-    parsed = src.parse_reports(lines).filter(F.col("n_fields") >= src.MIN_FIELDS)
+    parsed = src.parse_reports(lines, keep=(), fields=["f3", "offense"]).filter(F.col("n_fields") >= src.MIN_FIELDS)
     return (src.without_headers(parsed)
             .groupBy(hour_of_time("f3").alias("hour"), "offense")
             .agg(F.count(F.lit(1)).alias("n")))
@@ -144,7 +146,7 @@ def incident_reporting_delay(spark: SparkSession, folder: str,
     n_late counts delays above ``late_days``.
     """
     lines = read_lines_table(spark, folder, "incident_lines")
-    parsed = src.parse_reports(lines, keep=("row_id", "file_name", "received_at"))
+    parsed = src.parse_reports(lines, keep=("file_name", "received_at"), fields=["offense", "date"])
     reports = src.without_headers(parsed.filter(F.col("n_fields") >= src.MIN_FIELDS))
     delay = F.datediff(F.to_date("received_at"), date_of_report("date"))
     return (reports.select("file_name", "offense", delay.alias("_d"))
@@ -165,7 +167,8 @@ def offense_mix_by_tract(spark: SparkSession, folder: str) -> DataFrame:
     tract and header lines are left out.  Tract and offense totals are
     small aggregates of the (tract, offense) counts, joined back to them.
     """
-    reports = src.without_headers(_view(spark, folder)).filter(F.col("tract").isNotNull())
+    reports = src.without_headers(_view(spark, folder, fields=["offense", "tract"])) \
+        .filter(F.col("tract").isNotNull())
     counts = reports.groupBy("tract", "offense").agg(F.count(F.lit(1)).alias("n"))
     tracts = counts.groupBy("tract").agg(F.sum("n").alias("_tract_n"))
     # One row per offense value, so the window over all of them stays small.
@@ -230,15 +233,14 @@ def kml_by_landmark(spark: SparkSession, folder: str,
                     radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """(landmark_id, idx, description, coordinates): one map's rows per landmark.
 
-    Rows are numbered per landmark by report id; each landmark's document
-    is one file written by one task, which also numbers it.
+    Rows are numbered per landmark by report id, across tasks, so a busy
+    landmark does not fall to one of them.
     """
     landmarks = read_table(spark, folder, "landmarks").select("landmark_id", "x", "y")
     usable = _usable_geocoded(_view(spark, folder, True))
     pairs = proximity.near_points(usable, landmarks, radius_m=radius_m)
     marks = kml_placemarks(pairs, keep=["landmark_id"])
-    numbered = marks.withColumn(
-        "idx", F.row_number().over(Window.partitionBy("landmark_id").orderBy("row_id")))
+    numbered = number_rows(marks, "row_id", within=["landmark_id"]).withColumn("idx", F.col("idx").cast("int"))
     return numbered.select("landmark_id", "idx", "description", "coordinates")
 
 
@@ -298,7 +300,8 @@ def repeat_incident_addresses(spark: SparkSession, folder: str, center=None,
     (street, date) pairs are aggregated first, so a street with very many
     reports is combined in the scan stage.
     """
-    reports = src.without_headers(_view(spark, folder))
+    place = [] if center is None else ["x", "y"]
+    reports = src.without_headers(_view(spark, folder, fields=["offense", "street", "date", *place]))
     if center is not None:
         reports = proximity.within_radius(reports, center, radius_m)
     per_street = (reports.filter((F.col("street") != "") & (F.col("date") != ""))
@@ -334,37 +337,36 @@ def incident_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> D
 # --- exports taking input and output paths ---------------------------------
 
 
-def write_offense_total(spark: SparkSession, lines_path: str, output_path: str) -> None:
-    """Write 'label TAB n' for assaults plus robberies."""
-    view = src.analysis_view(spark.read.parquet(lines_path))
+def write_offense_total(spark: SparkSession, lines_path: str, output_path: str,
+                        text: bool = False) -> None:
+    """Write 'label TAB n' for assaults plus robberies.
+
+    Here and below, ``text`` says that the lines are a folder of text files.
+    """
+    view = src.analysis_view(read_lines(spark, lines_path, text), fields=["offense"])
     write_key_value(offense_total(view), output_path, "label", "n", single_file=True)
 
 
 def write_near_total(spark: SparkSession, lines_path: str, output_path: str,
-                     center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M) -> None:
-    """Write 'label TAB n' for aggravated assaults near the centre."""
-    view = src.analysis_view(spark.read.parquet(lines_path))
-    write_key_value(near_total(view, ASSAULT, center, radius_m), output_path, "label", "n",
+                     center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M,
+                     offense: str = ASSAULT, text: bool = False) -> None:
+    """Write 'label TAB n' for reports of ``offense`` near the centre."""
+    view = src.analysis_view(read_lines(spark, lines_path, text), fields=["offense", "x", "y"])
+    write_key_value(near_total(view, offense, center, radius_m), output_path, "label", "n",
                     single_file=True)
 
 
 def write_near_kml(spark: SparkSession, geo_lines_path: str, output_path: str,
                    center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M,
-                   parts: int | None = None) -> None:
+                   parts: int | None = None, text: bool = False) -> None:
     """Write the KML document of aggravated assaults near the centre.
 
-    With ``parts`` the placemarks are numbered across partitions and the
-    document is written as that many ordered part files (see
-    :func:`fieldwork.sinks.kml.write_kml`).
+    With ``parts`` the document is written as that many ordered part files
+    (see :func:`fieldwork.sinks.kml.write_kml`).
     """
-    view = src.analysis_view(spark.read.parquet(geo_lines_path), geocoded=True)
+    view = src.analysis_view(read_lines(spark, geo_lines_path, text, "row_id"), geocoded=True)
     near = proximity.within_radius(_usable_geocoded(view), center, radius_m)
-    if parts:
-        marks = number_rows(kml_placemarks(near), "row_id", parts).withColumn(
-            "idx", F.col("idx").cast("int"))
-    else:
-        marks = kml_placemarks(near).withColumn(
-            "idx", F.row_number().over(Window.orderBy("row_id")))
+    marks = number_rows(kml_placemarks(near), "row_id", parts).withColumn("idx", F.col("idx").cast("int"))
     marks = marks.withColumn("name", xml_escape(
         F.concat(F.lit(PLACEMARK_LABEL + " "), F.col("idx").cast("string"))))
     kml.write_kml(marks, output_path, parts)
@@ -376,8 +378,8 @@ def write_kml_by_landmark(spark: SparkSession, geo_lines_path: str, landmarks_pa
     landmarks = spark.read.parquet(landmarks_path).select("landmark_id", "x", "y")
     view = src.analysis_view(spark.read.parquet(geo_lines_path), geocoded=True)
     pairs = proximity.near_points(_usable_geocoded(view), landmarks, radius_m=radius_m)
-    marks = kml_placemarks(pairs, keep=["landmark_id"]).withColumn(
-        "idx", F.row_number().over(Window.partitionBy("landmark_id").orderBy("row_id")))
+    marks = number_rows(kml_placemarks(pairs, keep=["landmark_id"]), "row_id", within=["landmark_id"]) \
+        .withColumn("idx", F.col("idx").cast("int"))
     marks = marks.withColumn("name", xml_escape(
         F.concat(F.lit(PLACEMARK_LABEL + " "), F.col("idx").cast("string"))))
     kml.write_kml_per_group(marks, landmarks.select("landmark_id"), "landmark_id", output_path)

@@ -15,6 +15,7 @@ from fieldwork.operators import weather as W
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import weather as src
 from fieldwork.sources.tables import read_lines_table
+from fieldwork.sources.text_files import read_lines
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,28 +124,34 @@ def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFram
 # --- exports taking input and output paths ---------------------------------
 
 
-def _yearly_extreme(spark: SparkSession, records_path: str, fn, strict: bool) -> DataFrame:
-    readings = src.readings(spark.read.parquet(records_path),
-                            on_malformed="fail" if strict else "skip")
-    return readings.filter(src.is_valid()).groupBy("year").agg(fn("temp_tenths").alias("t"))
+def _write_yearly_extreme(spark: SparkSession, records_path: str, output_path: str, fn,
+                          quarantine_path: str | None, strict: bool, text: bool) -> None:
+    records = read_lines(spark, records_path, text, "record_id" if strict else None)
+    readings = src.readings(records, on_malformed="fail" if strict else "skip")
+    extremes = readings.filter(src.is_valid()).groupBy("year").agg(fn("temp_tenths").alias("t"))
+    write_key_value(extremes, output_path, "year", "t", order_by=["year"], single_file=True)
+    if quarantine_path and not strict:
+        src.quarantine(read_lines(spark, records_path, text, "record_id")).write.parquet(quarantine_path)
 
 
 def write_max_temperature(spark: SparkSession, records_path: str, output_path: str,
-                          quarantine_path: str | None = None, strict: bool = False) -> None:
-    """Write 'year TAB max' lines ordered by year; optionally the quarantine."""
-    write_key_value(_yearly_extreme(spark, records_path, F.max, strict), output_path,
-                    "year", "t", order_by=["year"], single_file=True)
-    if quarantine_path and not strict:
-        src.quarantine(spark.read.parquet(records_path)).write.parquet(quarantine_path)
+                          quarantine_path: str | None = None, strict: bool = False,
+                          text: bool = False) -> None:
+    """Write 'year TAB max' lines ordered by year; optionally the quarantine.
+
+    With ``text``, ``records_path`` is a folder of text files.
+    """
+    _write_yearly_extreme(spark, records_path, output_path, F.max, quarantine_path, strict, text)
 
 
 def write_min_temperature(spark: SparkSession, records_path: str, output_path: str,
-                          quarantine_path: str | None = None, strict: bool = False) -> None:
-    """Write 'year TAB min' lines ordered by year; optionally the quarantine."""
-    write_key_value(_yearly_extreme(spark, records_path, F.min, strict), output_path,
-                    "year", "t", order_by=["year"], single_file=True)
-    if quarantine_path and not strict:
-        src.quarantine(spark.read.parquet(records_path)).write.parquet(quarantine_path)
+                          quarantine_path: str | None = None, strict: bool = False,
+                          text: bool = False) -> None:
+    """Write 'year TAB min' lines ordered by year; optionally the quarantine.
+
+    With ``text``, ``records_path`` is a folder of text files.
+    """
+    _write_yearly_extreme(spark, records_path, output_path, F.min, quarantine_path, strict, text)
 
 
 def write_readings(spark: SparkSession, records_path: str, output_path: str,

@@ -11,7 +11,7 @@ like any other: it simply fails every offense test.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ HEADER_OFFENSE = "offense"
 
 
 def parse_reports(lines: DataFrame, geocoded: bool = False,
-                  keep: Sequence[str] = ("row_id",)) -> DataFrame:
+                  keep: Sequence[str] = ("row_id",),
+                  fields: Collection[str] | None = None) -> DataFrame:
     """Every line parsed once, whatever its number of fields.
 
     Columns: ``keep``, n_fields, the raw fields f1..f7 (f1..f9 for the
@@ -39,25 +40,28 @@ def parse_reports(lines: DataFrame, geocoded: bool = False,
     (trimmed, NULL when absent or empty) and, for the geocoded feed, lat,
     lon (trimmed text) and ``latlon_ok``.  The line is split once and each
     field trimmed once (see :func:`fieldwork.operators.rows.project_once`).
+    That also keeps Spark from dropping columns nobody reads, so callers that
+    need few of them name these in ``fields``; n_fields is always there.
     """
     width = MIN_GEOCODED_FIELDS if geocoded else len(RAW_FIELDS) + 2
     split = project_once(lines, *keep, split_tabs("line").alias("_f"))
     f = F.col("_f")
     tract = trim_control(field(f, 7))
-    cols = [F.size(f).alias("n_fields"),
-            *[field(f, i).alias(f"f{i}") for i in range(1, width + 1)],
-            F.lower(trim_control(field(f, 5))).alias("offense"),
-            plain_decimal(field(f, 1)).alias("x"),
-            plain_decimal(field(f, 2)).alias("y"),
-            trim_control(field(f, 4)).alias("street"),
-            trim_control(field(f, 6)).alias("date"),
-            F.when(tract != "", tract).alias("tract")]
+    cols = {**{f"f{i}": field(f, i) for i in range(1, width + 1)},
+            "offense": F.lower(trim_control(field(f, 5))),
+            "x": plain_decimal(field(f, 1)),
+            "y": plain_decimal(field(f, 2)),
+            "street": trim_control(field(f, 4)),
+            "date": trim_control(field(f, 6)),
+            "tract": F.when(tract != "", tract)}
     if geocoded:
-        cols += [trim_control(field(f, 8)).alias("lat"),
-                 trim_control(field(f, 9)).alias("lon"),
-                 (plain_decimal(field(f, 8)).isNotNull()
-                  & plain_decimal(field(f, 9)).isNotNull()).alias("latlon_ok")]
-    return project_once(split, *keep, *cols)
+        cols |= {"lat": trim_control(field(f, 8)),
+                 "lon": trim_control(field(f, 9)),
+                 "latlon_ok": (plain_decimal(field(f, 8)).isNotNull()
+                               & plain_decimal(field(f, 9)).isNotNull())}
+    return project_once(split, *keep, F.size(f).alias("n_fields"),
+                        *[c.alias(name) for name, c in cols.items()
+                          if fields is None or name in fields])
 
 
 def ingest(lines: DataFrame, geocoded: bool = False) -> DataFrame:
@@ -83,17 +87,22 @@ def short_lines(lines: DataFrame, geocoded: bool = False) -> DataFrame:
             .select("row_id", "n_fields", "line"))
 
 
-def analysis_view(lines: DataFrame, geocoded: bool = False) -> DataFrame:
+def analysis_view(lines: DataFrame, geocoded: bool = False,
+                  fields: Sequence[str] | None = None) -> DataFrame:
     """Normalised reports with enough fields, for counting and proximity work.
 
     Columns: row_id, offense, x, y, street, date, tract and, for the
-    geocoded feed, lat, lon and latlon_ok (see :func:`parse_reports`).
+    geocoded feed, lat, lon and latlon_ok (see :func:`parse_reports`), or
+    only those named in ``fields``; the others are then not parsed, and
+    without row_id the lines need no id.
     """
     need = MIN_GEOCODED_FIELDS if geocoded else MIN_FIELDS
-    cols = ["row_id", "offense", "x", "y", "street", "date", "tract"]
-    if geocoded:
-        cols += ["lat", "lon", "latlon_ok"]
-    return parse_reports(lines, geocoded).filter(F.col("n_fields") >= need).select(*cols)
+    if fields is None:
+        fields = ["row_id", "offense", "x", "y", "street", "date", "tract"]
+        if geocoded:
+            fields += ["lat", "lon", "latlon_ok"]
+    parsed = parse_reports(lines, geocoded, [c for c in fields if c == "row_id"], fields)
+    return parsed.filter(F.col("n_fields") >= need).select(*fields)
 
 
 def line_class(geocoded: bool = False) -> Column:

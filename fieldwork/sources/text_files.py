@@ -32,6 +32,22 @@ def _root_fragment(folder: str) -> str:
     return "/" + path.strip("/") + "/"
 
 
+def read_lines(spark: SparkSession, path: str, text: bool = False,
+               row_id: str | None = None) -> DataFrame:
+    """Raw lines for the file exports: a Parquet table, or ``text`` files.
+
+    The lines of text files have no ids of their own.  A job that needs one
+    names it in ``row_id`` and gets the file name and line number; the others
+    read the files once, without numbering.
+    """
+    if not text:
+        return spark.read.parquet(path)
+    if row_id:
+        return read_text_folder(spark, path).withColumn(row_id, F.struct("file_name", "line_no"))
+    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+            .select(strip_trailing_cr("value").alias("line")))
+
+
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every file under ``folder``: (file_name, line_no, line)."""
     raw = (spark.read.option("lineSep", "\n")

@@ -75,7 +75,7 @@ def readings(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
     ``on_malformed``: ``"skip"`` leaves malformed records out (they are
     listed by :func:`quarantine`); ``"fail"`` stops the job at the first
     one.  The guard sits right after the scan so that no later pruning can
-    remove it.
+    remove it.  Without a ``record_id`` column, skipping still works.
     """
     parsed = parse_records(records)
     if on_malformed == "fail":
@@ -89,7 +89,7 @@ def readings(records: DataFrame, on_malformed: str = "skip") -> DataFrame:
         guarded = parsed.filter(F.col("reason").isNull())
     else:
         raise ValueError(f"on_malformed must be 'skip' or 'fail', not {on_malformed!r}")
-    return guarded.select(*READING_COLUMNS)
+    return guarded.select(*[c for c in READING_COLUMNS if c in guarded.columns])
 
 
 def valid_readings(records: DataFrame, with_day: bool = False) -> DataFrame:

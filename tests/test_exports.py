@@ -6,6 +6,8 @@ import glob
 import os
 import xml.etree.ElementTree as ET
 
+import pytest
+
 from fieldwork.plans.cli import main
 
 from .conftest import data_dir
@@ -135,3 +137,50 @@ def test_cli_rejects_unknown_jobs_and_missing_options(spark, scratch):
         main(["merge-incidents", "in", os.path.join(scratch, "t")])
     with pytest.raises(SystemExit):
         main(["stream-word-count", "in", os.path.join(scratch, "t")])
+
+
+def as_text_files(spark, table, id_column, folder):
+    """The stored lines as text files, in id order: one file for each partition."""
+    lines = spark.read.parquet(table)
+    lines.repartitionByRange(3, id_column).sortWithinPartitions(id_column).select("line").write.text(folder)
+
+
+def test_weather_and_incident_jobs_read_text_files(spark, scratch):
+    folder = data_dir("sf0.001")
+    at = lambda name: os.path.join(scratch, name)
+    for table, id_column, jobs in (
+            ("weather_lines", "record_id", ("max-temperature", "min-temperature")),
+            ("incident_lines", "row_id", ("offense-total", "near-total")),
+            ("geo_incident_lines", "row_id", ("near-kml",))):
+        stored = os.path.join(folder, f"{table}.parquet")
+        as_text_files(spark, stored, id_column, at(table))
+        for job in jobs:
+            extra = lambda kind: ["--quarantine", at(f"{job}-{kind}-bad")] if "temperature" in job else \
+                ["--radius", "5000"] if "near" in job else []
+            main([job, stored, at(f"{job}-parquet"), *extra("parquet")])
+            main([job, at(table), at(f"{job}-text"), "--text", *extra("text")])
+            assert lines_of(at(f"{job}-text")) == lines_of(at(f"{job}-parquet"))
+            assert lines_of(at(f"{job}-text"))
+    bad = [sorted(r.line for r in spark.read.parquet(at(f"max-temperature-{kind}-bad")).collect())
+           for kind in ("parquet", "text")]
+    assert bad[0] == bad[1] and bad[0]
+
+
+def test_near_total_takes_center_radius_and_offense(spark, scratch):
+    path, table = os.path.join(scratch, "lines"), "line string"
+    # Reports made up for this test: two robberies and an assault near (1000, 2000) feet.
+    rows = [f"{x}\t2000\t1200\tA ST\t{offense}\t1/2/15" for x, offense in
+            ((1000, "ROBBERY"), (1300, "ROBBERY"), (1000, "AGGRAVATED ASSAULT"), (9000, "ROBBERY"))]
+    spark.createDataFrame([(r,) for r in rows], table).write.parquet(path)
+    for radius, n in ((50, 1), (100, 2), (5000, 3)):
+        out = os.path.join(scratch, f"near-{radius}")
+        main(["near-total", path, out, "--center", "1000", "2000", "--radius", str(radius), "--offense", "Robbery"])
+        assert lines_of(out)[0].split("\t")[1] == str(n)
+
+
+def test_required_options_are_checked_first(scratch):
+    for job in ("readings-table", "incidents-table", "kml-by-landmark", "max-temperature",
+                "stream-incident-ingest", "stream-temperature-extremes"):
+        with pytest.raises(SystemExit):
+            main([job, "missing", os.path.join(scratch, "out"), *(["--checkpoint", "ck"] if "stream" in job else [])])
+        assert not os.path.exists(os.path.join(scratch, "out"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from fieldwork.operators import proximity
 from fieldwork.plans.incidents import jobs
 from fieldwork.sources import incidents as src
 
+from .conftest import data_dir
+
 # A made-up base report: x, y, time, street, offense, date, tract, lat, lon.
 BASE = ["1354326.897", "411447.7828", "2300", "1 MAIN ST", "AGGRAVATED ASSAULT",
         "1/2/90", "40500", "40.4400", "-79.9500"]
@@ -121,3 +125,12 @@ def test_date_of_report(spark):
 def test_distance_bands_take_far_coordinates(spark):
     df = spark.createDataFrame([(1e15, 0.0), (0.0, 0.0)], "x double, y double")
     assert {r.band: r.n for r in proximity.distance_bands(df, (0.0, 0.0)).collect()} == {None: 1, 0: 1}
+
+
+def test_a_plain_count_parses_no_coordinates(spark):
+    def parsed(job):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        return set(re.findall(r"(\w+)#", re.search(r"false, \[(n_fields|row_id)#.*\]", plan)[0]))
+
+    assert parsed(jobs.assault_robbery_total) == {"n_fields", "offense"}
+    assert parsed(jobs.incidents_near_point) >= {"row_id", "offense", "x", "y", "street"}

@@ -101,3 +101,11 @@ def test_document_written_in_parts_concatenates_to_the_same_document(spark, scra
     kml.write_kml(marks.repartition(7), many, parts=5)
     assert len(part_files(many)) > 1
     assert read_lines(many) == read_lines(one) and len(read_lines(one)) == 5 + 7 * 40
+
+
+def test_number_rows_within_groups(spark):
+    from fieldwork.operators.numbering import number_rows
+    rows = [(g, k) for g, n in (("a", 400), ("b", 3), ("c", 1)) for k in range(n)]
+    df = spark.createDataFrame(rows, "g string, key int").repartition(5)
+    got = sorted((r.g, r.key, r.idx) for r in number_rows(df, "key", partitions=6, within=["g"]).collect())
+    assert got == [(g, k, k + 1) for g, k in rows]
