@@ -1,101 +1,41 @@
-"""Spatial hot spots of planar points by k-means (Lloyd) clustering.
-
-The points stay distributed and are cached once.  The k centres are
-plain numbers in the driver: every step is one aggregate over the points
-whose result has at most k rows.
-
-* Seeding is deterministic and density-based: points are counted per grid
-  cell of ``seed_cell`` feet, and the mean positions of the k busiest
-  cells (ties broken by cell) start the iterations.  One aggregate and a
-  bounded top-k; isolated outliers never become seeds.
-* Each iteration assigns every point to its nearest centre with a
-  built-in expression over the k centre literals (no join), evaluated once
-  per point, and averages the points of each cluster; at most k rows per
-  task are shuffled.  A cluster left empty keeps its centre.
-  Iterations stop when no centre moves more than ``tolerance_m`` metres.
-"""
+"""Spatial hot spots of planar points by Spark's k-means."""
 
 from __future__ import annotations
 
-import math
+import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.functions.geo import METRES_PER_FOOT
-from fieldwork.operators.rows import project_once
-
-
-def _sq_dist(cx: float, cy: float) -> Column:
-    dx, dy = F.col("x") - F.lit(cx), F.col("y") - F.lit(cy)
-    return dx * dx + dy * dy
-
-
-def nearest(centres: list[tuple[float, float]]) -> Column:
-    """0-based index of the nearest centre (the first one on ties)."""
-    d = F.array(*[_sq_dist(cx, cy) for cx, cy in centres])
-    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def _seed(points: DataFrame, k: int, seed_cell: float) -> list[tuple[float, float]]:
-    cx = F.floor(F.col("x") / F.lit(seed_cell)).alias("_cx")
-    cy = F.floor(F.col("y") / F.lit(seed_cell)).alias("_cy")
-    # The 9k busiest cells: enough to skip the neighbours of every pick.
-    busiest = (points.groupBy(cx, cy)
-               .agg(F.count(F.lit(1)).alias("_n"), F.avg("x").alias("x"), F.avg("y").alias("y"))
-               .orderBy(F.desc("_n"), "_cx", "_cy")
-               .limit(9 * k)
-               .collect())
-    picked: list = []
-    for r in busiest:
-        if len(picked) < k and all(max(abs(r._cx - p._cx), abs(r._cy - p._cy)) > 1 for p in picked):
-            picked.append(r)
-    for r in busiest:  # fewer separated cells than k: fill with the busiest left
-        if len(picked) < k and r not in picked:
-            picked.append(r)
-    return [(r.x, r.y) for r in picked]
+def assign_clusters(points: DataFrame, k: int = 8, max_iter: int = 100, tolerance_m: float = 30.0,
+                    seed: int = 0) -> DataFrame:
+    """Add ``cluster`` and its centre (center_x, center_y) to each point.
 
-
-def fit_centres(points: DataFrame, k: int = 8, max_iter: int = 20,
-                tolerance_m: float = 30.0, seed_cell: float = 2000.0) -> list[tuple[float, float]]:
-    """Centres (x, y) of k-means on the points' x, y columns (feet).
-
-    Stops when no centre moves more than ``tolerance_m`` metres, well below
-    the 100-metre scale of the proximity jobs, or after ``max_iter`` rounds.
+    ``points`` has finite x and y in feet.  Fitting stops when no centre moves
+    more than ``tolerance_m`` metres, well below the 100-metre scale of the
+    proximity jobs; a warning tells if ``max_iter`` rounds did not get there.
+    Fewer distinct points than ``k`` give fewer clusters, and none give no rows.
     """
-    tolerance = tolerance_m / METRES_PER_FOOT
-    pts = points.select("x", "y").persist()
-    try:
-        centres = _seed(pts, k, seed_cell)
-        for _ in range(max_iter):
-            rows = (project_once(pts, "x", "y", nearest(centres).alias("c"))
-                    .groupBy("c").agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect())
-            moved = dict(enumerate(centres))
-            for r in rows:
-                moved[r.c] = (r.x, r.y)
-            new = [moved[i] for i in range(len(centres))]
-            shift = max((math.dist(a, b) for a, b in zip(centres, new)), default=0.0)
-            centres = new
-            if shift <= tolerance:
-                break
-        return centres
-    finally:
-        pts.unpersist()
-
-
-def assign_clusters(points: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
-    """Add ``cluster`` and its centre (center_x, center_y) to each point."""
-    centres = fit_centres(points, k, max_iter)
-    cx = F.array(*[F.lit(c[0]) for c in centres])
-    cy = F.array(*[F.lit(c[1]) for c in centres])
-    return (points.withColumn("cluster", nearest(centres))
-            .withColumn("center_x", F.element_at(cx, F.col("cluster") + 1))
-            .withColumn("center_y", F.element_at(cy, F.col("cluster") + 1)))
-
-
-def hotspots(points: DataFrame, k: int = 8, max_iter: int = 20) -> DataFrame:
+    if points.isEmpty():
+        return points.withColumns({"cluster": F.lit(0), "center_x": F.lit(0.0), "center_y": F.lit(0.0)})
+    placed = VectorAssembler(inputCols=["x", "y"], outputCol="_xy").transform(points)
+    model = KMeans(k=k, maxIter=max_iter, tol=tolerance_m / METRES_PER_FOOT, seed=seed,
+                   featuresCol="_xy", predictionCol="cluster").fit(placed)
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"k-means had not settled after {max_iter} rounds", stacklevel=2)
+    centre = F.element_at(F.array(*[F.array(F.lit(float(x)), F.lit(float(y))) for x, y in model.clusterCenters()]),
+                          F.col("cluster") + 1)
+    return model.transform(placed).withColumns({"center_x": centre[0], "center_y": centre[1]}).drop("_xy")
+
+
+def hotspots(points: DataFrame, k: int = 8) -> DataFrame:
     """(cluster, center_x, center_y, n, mean_distance_m, max_distance_m)."""
-    assigned = assign_clusters(points, k, max_iter)
+    assigned = assign_clusters(points, k)
     d = F.sqrt((F.col("x") - F.col("center_x")) ** 2
                + (F.col("y") - F.col("center_y")) ** 2) * F.lit(METRES_PER_FOOT)
     return (assigned.groupBy("cluster", "center_x", "center_y")

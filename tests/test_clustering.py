@@ -22,3 +22,7 @@ def test_points_are_assigned_to_nearest_centre(spark):
         assert d[r.cluster] <= min(d.values()) + 1e-6
     summary = clustering.hotspots(df, k=3).collect()
     assert sorted(r.n for r in summary) == [60, 60, 60]
+
+
+def test_no_points_give_no_hot_spots(spark):
+    assert clustering.hotspots(spark.createDataFrame([], "row_id long, x double, y double")).collect() == []
