@@ -55,7 +55,10 @@ delays AS (
                      CAST(received_at AS DATE)) AS delay
     FROM ymd WHERE y IS NOT NULL
 )
-SELECT file_name, offense, CAST(count(*) AS BIGINT) AS n, avg(delay) AS mean_delay_days,
-       max(delay) AS max_delay_days, CAST(count(*) FILTER (WHERE delay > 30) AS BIGINT) AS n_late
+SELECT file_name, offense, CAST(count(*) FILTER (WHERE delay >= 0) AS BIGINT) AS n,
+       avg(delay) FILTER (WHERE delay >= 0) AS mean_delay_days,
+       max(delay) FILTER (WHERE delay >= 0) AS max_delay_days,
+       CAST(count(*) FILTER (WHERE delay > 30) AS BIGINT) AS n_late,
+       CAST(count(*) FILTER (WHERE delay < 0) AS BIGINT) AS n_misdated
 FROM delays WHERE delay IS NOT NULL
 GROUP BY file_name, offense

@@ -138,24 +138,28 @@ def offense_count_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_reporting_delay(spark: SparkSession, folder: str,
                              late_days: int = 30) -> DataFrame:
-    """(file_name, offense, n, mean_delay_days, max_delay_days, n_late): how
-    long after the incident date each feed file's reports arrived.
+    """(file_name, offense, n, mean_delay_days, max_delay_days, n_late,
+    n_misdated): how long after the incident date each feed file's reports arrived.
 
     The delay is the number of days from the incident date to the arrival
     date; reports without a readable date and header lines are left out.
-    n_late counts delays above ``late_days``.
+    n_late counts delays above ``late_days``.  Reports dated after their own
+    arrival (mistyped dates, or 1990s years written with two digits) are
+    counted in n_misdated alone.
     """
     lines = read_lines_table(spark, folder, "incident_lines")
     parsed = src.parse_reports(lines, keep=("file_name", "received_at"), fields=["offense", "date"])
     reports = src.without_headers(parsed.filter(F.col("n_fields") >= src.MIN_FIELDS))
     delay = F.datediff(F.to_date("received_at"), date_of_report("date"))
+    possible = F.when(F.col("_d") >= 0, F.col("_d"))
     return (reports.select("file_name", "offense", delay.alias("_d"))
             .filter(F.col("_d").isNotNull())
             .groupBy("file_name", "offense")
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.avg("_d").alias("mean_delay_days"),
-                 F.max("_d").alias("max_delay_days"),
-                 F.count_if(F.col("_d") > late_days).cast("long").alias("n_late")))
+            .agg(F.count(possible).alias("n"),
+                 F.avg(possible).alias("mean_delay_days"),
+                 F.max(possible).alias("max_delay_days"),
+                 F.count_if(F.col("_d") > late_days).cast("long").alias("n_late"),
+                 F.count_if(F.col("_d") < 0).cast("long").alias("n_misdated")))
 
 
 def offense_mix_by_tract(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from pyspark.sql import functions as F
@@ -134,3 +135,13 @@ def test_a_plain_count_parses_no_coordinates(spark):
 
     assert parsed(jobs.assault_robbery_total) == {"n_fields", "offense"}
     assert parsed(jobs.incidents_near_point) >= {"row_id", "offense", "x", "y", "street"}
+
+
+def test_reports_dated_after_their_arrival_do_not_shorten_delays(spark, scratch):
+    # Reports made up for this test, received on 2015-01-11.
+    rows = [(1, "feed", f"1\t2\t1200\tA ST\tROBBERY\t{date}", datetime.datetime(2015, 1, 11))
+            for date in ("1/1/15", "12/2/14", "1/2/90", "UNKNOWN")]
+    spark.createDataFrame(rows, "row_id long, file_name string, line string, received_at timestamp_ntz") \
+        .write.parquet(f"{scratch}/incident_lines.parquet")
+    assert [tuple(r) for r in jobs.incident_reporting_delay(spark, scratch).collect()] == \
+        [("feed", "robbery", 2, 25.0, 40, 1, 1)]
