@@ -33,6 +33,8 @@ _FREE_ROUNDS = 16
 #: Four standard deviations of the share of equal samples about the similarity.
 MARGIN = 0.16
 PART = 1024
+#: Partners with which each text is compared at first, and how many times more in each further round.
+CLOSEST, MORE = 3, 8
 
 
 @dataclass(frozen=True)
@@ -172,29 +174,30 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weigh: ShingleWeights) ->
     return shared / np.maximum(np.bincount(owner, weights, len(left)) - shared, 1e-300)
 
 
-def _likely_links(agree: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of positions that decide which texts are connected at ``least`` or more.
+def _likely_links(agree: np.ndarray, group: np.ndarray, least: float, closest: int) -> np.ndarray:
+    """Pairs of positions in different groups to compare next, all with an agreement of ``least`` or more.
 
-    A maximum spanning forest of the agreement matrix connects whatever any
-    of its links would; each text's three closest are added, since agreement
-    only estimates the similarity.
+    These are the links of a maximum spanning forest between the groups and
+    each text's ``closest`` partners: with as many as there are other texts,
+    all pairs between groups.
     """
     n = len(agree)
-    if n == 2:
-        return np.array([[0, 1]]) if agree[0, 1] >= least else np.zeros((0, 2), np.int64)
-    np.fill_diagonal(agree, -1)
-    close = np.argpartition(-agree, min(3, n - 1), axis=1)[:, :3]
-    pairs = [np.stack([np.repeat(np.arange(n), close.shape[1]), close.ravel()], axis=1)]
-    best, source, free = agree[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
-    free[0] = False
-    tree = np.zeros((n - 1, 2), np.int64)
-    for k in range(n - 1):
-        at = int(np.argmax(np.where(free, best, -2)))
-        tree[k], free[at] = (source[at], at), False
-        nearer = agree[at] > best
-        best[nearer], source[nearer] = agree[at][nearer], at
-    pairs = np.concatenate([*pairs, tree])
-    return pairs[agree[pairs[:, 0], pairs[:, 1]] >= least]
+    together = group[:, None] == group
+    agree[together] = -1
+    likely = agree >= least
+    if closest < n - 1:
+        near = np.zeros((n, n), bool)
+        np.put_along_axis(near, np.argpartition(-agree, closest, axis=1)[:, :closest], True, axis=1)
+        agree[together] = 2  # connected at no cost
+        best, source, free = agree[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
+        free[0] = False
+        for _ in range(n - 1):
+            at = int(np.argmax(np.where(free, best, -2)))
+            near[source[at], at], free[at] = True, False
+            nearer = agree[at] > best
+            best[nearer], source[nearer] = agree[at][nearer], at
+        likely &= near
+    return np.argwhere(likely)
 
 
 def _agreement(samples: np.ndarray) -> np.ndarray:
@@ -204,7 +207,7 @@ def _agreement(samples: np.ndarray) -> np.ndarray:
     return out / SAMPLES
 
 
-def _candidates(least: float):
+def _candidates(least: float, closest: int):
     """Likely links of each bucket, from batches sorted by bucket."""
     def run(batches):
         rest = None
@@ -219,12 +222,12 @@ def _candidates(least: float):
             yield found(rest, np.array([0, rest.num_rows]))
 
     def found(batch, cuts):
-        ids = batch["id"].to_numpy()
+        ids, group = batch["id"].to_numpy(), batch["group"].to_numpy()
         samples = np.frombuffer(b"".join(batch["samples"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
         out = [np.zeros((0, 2), np.int64)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b - a > 1:
-                out.append(ids[a + _likely_links(_agreement(samples[a:b]), least)])
+                out.append(ids[a + _likely_links(_agreement(samples[a:b]), group[a:b], least, closest)])
         pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
@@ -247,6 +250,52 @@ def _buckets(texts: DataFrame) -> DataFrame:
             .select("id", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("bucket")))
 
 
+def _verified(pairs: DataFrame, docs: DataFrame, weigh: ShingleWeights, least: float) -> DataFrame:
+    """Those of the stored ``pairs`` whose texts have a similarity of ``least`` or more."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
+    whole = stored(docs.join(broadcast_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+
+    def verify(batches):
+        for batch in batches:
+            sizes = np.cumsum(pc.add(pc.binary_length(batch["left"]), pc.binary_length(batch["right"])).to_numpy())
+            at = 0
+            while at < batch.num_rows:
+                to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES))))
+                part = batch.slice(at, to - at)
+                yield part.select(["a", "b"]).filter(pa.array(weighted_jaccard(part["left"], part["right"], weigh) >= least))
+                at = to
+
+    return stored(pairs.join(whole.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
+                  .join(whole.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+                  .select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-duplicates")
+
+
+def _groups(texts: DataFrame, docs: DataFrame, weigh: ShingleWeights, least: float) -> DataFrame:
+    """``node`` and ``component`` of the texts that links of ``least`` or more connect.
+
+    The likeliest pairs are compared first.  Buckets whose texts these do not
+    connect are gone through again, with more partners for each text, until
+    every likely pair is either connected or compared.
+    """
+    buckets = stored(_buckets(texts), "buckets")
+    rest, closest, tried, links = buckets.withColumn("group", F.col("id")), CLOSEST, None, None
+    while True:
+        pairs = (rest.join(texts.select("id", "samples"), "id")
+                 .repartition("bucket").sortWithinPartitions("bucket").select("bucket", "id", "group", "samples")
+                 .mapInArrow(_candidates(least - MARGIN, closest), "a long, b long").distinct())
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "candidates")
+        found = _verified(pairs, docs, weigh, least)
+        tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried is not None else (pairs, found)
+        groups = stored(components(links), "groups")
+        placed = (rest.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+                  .select("bucket", "id", F.coalesce("component", "id").alias("group")))
+        apart = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
+        rest = stored(placed.join(apart.filter((F.col("n") > closest + 1) & (F.col("x") < F.col("y"))), "bucket", "left_semi"), "rest")
+        if rest.isEmpty():
+            return groups
+        closest *= MORE
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY, key: str = "doc_id",
                            text: str = "text") -> DataFrame:
     """``key``, ``class_id`` and ``kept`` for every document.
@@ -264,26 +313,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY, key
                               lambda column: text_bands(column, weigh)), "signatures")
     texts = stored(marked.filter("words > 0").groupBy("same").agg(
         F.min_by(F.struct("id", "bands", "samples"), "id").alias("first")).select("same", "first.*"), "distinct-texts")
-    pairs = stored(_buckets(texts).join(texts.select("id", "samples"), "id")
-                   .repartition("bucket").sortWithinPartitions("bucket").select("bucket", "id", "samples")
-                   .mapInArrow(_candidates(least - MARGIN), "a long, b long").distinct(), "candidates")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
-    whole = stored(docs.join(broadcast_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-
-    def verify(batches):
-        for batch in batches:
-            sizes = np.cumsum(pc.add(pc.binary_length(batch["left"]), pc.binary_length(batch["right"])).to_numpy())
-            at = 0
-            while at < batch.num_rows:
-                to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES))))
-                part = batch.slice(at, to - at)
-                yield part.select(["a", "b"]).filter(pa.array(weighted_jaccard(part["left"], part["right"], weigh) >= least))
-                at = to
-
-    links = (pairs.join(whole.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-             .join(whole.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
-             .select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"))
-    groups = components(stored(links, "near-duplicates"))
+    groups = _groups(texts, docs, weigh, least)
     classes = (texts.select("same", "id").join(groups, texts["id"] == groups["node"], "left")
                .select("same", F.coalesce("component", "id").alias("class")))
     named = F.coalesce("class", "id")

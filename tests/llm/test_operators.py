@@ -134,6 +134,20 @@ def test_near_copies_share_a_class(spark, docs):
     assert near_duplicates.near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_one_link_among_many_likely_ones_joins_two_groups(spark):
+    texts = []
+    for seed in range(12):
+        left = words(400, seed)
+        for k in range(20):
+            for base in (left, left[:359] + words(41, seed + 1000)):
+                change = [f"x{len(texts)}"] if k else []  # only the two unchanged texts are similar enough
+                at = 10 * k + 3
+                texts.append(" ".join(base[:at] + change + base[at + len(change):]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_key(near_duplicates.near_duplicate_classes(table))
+    assert [got[i].class_id for i in range(len(texts))] == [i - i % 40 for i in range(len(texts))]
+
+
 def test_samples_agree_as_often_as_texts_are_similar():
     weigh = near_duplicates.ShingleWeights(np.ones(near_duplicates.FREQUENCY_BUCKETS, np.float32))
     left = [" ".join(words(150, k)) for k in range(100)]
