@@ -24,7 +24,6 @@ from fieldwork.llm.subwords import subwords
 SYMBOLS = 128  # 0: start and end of a text; the last: all rarer subwords
 WINDOW, SCORED = 40, 32  # symbols that a window holds, and those it predicts after
 WIDTH = 16
-TRAINING_STEP = 2048  # a training window in so many symbols
 ROUNDS, BATCH, RATE = 2, 128, 0.01
 #: Words whose counts every task holds; the rest are looked up by a join.
 COMMON_WORDS = 1 << 18
@@ -181,6 +180,24 @@ def _id_slices(batches, most: int = 1 << 19):
             at = to
 
 
+def descended(start: np.ndarray, batches, symbol: np.ndarray, seed: int) -> np.ndarray:
+    """Parameters after one pass over all windows of the batches' texts, times the number of windows, and that number."""
+    now, mean, square, steps, used = start.copy(), np.zeros_like(start), np.zeros_like(start), 0, 0
+    for batch in _id_slices(batches):
+        flat, first = _flat_ids(batch["ids"])
+        seen, after, counted, _ = _windows(symbol[flat], first)
+        order = np.random.default_rng(seed).permutation(len(seen))
+        for k in range(0, len(order), BATCH):
+            at, steps = order[k: k + BATCH], steps + 1
+            slopes = gradient(unpack(now), seen[at], after[at], counted[at])
+            slope = np.concatenate([slopes[name].ravel() for name in _SHAPES])
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            now -= RATE * mean / (1 - 0.9 ** steps) / (np.sqrt(square / (1 - 0.99 ** steps)) + 1e-8)
+            used += len(at)
+    return np.append(now * used, used)
+
+
 def train(encoded: DataFrame, tokens: int) -> SubwordModel:
     """A model of the lists ``ids`` of a stored table; ``tokens`` is the size of the vocabulary.
 
@@ -210,20 +227,7 @@ def train(encoded: DataFrame, tokens: int) -> SubwordModel:
     parameters = start_parameters(follows)
     for number in range(ROUNDS):
         def descend(batches, start=parameters, number=number):
-            now, mean, square, steps, used = start.copy(), np.zeros_like(start), np.zeros_like(start), 0, 0
-            for batch in _id_slices(batches):
-                flat, first = _flat_ids(batch["ids"])
-                seen, after, counted, _ = _windows(symbol[flat], first)
-                chosen = np.random.default_rng(number).permutation(len(seen))[:: TRAINING_STEP // SCORED]
-                for k in range(0, len(chosen), BATCH):
-                    at, steps = chosen[k: k + BATCH], steps + 1
-                    slopes = gradient(unpack(now), seen[at], after[at], counted[at])
-                    slope = np.concatenate([slopes[name].ravel() for name in _SHAPES])
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    now -= RATE * mean / (1 - 0.9 ** steps) / (np.sqrt(square / (1 - 0.99 ** steps)) + 1e-8)
-                    used += len(at)
-            return np.append(now * used, used)
+            return descended(start, batches, symbol, number)
 
         total = _total(ids, len(parameters) + 1, descend)
         if total[-1]:

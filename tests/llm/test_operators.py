@@ -220,3 +220,12 @@ def test_attention_gradient_is_the_slope_of_the_loss():
             losses.append(-lm._log_chances(p, seen, after).mean())
         p[name][at] += 0.01
         assert (losses[0] - losses[1]) / 0.02 == pytest.approx(slope[at], rel=0.05)
+
+
+def test_attention_is_trained_on_every_window():
+    lm, draw = language_model, np.random.default_rng(3)
+    sizes = [0, 5, lm.SCORED, 3 * lm.SCORED] * 50
+    ids = pa.array([draw.integers(0, lm.SYMBOLS, n).tolist() for n in sizes], pa.list_(pa.int32()))
+    start = lm.start_parameters(np.ones((lm.SYMBOLS, lm.SYMBOLS)))
+    end = lm.descended(start, [pa.record_batch([ids], ["ids"])], np.arange(lm.SYMBOLS), 0)
+    assert end[-1] == sum(n // lm.SCORED + 1 for n in sizes) and np.isfinite(end).all()
