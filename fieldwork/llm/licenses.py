@@ -25,14 +25,22 @@ TEMPLATES = {
             "associated documentation files to deal in the software without restriction"],
     "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in "
                  "compliance with the license"],
-    "gpl-3": ["licensed under the gnu general public license version 3",
-              "you can redistribute it and or modify it under the terms of the gnu general public license as "
-              "published by the free software foundation either version 3 of the license or any later version"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met"],
-    "cc-by-nc": ["licensed under a creative commons attribution noncommercial 4 0 international license"],
-    "cc-by-sa": ["licensed under a creative commons attribution sharealike 4 0 international license"],
 }
+#: Words that tell a licence from others with nearly the same notice: no span lacks one of them.
+TELLING = {"apache-2": "apache 2"}
+for _label, _name, _version in (("gpl-2", "", "2"), ("gpl-3", "", "3"), ("lgpl-2.1", "lesser ", "2 1"), ("lgpl-3", "lesser ", "3"),
+                                ("agpl-3", "affero ", "3")):
+    TEMPLATES[_label] = [
+        f"licensed under the gnu {_name}general public license version {_version}",
+        f"you can redistribute it and or modify it under the terms of the gnu {_name}general public license as "
+        f"published by the free software foundation either version {_version} of the license or any later version"]
+    TELLING[_label] = _name + _version
+for _label, _terms in (("cc-by", ""), ("cc-by-sa", "sharealike "), ("cc-by-nd", "noderivatives "), ("cc-by-nc", "noncommercial "),
+                       ("cc-by-nc-sa", "noncommercial sharealike "), ("cc-by-nc-nd", "noncommercial noderivatives ")):
+    TEMPLATES[_label] = [f"licensed under a creative commons attribution {_terms}4 0 international license"]
+    TELLING[_label] = "attribution " + _terms
 LEAST_RUN = 3  # words in a run that can be part of a span
 LEAST_COVER = 0.7  # share of a template's words that a span must hold
 SPAN = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("first", pa.int64()), ("last", pa.int64()), ("cover", pa.float64())])
@@ -41,13 +49,17 @@ SPAN = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("first", pa.i
 class LicenseScanner:
     """Generalised suffix automaton of templates, with the places where each state's words end."""
 
-    def __init__(self, phrases: Mapping[str, Sequence[str]] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES):
+    def __init__(self, phrases: Mapping[str, Sequence[str]] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES,
+                 telling: Mapping[str, str] = TELLING):
         entries = [(label, kind, text) for kind, group in ((True, phrases), (False, templates))
                    for label, texts in group.items() for text in texts]
         parsed = [Texts(pa.array([text])) for _, _, text in entries]
         hashed = [t.hashes(t.runs(ALPHANUMERIC), fold=True) for t in parsed]
         self.words = np.unique(np.concatenate(hashed))
         self.entries = [(label, kind, len(h)) for (label, kind, _), h in zip(entries, hashed)]
+        #: Telling words before each place of each template.
+        marks = [Texts(pa.array([telling.get(label, "")])) for label, _, _ in entries]
+        self.telling = [np.cumsum([0, *np.isin(h, t.hashes(t.runs(ALPHANUMERIC), fold=True))]).tolist() for h, t in zip(hashed, marks)]
         self.next, self.link, self.length = [{}], [-1], [0]
         sequences = [np.searchsorted(self.words, h).tolist() for h in hashed]
         for sequence in sequences:
@@ -127,14 +139,15 @@ class LicenseScanner:
                     continue
                 held = min(length, last + 1)
                 first, begin = last - held + 1, end - held + 1
-                chain = chains.get(number)  # (text begin, text end, template end, words held)
+                chain = chains.get(number)  # (text begin, text end, template end, words held, telling ones)
+                told = self.telling[number]
                 if chain and chain[2] < last and chain[1] < end and begin - chain[1] <= size:
                     new = min(held, last - chain[2], end - chain[1])
-                    chain = (chain[0], end, last, chain[3] + new)
+                    chain = (chain[0], end, last, chain[3] + new, chain[4] + told[last + 1] - told[last + 1 - new])
                 elif chain is None or end > chain[1] or held > chain[3]:
-                    chain = (begin, end, last, held)
+                    chain = (begin, end, last, held, told[last + 1] - told[first])
                 chains[number] = chain
-                if chain[3] >= LEAST_COVER * size:
+                if chain[3] >= LEAST_COVER * size and chain[4] == told[-1]:
                     done[number, chain[0]] = (end, chain[3] / size)
         return [{"label": self.entries[n][0], "phrase": self.entries[n][1], "first": first, "last": last, "cover": cover}
                 for (n, first), (last, cover) in sorted(done.items(), key=lambda x: (x[0][1], x[0][0]))]

@@ -183,6 +183,19 @@ def test_license_phrases_and_templates(spark):
     assert got[3] == [("gpl-3", False, 0)] and got[2] == got[4] == got[5] == []
 
 
+def test_licenses_with_like_notices_are_told_apart():
+    # Notices made up for the test.
+    cc, gnu = "Licensed under a Creative Commons Attribution{} 4.0 International License", "licensed under the GNU {}General Public License version {}"
+    long = "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; {}version {} of the License"
+    want = {gnu.format("", 2): "gpl-2", gnu.format("", 3): "gpl-3", gnu.format("Lesser ", 3): "lgpl-3", gnu.format("", 4): None,
+            cc.format(""): "cc-by", cc.format("-NonCommercial"): "cc-by-nc", cc.format("-ShareAlike"): "cc-by-sa",
+            cc.format("-NoDerivatives"): "cc-by-nd", cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+            long.format("either ", 2): "gpl-2", long.format("", 2): "gpl-2", long.format("either ", 3): "gpl-3"}
+    spans = licenses.LicenseScanner().scan(pa.array(list(want)))["spans"].to_pylist()
+    got = {text: {s["label"] for s in found} for text, found in zip(want, spans)}
+    assert got == {text: {label} if label else set() for text, label in want.items()}
+
+
 def test_section_tokens_add_up(docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoding, _ = token_sections.encoder(ranks)
