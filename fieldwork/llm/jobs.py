@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import graded_quality, language_model, licenses, mixing, near_duplicates, quality_rules, sharding, subwords, token_sections, vectors
+from fieldwork.llm import (exact_copies, graded_quality, language_model, lexical_search, licenses, mixing, near_duplicates, quality_rules, sharding,
+                           subwords, token_sections, vectors, whitening)
 from fieldwork.sources.tables import read_table
 
 SHARDS = 16
@@ -89,3 +90,21 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rules and classifier verdict for every document."""
     docs = read_table(spark, folder, "documents")
     return quality_rules.quality_table(docs, quality_rules.learn_quality(docs, read_table(spark, folder, "labels")))
+
+
+def document_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of those with the same text, the newest, for every document."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"), largest=True)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened coordinates of every stored embedding, one a row."""
+    points = whitening.fixed_point(read_table(spark, folder, "embeddings"), scale=64, offset=1_000_000)
+    rows = whitening.whiten_vectors(points)
+    return rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "of")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "of.whitened", "of.explained", "identity_error")
