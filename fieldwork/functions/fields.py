@@ -71,7 +71,7 @@ def date_of_report(text: str | Column) -> Column:
     impossible dates such as 2/30/17."""
     d = trim_control(text)
     us = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})\z"
-    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+    iso = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
     is_us, is_iso = d.rlike(us), d.rlike(iso)
     us_year = F.regexp_extract(d, us, 3)
     year = (F.when(is_us & (F.length(us_year) == 2), us_year.cast("int") + F.lit(2000))

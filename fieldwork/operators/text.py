@@ -147,3 +147,19 @@ def tokens_containing(lines: DataFrame, needle: str,
     return (tokens(lines)
             .filter(contains_literal("token", needle, ignore_case))
             .distinct())
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """(word, file_name, n, line_nos, weight): which lines of which files hold each word.
+
+    ``line_nos`` lists each line once, in order; ``weight`` is n times the
+    logarithm of the number of files with words over those with this one, so
+    a word of every file weighs nothing.  Very common words are spread over as
+    many rows as there are files.
+    """
+    found = (words(lines, keep=["file_name", "line_no"]).groupBy("word", "file_name")
+             .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("line_no")).alias("line_nos")))
+    files = words(lines, keep=["file_name"]).select(F.count_distinct("file_name")).scalar()
+    holders = found.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    return found.join(holders, "word").select(
+        "word", "file_name", "n", "line_nos", (F.col("n") * F.log(files / F.col("_files"))).alias("weight"))

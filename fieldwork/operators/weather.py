@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldwork.sources.weather import GOOD_QUALITY, MISSING_TENTHS
@@ -165,3 +165,48 @@ def outliers(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
             .filter(F.abs(F.col("z")) > F.lit(float(threshold)))
             .select("record_id", "station", "year", "month", "temp_tenths",
                     "mean_tenths", "std_tenths", "z"))
+
+
+def frost_spells(daily: DataFrame) -> DataFrame:
+    """(station, first_day, n_days, min_temp_tenths): runs of consecutive frost days.
+
+    ``daily`` has one row per station and ``day`` (a date) with the day's
+    lowest ``min_temp_tenths``.  Days of one run have the same difference
+    between their date and their place among the station's frost days, across
+    the ends of months and years.  A station has at most one row a day, so
+    its window stays small.
+    """
+    order = Window.partitionBy("station").orderBy("day")
+    run = F.date_sub("day", F.row_number().over(order))
+    return (daily.filter(F.col("min_temp_tenths") < 0).withColumn("_run", run)
+            .groupBy("station", "_run")
+            .agg(F.min("day").alias("first_day"), F.count(F.lit(1)).cast("int").alias("n_days"),
+                 F.min("min_temp_tenths").alias("min_temp_tenths"))
+            .drop("_run"))
+
+
+def temperature_trend(valid: DataFrame) -> DataFrame:
+    """(station, n_years, trend_tenths_per_decade) for stations with readings in two or more years.
+
+    The slope of the least-squares line through the yearly means, each year
+    weighing the same.
+    """
+    yearly = (valid.filter(F.col("year").rlike(r"^[0-9]{4}\z"))
+              .groupBy("station", F.col("year").cast("int").alias("year"))
+              .agg((F.sum("temp_tenths") / F.count(F.lit(1))).alias("mean")))
+    return (yearly.groupBy("station")
+            .agg(F.count(F.lit(1)).alias("n_years"),
+                 (10 * F.regr_slope("mean", "year")).alias("trend_tenths_per_decade"))
+            .filter(F.col("n_years") >= 2))
+
+
+def late_arrivals(records: DataFrame, late_days: int) -> DataFrame:
+    """(station, year, n_records, n_late): records that arrived more than ``late_days`` after their observation.
+
+    ``records`` has ``line``, ``observed`` and ``loaded_at``.  A record sent
+    again arrived when its first copy did; copies meet in one partial
+    aggregate with a fixed-width value, so nothing is sorted.
+    """
+    once = records.groupBy("line", "station", "year", "observed").agg(F.min("loaded_at").alias("arrived"))
+    late = F.col("arrived") > F.col("observed") + F.make_dt_interval(F.lit(late_days))
+    return once.groupBy("station", "year").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(late).alias("n_late"))

@@ -34,7 +34,7 @@ located AS (
 , parts AS (
     SELECT file_name, offense, received_at,
            CASE WHEN regexp_full_match(date, '[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})') THEN 'us'
-                WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'iso' END AS shape,
+                WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN 'iso' END AS shape,
            string_split(date, '/') AS us, string_split(date, '-') AS iso
     FROM view WHERE offense <> 'offense'
 ),

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.fields import date_of_report, hour_of_time, xml_escape, year_of_date
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
-from fieldwork.operators import clustering, proximity, ranking
+from fieldwork.operators import clustering, near_repeats, proximity, ranking
 from fieldwork.operators.numbering import number_rows
 from fieldwork.sinks import kml
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources import incidents as src
+from fieldwork.sources import weather
 from fieldwork.sources.tables import read_lines_table, read_table
 from fieldwork.sources.text_files import read_lines
 
@@ -29,6 +30,9 @@ ROBBERY = "robbery"
 TOTAL_LABEL = "aggravatedAssaultsPlusRobberies"
 NEAR_LABEL = "aggravatedAssaultsWithin100m"
 PLACEMARK_LABEL = "Aggravated Assault"
+# Latitude and longitude of the city; weather stations up to 5 degrees away are its region.
+CITY = (40.44, -79.95)
+REGION_DEGREES = 5.0
 
 
 def _view(spark: SparkSession, folder: str, geocoded: bool = False, fields=None) -> DataFrame:
@@ -338,6 +342,41 @@ def incident_hotspot_clusters(spark: SparkSession, folder: str, k: int = 8) -> D
     return clustering.hotspots(points, k=k)
 
 
+def _dated_assaults(spark: SparkSession, folder: str, fields=()) -> DataFrame:
+    """Aggravated assaults with a readable date as ``day``; a report sent again counts once."""
+    lines = read_lines_table(spark, folder, "incident_lines")
+    parsed = src.with_offense(src.parse_reports(lines, keep=["line"], fields=["offense", "date", *fields]), ASSAULT)
+    dated = parsed.select("line", *fields, date_of_report("date").alias("day")).filter(F.col("day").isNotNull())
+    return dated.dropDuplicates(["line"]).drop("line")
+
+
+def near_repeat_assaults(spark: SparkSession, folder: str) -> DataFrame:
+    """(days_apart, n_pairs): pairs of aggravated assaults within 100 metres
+    and four weeks, to show whether one is followed by others close by.
+    Reports at 0, 0 have no known place."""
+    placed = _dated_assaults(spark, folder, ["x", "y"]).filter(
+        F.col("x").isNotNull() & F.col("y").isNotNull() & ~((F.col("x") == 0) & (F.col("y") == 0)))
+    return near_repeats.near_repeats(placed)
+
+
+def assaults_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """(band_c, n_days, n_assaults, assaults_per_day): aggravated assaults on
+    cold and hot days, in bands of 5 degrees Celsius.
+
+    A day's temperature is the highest valid reading of the region's
+    stations.  Days without assaults count, from the first to the last day
+    with one.
+    """
+    assaults = _dated_assaults(spark, folder).groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    records = weather.valid_records(read_lines_table(spark, folder, "weather_feed_lines")).filter(weather.is_within(*CITY, REGION_DEGREES))
+    days = records.groupBy(weather.observed_day().alias("day")).agg(F.max("temp_tenths").alias("high"))
+    first, last = assaults.select(F.min("day")).scalar(), assaults.select(F.max("day")).scalar()
+    return (days.filter(F.col("day").between(first, last)).join(assaults, "day", "left")
+            .groupBy((F.floor(F.col("high") / 50) * 5).cast("int").alias("band_c"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_assaults"))
+            .withColumn("assaults_per_day", F.col("n_assaults") / F.col("n_days")))
+
+
 # --- exports taking input and output paths ---------------------------------
 
 

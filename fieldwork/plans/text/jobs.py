@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.fields import trim_control
-from fieldwork.operators import ranking, search, sketches
+from fieldwork.operators import plays, ranking, search, sketches
 from fieldwork.operators import text as T
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources.tables import corpus_text, read_corpus, read_table
@@ -170,6 +170,18 @@ def approx_distinct_tokens_by_file(spark: SparkSession, folder: str) -> DataFram
                                     "token", by=("file_name",))
 
 
+def corpus_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(word, file_name, n, line_nos, weight): a search index of the corpus,
+    weighted by how characteristic a word is of a file."""
+    return T.word_index(read_corpus(spark, folder))
+
+
+def speaker_word_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, speaker, n_speeches, n_lines, n_words): how much each
+    character of each play speaks."""
+    return plays.speaker_totals(read_corpus(spark, folder))
+
+
 # --- exports taking input and output paths ---------------------------------
 
 

@@ -121,6 +121,29 @@ def approx_temperature_percentiles(spark: SparkSession, folder: str) -> DataFram
                                        {"p50": 0.5, "p90": 0.9})
 
 
+def frost_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, first_day, n_days, min_temp_tenths): each station's runs of
+    consecutive days with a valid reading below zero."""
+    valid = src.valid_records(_records(spark, folder)).withColumn("day", src.observed_day())
+    daily = valid.filter(F.col("day").isNotNull()).groupBy("station", "day").agg(F.min("temp_tenths").alias("min_temp_tenths"))
+    return W.frost_spells(daily)
+
+
+def station_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, n_years, trend_tenths_per_decade): how fast each station has
+    warmed or cooled, from its yearly mean readings."""
+    return W.temperature_trend(_valid(spark, folder))
+
+
+def weather_late_arrivals(spark: SparkSession, folder: str, late_days: int = 90) -> DataFrame:
+    """(station, year, n_records, n_late): how many records of the feed came
+    more than ``late_days`` after their observation, to judge how complete
+    recent years are.  Missing and suspect readings count too."""
+    parsed = src.parse_records(read_lines_table(spark, folder, "weather_feed_lines")).filter(F.col("reason").isNull())
+    timed = parsed.select("line", "station", "year", src.observed_time().alias("observed"), F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"))
+    return W.late_arrivals(timed.filter(F.col("observed").isNotNull()), late_days)
+
+
 # --- exports taking input and output paths ---------------------------------
 
 

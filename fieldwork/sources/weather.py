@@ -63,6 +63,30 @@ def parse_records(records: DataFrame, line: str = "line") -> DataFrame:
         F.when(reason.isNull(), _slice(c, 92, 93)).alias("quality"))
 
 
+def observed_day(line: str = "line") -> Column:
+    """Calendar day of a record (characters 15-23), NULL unless a real date."""
+    text = _slice(F.col(line), 15, 23)
+    return F.try_to_date(F.when(text.rlike(r"^[0-9]{8}\z"), text), "yyyyMMdd")
+
+
+def observed_time(line: str = "line") -> Column:
+    """Observation time in UTC (characters 15-27), NULL unless a real date and time."""
+    c = F.col(line)
+    number = lambda start, end: _slice(c, start, end).try_cast("int")
+    time = F.try_make_timestamp_ntz(number(15, 19), number(19, 21), number(21, 23), number(23, 25), number(25, 27), F.lit(0))
+    return F.when(_slice(c, 15, 27).rlike(r"^[0-9]{12}\z"), time)
+
+
+def is_within(latitude: float, longitude: float, degrees: float, line: str = "line") -> Column:
+    """Whether a station lies at most ``degrees`` from a point in latitude and in longitude."""
+    tests = []
+    for start, end, centre in ((28, 34, latitude), (34, 41, longitude)):
+        text = _slice(F.col(line), start, end)
+        thousandths = F.when(text.rlike(r"^[+-][0-9]+\z"), text.try_cast("int"))
+        tests.append(F.abs(thousandths - round(centre * 1000)) <= round(degrees * 1000))
+    return F.coalesce(tests[0] & tests[1], F.lit(False))
+
+
 def is_valid(temp: str = "temp_tenths", quality: str = "quality") -> Column:
     """Present reading with a good quality code."""
     return ((F.col(temp) != MISSING_TENTHS)
@@ -97,8 +121,12 @@ def valid_readings(records: DataFrame, with_day: bool = False) -> DataFrame:
 
     ``with_day`` adds the day of month (NULL unless two digits).
     """
-    parsed = parse_records(records).filter(F.col("reason").isNull() & is_valid())
-    return parsed.select(*READING_COLUMNS, *(["day"] if with_day else []))
+    return valid_records(records).select(*READING_COLUMNS, *(["day"] if with_day else []))
+
+
+def valid_records(records: DataFrame) -> DataFrame:
+    """Records with valid readings: their own columns and the parsed fields."""
+    return parse_records(records).filter(F.col("reason").isNull() & is_valid())
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("corpus_lines", "weather_lines", "incident_lines", "geo_incident_lines",
-          "landmarks", "search_terms")
+          "landmarks", "search_terms", "weather_feed_lines")
 
 
 def data_dir(name: str) -> str:
