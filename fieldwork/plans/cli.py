@@ -2,20 +2,22 @@
 
 Exports and loads (output folders must not exist):
 
-    python -m fieldwork.plans.cli word-count CORPUS_PARQUET OUTPUT [--merged MERGED]
-    python -m fieldwork.plans.cli letter-report CORPUS_PARQUET OUTPUT
-    python -m fieldwork.plans.cli token-search CORPUS_PARQUET OUTPUT [--needle fun]
+    python -m fieldwork.plans.cli word-count CORPUS OUTPUT [--merged MERGED] [--text]
+    python -m fieldwork.plans.cli letter-report CORPUS OUTPUT [--text]
+    python -m fieldwork.plans.cli token-search CORPUS OUTPUT [--needle fun] [--text]
     python -m fieldwork.plans.cli line-search CORPUS_PARQUET OUTPUT [--needle The]
     python -m fieldwork.plans.cli token-table CORPUS_PARQUET OUTPUT
     python -m fieldwork.plans.cli lines-table TEXT_FOLDER OUTPUT
     python -m fieldwork.plans.cli max-temperature RECORDS OUTPUT (--quarantine Q | --strict) [--text]
     python -m fieldwork.plans.cli min-temperature RECORDS OUTPUT (--quarantine Q | --strict) [--text]
+    python -m fieldwork.plans.cli temperature-report TEXT_FOLDER OUTPUT --quarantine Q
     python -m fieldwork.plans.cli readings-table RECORDS_PARQUET OUTPUT --quarantine Q
     python -m fieldwork.plans.cli incidents-table LINES_PARQUET OUTPUT --quarantine Q [--geocoded]
     python -m fieldwork.plans.cli offense-total INCIDENTS OUTPUT [--text]
+    python -m fieldwork.plans.cli incident-totals TEXT_FOLDER OUTPUT --quarantine Q [--center X Y] [--radius METRES]
     python -m fieldwork.plans.cli near-total INCIDENTS OUTPUT [--center X Y] [--radius METRES] [--offense NAME] [--text]
     python -m fieldwork.plans.cli near-kml GEO_INCIDENTS OUTPUT [--center X Y] [--radius METRES] [--parts N] [--text]
-    python -m fieldwork.plans.cli kml-by-landmark GEO_INCIDENTS_PARQUET OUTPUT --landmarks LANDMARKS
+    python -m fieldwork.plans.cli kml-by-landmark GEO_INCIDENTS_PARQUET OUTPUT --landmarks LANDMARKS [--parts N]
 
 The input is a Parquet table, or with ``--text`` a folder of text files.
 
@@ -63,6 +65,8 @@ from fieldwork.streaming import merge
 REQUIRED = {
     "readings-table": ["quarantine"],
     "incidents-table": ["quarantine"],
+    "incident-totals": ["quarantine"],
+    "temperature-report": ["quarantine"],
     "kml-by-landmark": ["landmarks"],
     "merge-token-counts": ["batch_id"],
     "merge-weather": ["batch_id"],
@@ -111,9 +115,9 @@ def main(argv: list[str] | None = None) -> None:
             query.awaitTermination()
 
     runs = {
-        "word-count": lambda: text.write_word_count(spark, a.input, a.output, a.merged),
-        "letter-report": lambda: text.write_letter_report(spark, a.input, a.output),
-        "token-search": lambda: text.write_token_search(spark, a.input, a.output, **needle),
+        "word-count": lambda: text.write_word_count(spark, a.input, a.output, a.merged, a.text),
+        "letter-report": lambda: text.write_letter_report(spark, a.input, a.output, a.text),
+        "token-search": lambda: text.write_token_search(spark, a.input, a.output, text=a.text, **needle),
         "line-search": lambda: text.write_line_search(spark, a.input, a.output, **needle),
         "token-table": lambda: text.write_token_table(spark, a.input, a.output),
         "lines-table": lambda: text.write_lines_table(spark, a.input, a.output),
@@ -121,16 +125,19 @@ def main(argv: list[str] | None = None) -> None:
             spark, a.input, a.output, a.quarantine, a.strict, a.text),
         "min-temperature": lambda: weather.write_min_temperature(
             spark, a.input, a.output, a.quarantine, a.strict, a.text),
+        "temperature-report": lambda: weather.write_temperature_report(spark, a.input, a.output, a.quarantine),
         "readings-table": lambda: weather.write_readings(spark, a.input, a.output, a.quarantine),
         "incidents-table": lambda: incidents.write_incidents(
             spark, a.input, a.output, a.quarantine, a.geocoded),
         "offense-total": lambda: incidents.write_offense_total(spark, a.input, a.output, a.text),
+        "incident-totals": lambda: incidents.write_incident_totals(
+            spark, a.input, a.output, a.quarantine, a.center, a.radius),
         "near-total": lambda: incidents.write_near_total(
             spark, a.input, a.output, a.center, a.radius, a.offense, a.text),
         "near-kml": lambda: incidents.write_near_kml(
             spark, a.input, a.output, a.center, a.radius, a.parts, a.text),
         "kml-by-landmark": lambda: incidents.write_kml_by_landmark(
-            spark, a.input, a.landmarks, a.output),
+            spark, a.input, a.landmarks, a.output, parts=a.parts),
         "merge-token-counts": lambda: merge.merge_token_counts(
             merge.open_table(spark, a.output), batch(), a.batch_id),
         "merge-weather": lambda: merge.merge_weather_records(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.fields import date_of_report, hour_of_time, xml_escape, year_of_date
-from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M
+from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M, distance_m
 from fieldwork.operators import clustering, near_repeats, proximity, ranking
 from fieldwork.operators.numbering import number_rows
 from fieldwork.sinks import kml
@@ -399,6 +399,23 @@ def write_near_total(spark: SparkSession, lines_path: str, output_path: str,
                     single_file=True)
 
 
+def write_incident_totals(spark: SparkSession, text_folder: str, output_path: str, quarantine_path: str,
+                          center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M) -> None:
+    """Write both totals of a folder of report files as 'label TAB n' lines.
+
+    One pass counts assaults plus robberies and the assaults near the centre.
+    Lines with too few fields are stored at ``quarantine_path`` with their
+    file, line number and number of fields.
+    """
+    view = src.analysis_view(read_lines(spark, text_folder, text=True), fields=["offense", "x", "y"])
+    near = (F.col("offense") == ASSAULT) & (distance_m("x", "y", *center) < radius_m)
+    counts = {TOTAL_LABEL: F.count_if(F.col("offense").isin(ASSAULT, ROBBERY)), NEAR_LABEL: F.count_if(near)}
+    totals = view.agg(F.array(*[F.struct(F.lit(label).alias("label"), n.alias("n")) for label, n in counts.items()]).alias("rows"))
+    write_key_value(totals.select(F.inline("rows")), output_path, "label", "n", order_by=["label"], single_file=True)
+    short = src.short_lines(read_lines(spark, text_folder, text=True, row_id="row_id"))
+    short.select("row_id.*", "n_fields", "line").write.mode("errorifexists").parquet(quarantine_path)
+
+
 def write_near_kml(spark: SparkSession, geo_lines_path: str, output_path: str,
                    center=DEFAULT_CENTER, radius_m: float = DEFAULT_RADIUS_M,
                    parts: int | None = None, text: bool = False) -> None:
@@ -416,8 +433,9 @@ def write_near_kml(spark: SparkSession, geo_lines_path: str, output_path: str,
 
 
 def write_kml_by_landmark(spark: SparkSession, geo_lines_path: str, landmarks_path: str,
-                          output_path: str, radius_m: float = DEFAULT_RADIUS_M) -> None:
-    """Write one KML document per landmark under ``output_path``."""
+                          output_path: str, radius_m: float = DEFAULT_RADIUS_M, parts: int | None = None) -> None:
+    """Write one KML document per landmark under ``output_path``, each as one
+    file unless ``parts`` tasks share the work (see :func:`fieldwork.sinks.kml.write_kml_per_group`)."""
     landmarks = spark.read.parquet(landmarks_path).select("landmark_id", "x", "y")
     view = src.analysis_view(spark.read.parquet(geo_lines_path), geocoded=True)
     pairs = proximity.near_points(_usable_geocoded(view), landmarks, radius_m=radius_m)
@@ -425,7 +443,7 @@ def write_kml_by_landmark(spark: SparkSession, geo_lines_path: str, landmarks_pa
         .withColumn("idx", F.col("idx").cast("int"))
     marks = marks.withColumn("name", xml_escape(
         F.concat(F.lit(PLACEMARK_LABEL + " "), F.col("idx").cast("string"))))
-    kml.write_kml_per_group(marks, landmarks.select("landmark_id"), "landmark_id", output_path)
+    kml.write_kml_per_group(marks, landmarks.select("landmark_id"), "landmark_id", output_path, parts)
 
 
 def write_incidents(spark: SparkSession, lines_path: str, output_path: str,

@@ -15,7 +15,7 @@ from fieldwork.operators import plays, ranking, search, sketches
 from fieldwork.operators import text as T
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources.tables import corpus_text, read_corpus, read_table
-from fieldwork.sources.text_files import read_text_folder
+from fieldwork.sources.text_files import read_lines, read_text_folder
 
 DEFAULT_TOKEN_NEEDLE = "fun"
 DEFAULT_LINE_NEEDLE = "The"
@@ -185,35 +185,37 @@ def speaker_word_totals(spark: SparkSession, folder: str) -> DataFrame:
 # --- exports taking input and output paths ---------------------------------
 
 
-def _corpus_at(spark: SparkSession, corpus_path: str) -> DataFrame:
-    return corpus_text(spark.read.parquet(corpus_path))
+def _corpus_at(spark: SparkSession, corpus_path: str, text: bool = False) -> DataFrame:
+    """Cleaned lines of a stored table or, with ``text``, of a folder of text files."""
+    return corpus_text(read_lines(spark, corpus_path, text))
 
 
 def write_word_count(spark: SparkSession, corpus_path: str, output_path: str,
-                     merged_path: str | None = None) -> None:
+                     merged_path: str | None = None, text: bool = False) -> None:
     """Write 'token TAB n' lines ordered by token bytes.
 
     ``output_path`` receives sorted part files written in parallel;
-    ``merged_path``, if given, receives the same lines as one file.
+    ``merged_path``, if given, receives the same lines as one file.  Here and
+    in the next two, ``text`` says that the lines are a folder of text files.
     """
-    counts = T.token_counts(_corpus_at(spark, corpus_path))
+    counts = T.token_counts(_corpus_at(spark, corpus_path, text))
     write_key_value(counts, output_path, "token", "n", order_by=["token"])
     if merged_path:
         write_key_value(counts, merged_path, "token", "n", order_by=["token"],
                         single_file=True)
 
 
-def write_letter_report(spark: SparkSession, corpus_path: str, output_path: str) -> None:
+def write_letter_report(spark: SparkSession, corpus_path: str, output_path: str, text: bool = False) -> None:
     """Write 'letter TAB n' lines, most frequent first, ties by letter."""
-    counts = T.letter_counts(_corpus_at(spark, corpus_path))
+    counts = T.letter_counts(_corpus_at(spark, corpus_path, text))
     write_key_value(counts, output_path, "letter", "n",
                     order_by=[F.desc("n"), F.col("letter")], single_file=True)
 
 
 def write_token_search(spark: SparkSession, corpus_path: str, output_path: str,
-                       needle: str = DEFAULT_TOKEN_NEEDLE) -> None:
+                       needle: str = DEFAULT_TOKEN_NEEDLE, text: bool = False) -> None:
     """Write matching distinct tokens, one per line, in byte order, as one file."""
-    found = T.tokens_containing(_corpus_at(spark, corpus_path), needle)
+    found = T.tokens_containing(_corpus_at(spark, corpus_path, text), needle)
     write_key_value(found, output_path, "token", order_by=["token"], single_file=True)
 
 

@@ -177,6 +177,23 @@ def write_min_temperature(spark: SparkSession, records_path: str, output_path: s
     _write_yearly_extreme(spark, records_path, output_path, F.min, quarantine_path, strict, text)
 
 
+def write_temperature_report(spark: SparkSession, text_folder: str, output_path: str, quarantine_path: str) -> None:
+    """Yearly temperature report of a folder of archive files, read once.
+
+    ``output_path`` gets ``years`` (Parquet: year, max_temp_tenths,
+    min_temp_tenths, n_valid) and the text files ``maximum`` and ``minimum``
+    with 'year TAB value' lines ordered by year.  Malformed lines are stored
+    at ``quarantine_path`` with their file and line number.
+    """
+    readings = src.readings(read_lines(spark, text_folder, text=True)).filter(src.is_valid())
+    W.extremes(readings, ["year"]).write.mode("errorifexists").parquet(f"{output_path}/years")
+    years = spark.read.parquet(f"{output_path}/years")
+    for name, column in (("maximum", "max_temp_tenths"), ("minimum", "min_temp_tenths")):
+        write_key_value(years, f"{output_path}/{name}", "year", column, order_by=["year"], single_file=True)
+    malformed = src.quarantine(read_lines(spark, text_folder, text=True, row_id="record_id"))
+    malformed.select("record_id.*", "reason", "line").write.mode("errorifexists").parquet(quarantine_path)
+
+
 def write_readings(spark: SparkSession, records_path: str, output_path: str,
                    quarantine_path: str) -> None:
     """Store the readings table and the quarantine of malformed records."""

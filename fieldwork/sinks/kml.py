@@ -85,9 +85,15 @@ def write_kml(placemarks: DataFrame, path: str, parts: int | None = None) -> Non
 
 
 def write_kml_per_group(placemarks: DataFrame, groups: DataFrame, group: str,
-                        path: str) -> None:
-    """Write one document per group under ``path/<group>=<value>/``."""
-    (document_lines(placemarks, groups, [group])
-     .repartition(group).sortWithinPartitions(group, "section", "idx", "part")
-     .select(group, "text")
+                        path: str, parts: int | None = None) -> None:
+    """Write one document per group under ``path/<group>=<value>/``.
+
+    By default a document is a single file.  With ``parts`` that many tasks
+    share all lines in document order, so a group with very many placemarks
+    becomes several ordered part files, as in :func:`write_kml`.
+    """
+    lines = document_lines(placemarks, groups, [group])
+    order = [group, "section", "idx", "part"]
+    laid_out = lines.repartitionByRange(parts, *order) if parts else lines.repartition(group)
+    (laid_out.sortWithinPartitions(*order).select(group, "text")
      .write.mode("errorifexists").partitionBy(group).text(path))
