@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,14 @@ def components(links: DataFrame) -> DataFrame:
     placed = stored(placed, "placed")
     least = placed.groupBy("at").agg(F.min("node").alias("component"))
     return placed.join(least, "at").select("node", "component")
+
+
+def reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean matrix, the first row that links lead to."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        new = np.array([start]) if first[start] < 0 else ()
+        while len(new):
+            first[new] = start
+            new = np.flatnonzero(linked[new].any(axis=0) & (first < 0))
+    return first

@@ -4,7 +4,10 @@ Texts are compared as weighted sets of five-word shingles.  Improved
 consistent weighted sampling draws from each set samples that agree between
 two sets with a probability near their weighted Jaccard similarity; bands of
 samples that agree make two texts candidates, and candidates are verified by
-their exact weighted similarity.
+their exact weighted similarity.  The likeliest pairs are compared first, which
+joins most groups of copies; the texts of a band that are still apart are then
+compared all with all where they meet, and only the links that this finds leave
+the task.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.components import components
+from fieldwork.llm.components import components, reached
 from fieldwork.llm.flat import ALPHANUMERIC, SLICE_BYTES, SLICE_ROWS, Texts, map_texts, mix, slices, windows, within_text
 from fieldwork.llm.stored import broadcast_if_small, stored
 
@@ -32,9 +35,10 @@ SMOOTHING = 400.0
 _FREE_ROUNDS = 16
 #: Four standard deviations of the share of equal samples about the similarity.
 MARGIN = 0.16
-PART = 1024
-#: Partners with which each text is compared at first, and how many times more in each further round.
-CLOSEST, MORE = 3, 8
+#: Texts and words of a band that meet in one task, besides as many others.
+PART, PART_WORDS = 1024, 1 << 19
+#: Partners with which each text is compared one by one; whatever these leave apart is compared in bulk.
+CLOSEST = 3
 
 
 @dataclass(frozen=True)
@@ -174,30 +178,27 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weigh: ShingleWeights) ->
     return shared / np.maximum(np.bincount(owner, weights, len(left)) - shared, 1e-300)
 
 
-def _likely_links(agree: np.ndarray, group: np.ndarray, least: float, closest: int) -> np.ndarray:
-    """Pairs of positions in different groups to compare next, all with an agreement of ``least`` or more.
+def _likely_links(agree: np.ndarray, least: float) -> np.ndarray:
+    """Pairs of positions to compare one by one, all with an agreement of ``least`` or more.
 
-    These are the links of a maximum spanning forest between the groups and
-    each text's ``closest`` partners: with as many as there are other texts,
-    all pairs between groups.
+    These are the links of a maximum spanning tree and each text's ``CLOSEST``
+    partners: so their number grows with that of the texts.
     """
     n = len(agree)
-    together = group[:, None] == group
-    agree[together] = -1
-    likely = agree >= least
-    if closest < n - 1:
-        near = np.zeros((n, n), bool)
-        np.put_along_axis(near, np.argpartition(-agree, closest, axis=1)[:, :closest], True, axis=1)
-        agree[together] = 2  # connected at no cost
+    np.fill_diagonal(agree, -1)
+    near = agree >= least
+    if CLOSEST < n - 1:
+        chosen = np.zeros((n, n), bool)
+        np.put_along_axis(chosen, np.argpartition(-agree, CLOSEST, axis=1)[:, :CLOSEST], True, axis=1)
         best, source, free = agree[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
         free[0] = False
         for _ in range(n - 1):
             at = int(np.argmax(np.where(free, best, -2)))
-            near[source[at], at], free[at] = True, False
+            chosen[source[at], at], free[at] = True, False
             nearer = agree[at] > best
             best[nearer], source[nearer] = agree[at][nearer], at
-        likely &= near
-    return np.argwhere(likely)
+        near &= chosen
+    return np.argwhere(near)
 
 
 def _agreement(samples: np.ndarray) -> np.ndarray:
@@ -207,8 +208,8 @@ def _agreement(samples: np.ndarray) -> np.ndarray:
     return out / SAMPLES
 
 
-def _candidates(least: float, closest: int):
-    """Likely links of each bucket, from batches sorted by bucket."""
+def _by_bucket(kernel):
+    """Apply ``kernel`` to the rows of each bucket, from batches sorted by bucket."""
     def run(batches):
         rest = None
         for batch in batches:
@@ -216,44 +217,59 @@ def _candidates(least: float, closest: int):
             key = rest["bucket"].to_numpy()
             cuts = np.flatnonzero(key[1:] != key[:-1]) + 1
             if len(cuts):
-                yield found(rest.slice(0, cuts[-1]), np.concatenate([[0], cuts]))
+                yield from made(rest.slice(0, cuts[-1]), np.concatenate([[0], cuts]))
                 rest = rest.slice(cuts[-1])
         if rest is not None and rest.num_rows:
-            yield found(rest, np.array([0, rest.num_rows]))
+            yield from made(rest, np.array([0, rest.num_rows]))
 
-    def found(batch, cuts):
-        ids, group = batch["id"].to_numpy(), batch["group"].to_numpy()
+    def made(batch, cuts):
         samples = np.frombuffer(b"".join(batch["samples"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
-        out = [np.zeros((0, 2), np.int64)]
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if b - a > 1:
-                out.append(ids[a + _likely_links(_agreement(samples[a:b]), group[a:b], least, closest)])
+        yield kernel(batch, samples, [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1])
+
+    return run
+
+
+def _likely_pairs(least: float):
+    def kernel(batch, samples, buckets):
+        ids, out = batch["row"].to_numpy(), [np.zeros((0, 2), np.int64)]
+        for a, b in buckets:
+            out.append(ids[a + _likely_links(_agreement(samples[a:b]), least)])
         pairs = np.unique(np.sort(np.concatenate(out), axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return run
+    return _by_bucket(kernel)
+
+
+def _still_apart(least: float):
+    """Rows of texts that have a likely partner in another group."""
+    def kernel(batch, samples, buckets):
+        group, keep = batch["group"].to_numpy(), np.zeros(batch.num_rows, bool)
+        for a, b in buckets:
+            keep[a:b] = ((_agreement(samples[a:b]) >= least) & (group[a:b, None] != group[a:b])).any(axis=1)
+        return batch.select(["bucket", "row", "group"]).filter(pa.array(keep))
+
+    return _by_bucket(kernel)
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """``bucket`` and ``id`` of texts that share a band with another one.
+    """``bucket`` and ``row`` of texts that share a band with another one.
 
-    A band's texts are dealt into parts of about ``PART`` texts, and each pair
-    of parts is a bucket: every pair of texts meets, and no bucket is large.
+    A large band's texts are dealt into parts, and each pair of parts is a
+    bucket: every pair of texts meets, and no bucket is large.
     """
-    members = stored(texts.select("id", F.explode("bands").alias("band")), "bands")
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    parts = F.ceil(F.col("n") / PART).cast("int")
-    dealt = members.join(shared, "band").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("id", "band"), "parts"))
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))
+    members = stored(texts.select("row", "words", F.explode("bands").alias("band")), "bands")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum("words").alias("all")).filter("n > 1")
+    parts = F.least("n", F.greatest(F.ceil(F.col("n") / PART), F.ceil(F.col("all") / PART_WORDS)))
+    dealt = members.join(shared, "band").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("row", "band"), "parts"))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     return (dealt.withColumn("other", F.explode(others))
-            .select("id", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("bucket")))
+            .select("row", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("bucket")))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, weigh: ShingleWeights, least: float) -> DataFrame:
     """Those of the stored ``pairs`` whose texts have a similarity of ``least`` or more."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
-    whole = stored(docs.join(broadcast_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "wanted")
+    whole = stored(docs.select("row", "text").join(broadcast_if_small(wanted), "row", "left_semi"), "candidate-texts")
 
     def verify(batches):
         for batch in batches:
@@ -265,35 +281,89 @@ def _verified(pairs: DataFrame, docs: DataFrame, weigh: ShingleWeights, least: f
                 yield part.select(["a", "b"]).filter(pa.array(weighted_jaccard(part["left"], part["right"], weigh) >= least))
                 at = to
 
-    return stored(pairs.join(whole.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
-                  .join(whole.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
+    return stored(pairs.join(whole.select(F.col("row").alias("a"), F.col("text").alias("left")), "a")
+                  .join(whole.select(F.col("row").alias("b"), F.col("text").alias("right")), "b")
                   .select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "near-duplicates")
 
 
-def _groups(texts: DataFrame, docs: DataFrame, weigh: ShingleWeights, least: float) -> DataFrame:
-    """``node`` and ``component`` of the texts that links of ``least`` or more connect.
+def similar_texts(column: pa.Array, weigh: ShingleWeights, least: float) -> np.ndarray:
+    """Which texts have a similarity of ``least`` or more, as a square boolean matrix.
 
-    The likeliest pairs are compared first.  Buckets whose texts these do not
-    connect are gone through again, with more partners for each text, until
-    every likely pair is either connected or compared.
+    A shingle that a text holds n times is n things, each held or not, so the
+    weight that two texts share is an inner product.
     """
+    parts = [shingles(Texts(part)) for part in (column.slice(k, SLICE_ROWS) for k in range(0, len(column), SLICE_ROWS))]
+    owner = np.concatenate([p[0] + k * SLICE_ROWS for k, p in enumerate(parts)])
+    hashes, counts = (np.concatenate([p[k] for p in parts]) for k in (1, 2))
+    weights = weigh(hashes).astype(np.float64)
+    total = np.bincount(owner, counts * weights, len(column))
+    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    owner, weights = np.repeat(owner, counts), np.repeat(weights, counts)
+    _, thing, holders = np.unique(mix(np.repeat(hashes, counts) + inner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
+                                  return_inverse=True, return_counts=True)
+    common = np.flatnonzero(holders[thing] > 1)
+    common = common[np.argsort(thing[common], kind="stable")]
+    thing = np.unique(thing[common], return_inverse=True)[1]
+    shared = np.zeros((len(column), len(column)))
+    for k in range(0, int(thing.max(initial=-1)) + 1, 1024):
+        at = slice(*np.searchsorted(thing, [k, k + 1024]))
+        held = np.zeros((len(column), 1024))
+        held[owner[common[at]], thing[at] - k] = np.sqrt(weights[common[at]])
+        shared += held @ held.T
+    similar = shared >= (least - 1e-12) * np.maximum(total[:, None] + total - shared, 1e-300)
+    np.fill_diagonal(similar, True)
+    return similar
+
+
+def _bucket_links(weigh: ShingleWeights, least: float):
+    """Links that join the groups of a bucket: at most one for each text."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        group, rows = table["group"].to_numpy(), table["row"].to_numpy()
+        first = reached(similar_texts(table["text"].combine_chunks(), weigh, least) | (group[:, None] == group))
+        apart = group[first] != group
+        return pa.table({"a": rows[apart], "b": rows[first[apart]]})
+
+    return compare
+
+
+def _groups(texts: DataFrame, docs: DataFrame, weigh: ShingleWeights, least: float) -> DataFrame:
+    """``node`` and ``component`` of the texts that links of ``least`` or more connect."""
     buckets = stored(_buckets(texts), "buckets")
-    rest, closest, tried, links = buckets.withColumn("group", F.col("id")), CLOSEST, None, None
-    while True:
-        pairs = (rest.join(texts.select("id", "samples"), "id")
-                 .repartition("bucket").sortWithinPartitions("bucket").select("bucket", "id", "group", "samples")
-                 .mapInArrow(_candidates(least - MARGIN, closest), "a long, b long").distinct())
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "candidates")
-        found = _verified(pairs, docs, weigh, least)
-        tried, links = (tried.unionByName(pairs), links.unionByName(found)) if tried is not None else (pairs, found)
-        groups = stored(components(links), "groups")
-        placed = (rest.select("bucket", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-                  .select("bucket", "id", F.coalesce("component", "id").alias("group")))
-        apart = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
-        rest = stored(placed.join(apart.filter((F.col("n") > closest + 1) & (F.col("x") < F.col("y"))), "bucket", "left_semi"), "rest")
-        if rest.isEmpty():
-            return groups
-        closest *= MORE
+    sampled = lambda rows: (rows.join(texts.select("row", "samples"), "row").repartition("bucket").sortWithinPartitions("bucket"))
+    pairs = stored(sampled(buckets).select("bucket", "row", "samples").mapInArrow(_likely_pairs(least - MARGIN), "a long, b long").distinct(), "candidates")
+    links = _verified(pairs, docs, weigh, least)
+    groups = stored(components(links), "groups")
+    placed = (buckets.join(groups.withColumnRenamed("node", "row"), "row", "left")
+              .select("bucket", "row", F.coalesce("component", "row").alias("group")))
+    several = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("x"), F.max("group").alias("y"))
+    rest = placed.join(several.filter((F.col("n") > CLOSEST + 1) & (F.col("x") < F.col("y"))), "bucket", "left_semi")
+    apart = stored(sampled(rest).select("bucket", "row", "group", "samples")
+                   .mapInArrow(_still_apart(least - MARGIN), "bucket long, row long, group long"), "apart")
+    if apart.isEmpty():
+        return groups
+    wanted = stored(apart.select("row").distinct(), "wanted")
+    whole = stored(docs.select("row", "text").join(broadcast_if_small(wanted), "row", "left_semi"), "texts-apart")
+    more = stored(apart.join(whole, "row").groupBy("bucket").applyInArrow(_bucket_links(weigh, least), "a long, b long"), "further-links")
+    return stored(components(links.unionByName(more)), "groups")
+
+
+def _classes(docs: DataFrame, least: float) -> DataFrame:
+    """``row``, ``id`` and the ``first`` row of its class (an id and a row) for every numbered document."""
+    weigh = document_frequencies(docs)
+    rank = F.struct(F.col("id").isNull().alias("none"), "id", "row")
+    marked = stored(map_texts(docs.withColumn("of", rank), "of", "text", "same struct<x: long, y: long>, words long, bands array<long>, samples binary",
+                              lambda column: text_bands(column, weigh)), "signatures")
+    texts = stored(marked.filter("words > 0").groupBy("same").agg(
+        F.min("of").alias("of"), F.min_by(F.struct("words", "bands", "samples"), "of").alias("has"))
+        .select("same", "of", "of.row", "has.*"), "distinct-texts")
+    groups = _groups(texts, docs, weigh, least)
+    placed = (texts.select("same", "of", "row").join(groups, F.col("row") == F.col("node"), "left")
+              .select("same", "of", F.coalesce("component", "row").alias("class")))
+    firsts = placed.groupBy("class").agg(F.min("of").alias("first"))
+    classes = placed.join(firsts, "class").select("same", "first")
+    return (marked.select("of", F.when(F.col("words") > 0, F.col("same")).alias("same")).join(classes, "same", "left")
+            .select("of.row", "of.id", F.coalesce("first", "of").alias("first")))
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY, key: str = "doc_id",
@@ -301,28 +371,21 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY, key
     """``key``, ``class_id`` and ``kept`` for every document.
 
     Documents are linked if their weighted shingle sets have a similarity of
-    at least ``least``; a class holds all that links connect, and its smallest
-    key names it and is kept.  Texts with the same words count as one from the
-    start, so a text copied a million times costs no more than one.  Texts
-    without a word (null and empty ones too) stand alone.  ``key`` is a 64-bit
-    integer without nulls; rows that repeat a key are taken as copies.
+    at least ``least``; a class holds all that links connect.  Its row with the
+    smallest key names it and is the one kept.  Texts with the same words count
+    as one from the start, so a text copied a million times costs no more than
+    one.  Texts without a word (null and empty ones too) stand alone.  ``key``
+    is a 64-bit integer; rows that repeat a key are documents of their own, and
+    a row without a key is kept only in a class where none has one.
     """
-    docs = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-    weigh = document_frequencies(docs)
-    marked = stored(map_texts(docs, "id", "text", "same struct<x: long, y: long>, words long, bands array<long>, samples binary",
-                              lambda column: text_bands(column, weigh)), "signatures")
-    texts = stored(marked.filter("words > 0").groupBy("same").agg(
-        F.min_by(F.struct("id", "bands", "samples"), "id").alias("first")).select("same", "first.*"), "distinct-texts")
-    groups = _groups(texts, docs, weigh, least)
-    classes = (texts.select("same", "id").join(groups, texts["id"] == groups["node"], "left")
-               .select("same", F.coalesce("component", "id").alias("class")))
-    named = F.coalesce("class", "id")
-    return (marked.select("id", F.when(F.col("words") > 0, F.col("same")).alias("same")).join(classes, "same", "left")
-            .select(F.col("id").alias(key), named.alias("class_id"), (named == F.col("id")).alias("kept")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[key].cast("long").alias("id"), docs[text].alias("text"))
+    return _classes(stored(rows, "documents"), least).select(
+        F.col("id").alias(key), F.col("first.id").alias("class_id"), (F.col("first.row") == F.col("row")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each class, with all its columns; see :func:`near_duplicate_classes`."""
-    classes = near_duplicate_classes(docs, least, key, text)
-    dropped = stored(classes.filter("not kept").select(F.col(key).alias("_dropped")), "dropped")
-    return docs.join(broadcast_if_small(dropped), docs[key] == F.col("_dropped"), "left_anti")
+    whole = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("of")), "documents")
+    rows = whole.select("row", F.col("of")[key].cast("long").alias("id"), F.col("of")[text].alias("text"))
+    dropped = stored(_classes(rows, least).filter("row != first.row").select("row"), "dropped")
+    return whole.join(broadcast_if_small(dropped), "row", "left_anti").select("of.*")
