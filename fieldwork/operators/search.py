@@ -19,12 +19,8 @@ KEY_LENGTH = 3
 
 
 def _substrings(text: Column, length: int) -> Column:
-    """All substrings of ``text`` with ``length`` characters."""
-    return F.when(
-        F.length(text) >= length,
-        F.transform(F.sequence(F.lit(1), F.length(text) - (length - 1)),
-                    lambda i: F.substring(text, i, length))).otherwise(
-        F.array().cast("array<string>"))
+    """The distinct substrings of ``text`` with ``length`` characters, found in one pass."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1)))
 
 
 def join_containing(texts: DataFrame, text_col: str, terms: DataFrame,
@@ -41,9 +37,12 @@ def join_containing(texts: DataFrame, text_col: str, terms: DataFrame,
     terms = terms.filter(F.col(needle_col).isNotNull()).withColumn("_n", fold(F.col(needle_col)))
     needles = (terms.select("_n").filter(F.col("_n") != "").distinct()
                .withColumn("_key", F.substring("_n", 1, KEY_LENGTH)))
-    keys = texts.select("_h", F.explode(F.array_distinct(F.concat(
-        *[_substrings(F.col("_t"), k) for k in range(1, KEY_LENGTH + 1)]))).alias("_key"))
+    # At most four numbers: the lengths of keys that any term has, 0 for empty terms.
+    lengths = {r[0] for r in terms.select(F.least(F.length("_n"), F.lit(KEY_LENGTH))).distinct().collect()}
+    keys = texts.select("_h", "_t").dropDuplicates(["_h", "_t"]).select("_h", F.explode(F.concat(
+        F.array().cast("array<string>"), *[_substrings(F.col("_t"), k) for k in sorted(lengths - {0})])).alias("_key"))
     near = keys.join(needles, "_key").select("_h", "_n").distinct()
     found = texts.join(near, "_h").filter(F.col("_t").contains(F.col("_n")))
-    everywhere = texts.withColumn("_n", F.lit(""))
-    return found.unionByName(everywhere).join(terms, "_n").drop("_n", "_t", "_h")
+    if 0 in lengths:
+        found = found.unionByName(texts.withColumn("_n", F.lit("")))
+    return found.join(terms, "_n").drop("_n", "_t", "_h")
