@@ -108,7 +108,8 @@ def labelled_design(docs: DataFrame, grades: DataFrame, fold: bool = False, rows
     chosen = (grades.select(grades[key].alias("_of"), F.col("grade").cast("int").alias("_grade")).dropna()
               .groupBy("_of").agg(F.min("_grade").alias("_grade")).orderBy(F.xxhash64("_of"), "_of").limit(rows))
     chosen = broadcast_if_small(stored(chosen, "labels"), rows)
-    sample = docs.join(chosen, docs[key] == F.col("_of")).select(F.col("_grade").alias("grade"), docs[text].alias("text"))
+    sample = docs.join(chosen, docs[key] == F.col("_of")).select(
+        F.struct(F.xxhash64("_of").alias("at"), F.col("_grade").alias("grade")).alias("of"), docs[text].alias("text"))
 
     def kernel(column: pa.Array) -> dict:
         texts = Texts(column)
@@ -123,7 +124,9 @@ def labelled_design(docs: DataFrame, grades: DataFrame, fold: bool = False, rows
         return {"buckets": pa.ListArray.from_arrays(first, pa.array((found[order] & 0xFFFFFFFF).astype(np.int32))),
                 "shares": pa.ListArray.from_arrays(first, pa.array(values[order].astype(np.float32)))}
 
-    table = map_texts(sample, "grade", "text", "buckets array<int>, shares array<float>", kernel).toArrow()
+    # In one order however the files are laid out; the rows are few.
+    table = (map_texts(sample, "of", "text", "buckets array<int>, shares array<float>", kernel)
+             .repartition(1).sortWithinPartitions("of").select("of.grade", "buckets", "shares").toArrow())
     if not table.num_rows:
         return Design(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(1, np.int64), np.zeros(0, np.int64))
     parts = table.column("buckets").chunks, table.column("shares").chunks

@@ -26,21 +26,39 @@ TEMPLATES = {
     "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in "
                  "compliance with the license"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted "
-            "provided that the following conditions are met"],
+            "provided that the following conditions are met",
+            "bsd 2 clause license", "bsd 3 clause license", "2 clause bsd license", "3 clause bsd license"],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies",
+            "under the isc license", "licensed under the isc license"],
+    "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0",
+              "mozilla public license version 2 0", "under the mozilla public license 2 0"],
+    "cc0": ["to the extent possible under law has waived all copyright and related or neighboring rights to this work",
+            "cc0 1 0 universal"],
 }
 #: Words that tell a licence from others with nearly the same notice: no span lacks one of them.
-TELLING = {"apache-2": "apache 2"}
+TELLING = {"apache-2": "apache 2", "bsd": "bsd", "isc": "isc", "mpl-2": "mozilla 2", "cc0": "cc0"}
 for _label, _name, _version in (("gpl-2", "", "2"), ("gpl-3", "", "3"), ("lgpl-2.1", "lesser ", "2 1"), ("lgpl-3", "lesser ", "3"),
                                 ("agpl-3", "affero ", "3")):
     TEMPLATES[_label] = [
         f"licensed under the gnu {_name}general public license version {_version}",
         f"you can redistribute it and or modify it under the terms of the gnu {_name}general public license as "
-        f"published by the free software foundation either version {_version} of the license or any later version"]
-    TELLING[_label] = _name + _version
+        f"published by the free software foundation either version {_version} of the license or any later version",
+        f"gnu {_name}general public license version {_version}", f"gnu {_name}general public license v{_version}"]
+    if " " not in _version:
+        TEMPLATES[_label].append(f"gnu {_name}general public license v{_version} 0")
+    TELLING[_label] = f"{_name}{_version} v{_version}"
+TEMPLATES["gpl-3"].append("general public license version 2 or version 3")
 for _label, _terms in (("cc-by", ""), ("cc-by-sa", "sharealike "), ("cc-by-nd", "noderivatives "), ("cc-by-nc", "noncommercial "),
                        ("cc-by-nc-sa", "noncommercial sharealike "), ("cc-by-nc-nd", "noncommercial noderivatives ")):
-    TEMPLATES[_label] = [f"licensed under a creative commons attribution {_terms}4 0 international license"]
+    TEMPLATES[_label] = [f"licensed under a creative commons attribution {_terms}{_edition} license"
+                         for _edition in ("4 0 international", "3 0 unported")]
     TELLING[_label] = "attribution " + _terms
+#: What stands after "SPDX-License-Identifier:" for each licence.
+IDENTIFIERS = {"mit": ["MIT"], "apache-2": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "isc": ["ISC"], "mpl-2": ["MPL-2.0"],
+               "gpl-2": ["GPL-2.0"], "gpl-3": ["GPL-3.0"], "lgpl-2.1": ["LGPL-2.1"], "lgpl-3": ["LGPL-3.0"], "agpl-3": ["AGPL-3.0"],
+               "cc0": ["CC0-1.0"], "cc-by": ["CC-BY-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"], "cc-by-nd": ["CC-BY-ND-4.0"],
+               "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-nc-sa": ["CC-BY-NC-SA-4.0"], "cc-by-nc-nd": ["CC-BY-NC-ND-4.0"]}
 LEAST_RUN = 3  # words in a run that can be part of a span
 LEAST_COVER = 0.7  # share of a template's words that a span must hold
 SPAN = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("first", pa.int64()), ("last", pa.int64()), ("cover", pa.float64())])
@@ -50,13 +68,15 @@ class LicenseScanner:
     """Generalised suffix automaton of templates, with the places where each state's words end."""
 
     def __init__(self, phrases: Mapping[str, Sequence[str]] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES,
-                 telling: Mapping[str, str] = TELLING):
-        entries = [(label, kind, text) for kind, group in ((True, phrases), (False, templates))
+                 telling: Mapping[str, str] = TELLING, identifiers: Mapping[str, Sequence[str]] = IDENTIFIERS):
+        tagged = {label: [f"SPDX-License-Identifier: {name}" for name in names] for label, names in identifiers.items()}
+        entries = [(label, (phrase, exact), text) for phrase, exact, group in ((True, True, phrases), (False, True, tagged), (False, False, templates))
                    for label, texts in group.items() for text in texts]
         parsed = [Texts(pa.array([text])) for _, _, text in entries]
         hashed = [t.hashes(t.runs(ALPHANUMERIC), fold=True) for t in parsed]
         self.words = np.unique(np.concatenate(hashed))
-        self.entries = [(label, kind, len(h)) for (label, kind, _), h in zip(entries, hashed)]
+        #: Label, whether it is a phrase, number of words, whether only all of them count.
+        self.entries = [(label, phrase, len(h), exact) for (label, (phrase, exact), _), h in zip(entries, hashed)]
         #: Telling words before each place of each template.
         marks = [Texts(pa.array([telling.get(label, "")])) for label, _, _ in entries]
         self.telling = [np.cumsum([0, *np.isin(h, t.hashes(t.runs(ALPHANUMERIC), fold=True))]).tolist() for h, t in zip(hashed, marks)]
@@ -74,7 +94,7 @@ class LicenseScanner:
                 while above > 0:
                     self.ends[above].append((number, end))
                     above = self.link[above]
-            if self.entries[number][1]:
+            if self.entries[number][3]:
                 self.whole[state].append(number)
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
             self.whole[state] = self.whole[state] + self.whole[self.link[state]]  # phrases that end each state's words
@@ -134,8 +154,8 @@ class LicenseScanner:
                 if (size := self.entries[number][2]) <= length:
                     done[number, end - size + 1] = (end, 1.0)
             for number, last in self.ends[state]:
-                _, phrase, size = self.entries[number]
-                if phrase:
+                _, _, size, exact = self.entries[number]
+                if exact:
                     continue
                 held = min(length, last + 1)
                 first, begin = last - held + 1, end - held + 1

@@ -94,8 +94,8 @@ def text_rules(column: pa.Array, model: QualityModel) -> dict[str, np.ndarray]:
     probability = model.probability(texts)
     return {"n_words": n, "word_chars": texts.count(NOT_SPACE[texts.data] & begins_character),
             "n_symbols": texts.count(SYMBOLS[texts.data]), "n_dup_lines": all_lines - distinct,
-            "n_repeat_words": n_repeat, "base_failed": failed, "p_good": probability,
-            "kept": ~failed & (probability >= LEAST_PROBABILITY)}
+            "n_repeat_words": n_repeat, "base_failed": failed,
+            "kept": ~failed & (probability >= LEAST_PROBABILITY), "p_good": probability}
 
 
 def quality_table(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,7 +111,7 @@ def quality_table(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
     rows are judged each; an empty table gives no rows.
     """
     return map_texts(docs, key, text, "n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                     "n_repeat_words long, base_failed boolean, p_good double, kept boolean",
+                     "n_repeat_words long, base_failed boolean, kept boolean, p_good double",
                      lambda column: text_rules(column, model))
 
 

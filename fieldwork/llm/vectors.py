@@ -76,7 +76,7 @@ def _blocks(vectors: DataFrame, length: int, widest: float) -> DataFrame:
 
 def _near_blocks(blocks: DataFrame, widest: float) -> DataFrame:
     """Pairs of blocks, ``a`` <= ``b``, whose boxes do not rule out a similar pair."""
-    ends = [f(F.col("place")[k]).alias(f"{n}{k}") for k in range(DIRECTIONS) for n, f in (("low", F.min), ("high", F.max))]
+    ends = [f(F.get("place", F.lit(k))).alias(f"{n}{k}") for k in range(DIRECTIONS) for n, f in (("low", F.min), ("high", F.max))]
     leaves = stored(blocks.groupBy("block").agg(*ends), "boxes")
     last = leaves.agg(F.max("block")).first()[0]
     levels = [leaves]
@@ -149,6 +149,7 @@ def similar_vectors(df: DataFrame, least: float = 0.9, key: str = "vec_id", vect
     ``n_links`` (other rows linked directly), ``component_id`` (smallest key
     reachable by links) and ``kept`` (whether that is the row's own).  Vectors
     that are null, empty, zero or hold null or non-finite numbers have no links.
+    Vectors may have any length, and of several lengths each is compared with its own.
 
     Equal vectors are compared once, however many there are.  ``key`` is a
     64-bit integer without nulls, unique in the table.
