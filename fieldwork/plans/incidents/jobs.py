@@ -179,10 +179,8 @@ def offense_mix_by_tract(spark: SparkSession, folder: str) -> DataFrame:
         .filter(F.col("tract").isNotNull())
     counts = reports.groupBy("tract", "offense").agg(F.count(F.lit(1)).alias("n"))
     tracts = counts.groupBy("tract").agg(F.sum("n").alias("_tract_n"))
-    # One row per offense value, so the window over all of them stays small.
-    city = (counts.groupBy("offense").agg(F.sum("n").alias("_offense_n"))
-            .withColumn("city_share",
-                        F.col("_offense_n") / F.sum("_offense_n").over(Window.partitionBy())))
+    total = counts.select(F.sum("n")).scalar()
+    city = counts.groupBy("offense").agg((F.sum("n") / total).alias("city_share"))
     share = F.col("n") / F.col("_tract_n")
     return (counts.join(tracts, "tract").join(city.select("offense", "city_share"), "offense")
             .select("tract", "offense", "n", share.alias("share"), "city_share",
@@ -201,10 +199,8 @@ def landmark_offense_mix(spark: SparkSession, folder: str,
                                   radius_m=radius_m)
     counts = pairs.groupBy("landmark_id", "offense").agg(F.count(F.lit(1)).alias("n"))
     sites = counts.groupBy("landmark_id").agg(F.sum("n").alias("_site_n"))
-    # One row per offense value, so the window over all of them stays small.
-    city = (reports.groupBy("offense").agg(F.count(F.lit(1)).alias("_offense_n"))
-            .withColumn("city_share",
-                        F.col("_offense_n") / F.sum("_offense_n").over(Window.partitionBy())))
+    total = reports.select(F.count(F.lit(1))).scalar()
+    city = reports.groupBy("offense").agg((F.count(F.lit(1)) / total).alias("city_share"))
     share = F.col("n") / F.col("_site_n")
     return (counts.join(sites, "landmark_id").join(city.select("offense", "city_share"), "offense")
             .select("landmark_id", "offense", "n", share.alias("share"), "city_share",
