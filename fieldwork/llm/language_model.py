@@ -1,9 +1,10 @@
 """Scoring documents with a small causal self-attention model over subwords.
 
-The model predicts the next symbol: one of the most frequent subwords, the end
-of the text, or "another subword", which counts after the symbol before it then tell apart.  It adds
-self-attention over a window of symbols to a table of which symbol follows
-which.  Counts come from all training documents; the attention is trained on
+The model reads subwords, each with a vector of its own, and predicts the next
+one in two steps: first its symbol, which is one of the most frequent subwords,
+the end of the text or "another subword"; then, among the others, the subword
+itself, from counts after the symbol before it.  It adds self-attention over a
+window of subwords to a table of which symbol follows which.  Counts come from all training documents; the attention is trained on
 windows of every training document, in parallel, with the tasks' parameters
 averaged after each round.
 """
@@ -22,17 +23,41 @@ from fieldwork.llm.stored import stored
 from fieldwork.llm.subwords import subwords
 
 SYMBOLS = 128  # 0: start and end of a text; the last: all rarer subwords
-WINDOW, SCORED = 40, 32  # symbols that a window holds, and those it predicts after
+WINDOW, SCORED = 64, 32  # subwords that a window holds, and those it predicts after
+#: A subword's vector is the sum of its symbol's, its group's and its place's in the group,
+#: so that every subword has its own, from small tables.
+GROUPS, GROUP = 1024, 256
 WIDTH = 16
 ROUNDS, BATCH, RATE = 2, 128, 0.01
 #: Words whose counts every task holds; the rest are looked up by a join.
 COMMON_WORDS = 1 << 18
 
-_SHAPES = {"follow": (SYMBOLS, SYMBOLS), "symbol": (SYMBOLS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
+_SHAPES = {"follow": (SYMBOLS, SYMBOLS), "subword": (SYMBOLS + 1 + GROUPS + GROUP, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
            "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, SYMBOLS)}
 _CAUSAL = np.where(np.arange(WINDOW) <= np.arange(WINDOW - SCORED, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
+def vector_rows(symbol: np.ndarray) -> np.ndarray:
+    """Three rows of the table ``subword`` for each subword, and last for the start of a text."""
+    number = np.arange(len(symbol))
+    rows = np.stack([symbol, SYMBOLS + 1 + number // GROUP % GROUPS, SYMBOLS + 1 + GROUPS + number % GROUP], axis=1)
+    return np.append(rows, [[0, SYMBOLS, SYMBOLS]], axis=0)
+
+
+def _vectors(p: dict[str, np.ndarray], seen: np.ndarray) -> np.ndarray:
+    table = p["subword"]
+    return table[seen[..., 0]] + table[seen[..., 1]] + table[seen[..., 2]] + p["place"]
+
+
+def _row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the ``values`` of each of ``size`` rows."""
+    order = np.argsort(rows, kind="stable")
+    first = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    out = np.zeros((size, values.shape[1]), np.float32)
+    out[rows[order[first]]] = np.add.reduceat(values[order], first, axis=0)
+    return out
+
+
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     """Named views of a flat array of parameters."""
     sizes = np.cumsum([np.prod(s) for s in _SHAPES.values()])
@@ -57,24 +82,24 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 def _forward(p: dict[str, np.ndarray], seen: np.ndarray) -> tuple:
     """Probabilities of the symbols after the last ones of each window, and what led to them."""
-    x = p["symbol"][seen] + p["place"]
+    x = _vectors(p, seen)
     q, k, v = x[:, -SCORED:] @ p["query"], x @ p["key"], x @ p["value"]
     attend = _softmax(q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _CAUSAL)
     mixed = attend @ v
-    return _softmax(p["follow"][seen[:, -SCORED:]] + mixed @ p["out"]), x, q, k, v, attend, mixed
+    return _softmax(p["follow"][seen[:, -SCORED:, 0]] + mixed @ p["out"]), x, q, k, v, attend, mixed
 
 
 def _log_chances(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Log probabilities of the symbols ``after``, as :func:`_forward` has them, in fewer steps."""
-    x = p["symbol"][seen] + p["place"]
+    x = _vectors(p, seen)
     q = x[:, -SCORED:] @ (p["query"] * np.float32(WIDTH ** -0.5))
     attend = q @ np.ascontiguousarray((x @ p["key"]).transpose(0, 2, 1))
     attend += _CAUSAL
     np.exp(attend, out=attend)  # scores are small: no need to shift them first
-    values = np.concatenate([x @ p["value"], np.ones((*seen.shape, 1), np.float32)], axis=2)
+    values = np.concatenate([x @ p["value"], np.ones((*x.shape[:2], 1), np.float32)], axis=2)
     mixed = (attend @ values).reshape(-1, WIDTH + 1)  # the last column sums the weights
     logits = (mixed[:, :-1] / mixed[:, -1:]) @ p["out"]
-    logits += p["follow"].take(seen[:, -SCORED:].ravel(), axis=0)
+    logits += p["follow"].take(seen[:, -SCORED:, 0].ravel(), axis=0)
     own = logits[np.arange(len(logits)), after.ravel()]
     return (own - np.log(np.exp(logits, out=logits) @ np.ones(SYMBOLS, np.float32))).reshape(after.shape)
 
@@ -82,8 +107,9 @@ def _log_chances(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray)
 def gradient(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
     """Slope of the mean negative log probability of the ``counted`` symbols of ``after``."""
     probability, x, q, k, v, attend, mixed = _forward(p, seen)
-    one = np.eye(SYMBOLS, dtype=np.float32)
-    wrong = (probability - one[after]) * (counted / max(counted.sum(), 1)).astype(np.float32)[..., None]
+    wrong = probability
+    wrong[np.arange(len(after))[:, None], np.arange(SCORED), after] -= 1
+    wrong *= (counted / max(counted.sum(), 1)).astype(np.float32)[..., None]
     flat = lambda a: a.reshape(-1, a.shape[-1])
     d_mixed = wrong @ p["out"].T
     d_attend = d_mixed @ v.transpose(0, 2, 1)
@@ -91,26 +117,27 @@ def gradient(p: dict[str, np.ndarray], seen: np.ndarray, after: np.ndarray, coun
     d_q, d_k, d_v = d_score @ k, d_score.transpose(0, 2, 1) @ q, attend.transpose(0, 2, 1) @ d_mixed
     d_x = d_k @ p["key"].T + d_v @ p["value"].T
     d_x[:, -SCORED:] += d_q @ p["query"].T
-    return {"follow": flat(one[seen[:, -SCORED:]]).T @ flat(wrong), "symbol": flat(one[seen]).T @ flat(d_x),
+    return {"follow": _row_sums(seen[:, -SCORED:, 0].ravel(), flat(wrong), SYMBOLS),
+            "subword": sum(_row_sums(seen[..., k].ravel(), flat(d_x), len(p["subword"])) for k in range(3)),
             "place": d_x.sum(axis=0), "query": flat(x[:, -SCORED:]).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
             "value": flat(x).T @ flat(d_v), "out": flat(mixed).T @ flat(wrong)}
 
 
-def _windows(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Overlapping windows that predict every symbol of every text, and its end, once.
+def _windows(ids: np.ndarray, first: np.ndarray, edge: int) -> tuple[np.ndarray, ...]:
+    """Overlapping windows that predict every subword of every text, and its end, once.
 
-    Returns the symbols of each window, those to predict, which of these are
-    real, and the text of each window.  Before a text there is only its start.
+    Returns the subwords of each window, those to predict, which of these are
+    real, and the text of each window.  ``edge`` stands before a text and after it.
     """
     sizes = np.diff(first) + 1
     number = -(-sizes // SCORED)
     text = np.repeat(np.arange(len(sizes)), number)
     begin = (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)) * SCORED
-    padded = np.append(symbols, 0)
+    padded = np.append(ids, edge)
 
     def take(offsets: np.ndarray) -> np.ndarray:
         at = begin[:, None] + offsets
-        return np.where((at >= 0) & (at < sizes[text][:, None] - 1), padded[np.clip(first[text][:, None] + at, 0, len(symbols))], 0)
+        return np.where((at >= 0) & (at < sizes[text][:, None] - 1), padded[np.clip(first[text][:, None] + at, 0, len(ids))], edge)
 
     counted = begin[:, None] + np.arange(SCORED) < sizes[text][:, None]
     return take(np.arange(-WINDOW, 0) + SCORED - 1), take(np.arange(SCORED)), counted, text
@@ -127,11 +154,12 @@ class SubwordModel:
 
     def score(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each text, its end included."""
-        seen, after, counted, text = _windows(self.symbol[ids], first)
+        rows = vector_rows(self.symbol)
+        seen, after, counted, text = _windows(ids, first, len(self.symbol))
         p, out = unpack(self.parameters), np.zeros(len(first) - 1)
         for k in range(0, len(seen), 256):
             part = slice(k, k + 256)
-            out += np.bincount(text[part], (_log_chances(p, seen[part], after[part]) * counted[part]).sum(axis=1), len(out))
+            out += np.bincount(text[part], (_log_chances(p, rows[seen[part]], rows[after[part], 0]) * counted[part]).sum(axis=1), len(out))
         symbol = self.symbol[ids]
         before = np.append(0, symbol[:-1])
         before[first[:-1][first[:-1] < len(ids)]] = 0
@@ -157,6 +185,7 @@ def shares(pairs: np.ndarray, symbol: np.ndarray) -> np.ndarray:
 def _total(df: DataFrame, size: int, task) -> np.ndarray:
     """Sum over all tasks of the array of ``size`` numbers that ``task`` makes from its batches."""
     def run(batches):
+        subwords.cache_clear()  # an earlier task's encoder may still hold this process's memory
         yield pa.RecordBatch.from_arrays([pa.array([np.asarray(task(batches), np.float64)])], ["part"])
 
     rows = (df.mapInArrow(run, "part array<double>").select(F.posexplode("part").alias("at", "value"))
@@ -183,13 +212,14 @@ def _id_slices(batches, most: int = 1 << 19):
 def descended(start: np.ndarray, batches, symbol: np.ndarray, seed: int) -> np.ndarray:
     """Parameters after one pass over all windows of the batches' texts, times the number of windows, and that number."""
     now, mean, square, steps, used = start.copy(), np.zeros_like(start), np.zeros_like(start), 0, 0
+    rows = vector_rows(symbol)
     for batch in _id_slices(batches):
         flat, first = _flat_ids(batch["ids"])
-        seen, after, counted, _ = _windows(symbol[flat], first)
+        seen, after, counted, _ = _windows(flat, first, len(symbol))
         order = np.random.default_rng(seed).permutation(len(seen))
         for k in range(0, len(order), BATCH):
             at, steps = order[k: k + BATCH], steps + 1
-            slopes = gradient(unpack(now), seen[at], after[at], counted[at])
+            slopes = gradient(unpack(now), rows[seen[at]], rows[after[at], 0], counted[at])
             slope = np.concatenate([slopes[name].ravel() for name in _SHAPES])
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
@@ -317,6 +347,7 @@ def score_documents(docs: DataFrame, vocabulary: str, held_out: Column, key: str
     model = train(encoded.filter("not of.held_out"), len(subwords(vocabulary).tokens))
 
     def score(batches):
+        subwords.cache_clear()
         for batch in _id_slices(batches):
             yield pa.RecordBatch.from_arrays([batch["of"], pa.array(model.score(*_flat_ids(batch["ids"])) / np.log(10))], ["of", "score"])
 

@@ -223,7 +223,7 @@ def test_attention_gradient_is_the_slope_of_the_loss():
     lm, draw = language_model, np.random.default_rng(1)
     p = lm.unpack(lm.start_parameters(np.ones((lm.SYMBOLS, lm.SYMBOLS))))
     p["out"][:] = draw.normal(size=p["out"].shape)
-    seen, after = draw.integers(0, lm.SYMBOLS, (8, lm.WINDOW)), draw.integers(0, lm.SYMBOLS, (8, lm.SCORED))
+    seen, after = draw.integers(0, lm.SYMBOLS, (8, lm.WINDOW, 3)), draw.integers(0, lm.SYMBOLS, (8, lm.SCORED))
     slopes = lm.gradient(p, seen, after, np.ones(after.shape))
     for name, slope in slopes.items():
         at = np.unravel_index(np.argmax(abs(slope)), slope.shape)
@@ -242,3 +242,20 @@ def test_attention_is_trained_on_every_window():
     start = lm.start_parameters(np.ones((lm.SYMBOLS, lm.SYMBOLS)))
     end = lm.descended(start, [pa.record_batch([ids], ["ids"])], np.arange(lm.SYMBOLS), 0)
     assert end[-1] == sum(n // lm.SCORED + 1 for n in sizes) and np.isfinite(end).all()
+
+
+def test_attention_learns_what_the_last_subword_does_not_tell():
+    # Texts that repeat three subwords of their own: the one to come stands three places back.
+    lm, draw = language_model, np.random.default_rng(4)
+    ids = np.concatenate([np.tile(draw.choice(12, 3, replace=False) + 1, 21) for _ in range(1200)])
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(ids) + 1, 63), pa.int32()), pa.array(ids, pa.int32()))
+    learn, rest = (pa.record_batch([part], ["ids"]) for part in (lists[:1000], lists[1000:]))
+    symbol, follows = np.arange(lm.SYMBOLS), np.zeros((lm.SYMBOLS, lm.SYMBOLS))
+    np.add.at(follows, (ids[:-1], ids[1:]), 1)
+    start = parameters = lm.start_parameters(follows)
+    for seed in range(25):
+        total = lm.descended(parameters, [learn], symbol, seed)
+        parameters = (total[:-1] / total[-1]).astype(np.float32)
+    share = np.zeros((lm.SYMBOLS, lm.SYMBOLS), np.float32)
+    before, after = (lm.SubwordModel(p, symbol, share).score(*lm._flat_ids(rest["ids"])).mean() for p in (start, parameters))
+    assert after > 0.7 * before
