@@ -97,6 +97,15 @@ class Design:
                       np.concatenate([[0], np.cumsum(np.diff(self.first)[chosen])]), self.grades[chosen])
 
 
+def _flat(table: pa.Table) -> Design:
+    """Rows of ``grade`` and the lists ``buckets`` and ``shares``."""
+    if not table.num_rows:
+        return Design(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(1, np.int64), np.zeros(0, np.int64))
+    buckets, values = (np.concatenate([p.flatten().to_numpy() for p in table.column(c).chunks]) for c in ("buckets", "shares"))
+    sizes = np.concatenate([p.value_lengths().to_numpy() for p in table.column("buckets").chunks])
+    return Design(buckets, values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), table.column("grade").to_numpy())
+
+
 def labelled_design(docs: DataFrame, grades: DataFrame, fold: bool = False, rows: int = SAMPLE_ROWS,
                     key: str = "doc_id", text: str = "text") -> Design:
     """Features of whole labelled texts; ``grades`` has ``key`` and an integer ``grade``.
@@ -124,16 +133,10 @@ def labelled_design(docs: DataFrame, grades: DataFrame, fold: bool = False, rows
         return {"buckets": pa.ListArray.from_arrays(first, pa.array((found[order] & 0xFFFFFFFF).astype(np.int32))),
                 "shares": pa.ListArray.from_arrays(first, pa.array(values[order].astype(np.float32)))}
 
-    # In one order however the files are laid out; the rows are few.
-    table = (map_texts(sample, "of", "text", "buckets array<int>, shares array<float>", kernel)
-             .repartition(1).sortWithinPartitions("of").select("of.grade", "buckets", "shares").toArrow())
-    if not table.num_rows:
-        return Design(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(1, np.int64), np.zeros(0, np.int64))
-    parts = table.column("buckets").chunks, table.column("shares").chunks
-    buckets, values = (np.concatenate([p.flatten().to_numpy() for p in side]) for side in parts)
-    sizes = np.concatenate([p.value_lengths().to_numpy() for p in parts[0]])
-    design = Design(buckets, values, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), table.column("grade").to_numpy())
-    return design.common(max(2, table.num_rows // 400))
+    # In one order however the files are laid out.
+    design = _flat(map_texts(sample, "of", "text", "buckets array<int>, shares array<float>", kernel)
+                   .repartition(32, "of.at").sortWithinPartitions("of").select("of.grade", "buckets", "shares").toArrow())
+    return design.common(max(2, len(design.grades) // 400))
 
 
 def descend(loss_slope: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int = 100,
