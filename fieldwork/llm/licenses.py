@@ -3,12 +3,14 @@
 The automaton holds every run of words of the licence templates.  Streaming a
 text's words through it gives, at each word, the longest run of template words
 that ends there.  Long runs are chained, in template order, into spans that
-cover a template more or less completely.
+cover a template more or less completely.  Notices and whole licence texts have
+an automaton each, since a text's runs must be longer to mean anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -59,29 +61,41 @@ IDENTIFIERS = {"mit": ["MIT"], "apache-2": ["Apache-2.0"], "bsd": ["BSD-2-Clause
                "gpl-2": ["GPL-2.0"], "gpl-3": ["GPL-3.0"], "lgpl-2.1": ["LGPL-2.1"], "lgpl-3": ["LGPL-3.0"], "agpl-3": ["AGPL-3.0"],
                "cc0": ["CC0-1.0"], "cc-by": ["CC-BY-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"], "cc-by-nd": ["CC-BY-ND-4.0"],
                "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-nc-sa": ["CC-BY-NC-SA-4.0"], "cc-by-nc-nd": ["CC-BY-NC-ND-4.0"]}
-LEAST_RUN = 3  # words in a run that can be part of a span
+#: Words that a whole text must hold where another licence has nearly the same text (the Affero licence is of November).
+TEXT_TELLING = {"gpl-3": "29 june"}
+LEAST_RUN = 3  # words in a run that can be part of a notice
+LEAST_TEXT_RUN = 8  # words in a run that can be part of a whole licence text
 LEAST_COVER = 0.7  # share of a template's words that a span must hold
 SPAN = pa.struct([("label", pa.string()), ("phrase", pa.bool_()), ("first", pa.int64()), ("last", pa.int64()), ("cover", pa.float64())])
 
 
-class LicenseScanner:
-    """Generalised suffix automaton of templates, with the places where each state's words end."""
+def license_texts() -> dict[str, list[str]]:
+    """The whole texts of common licences, by label."""
+    return {file.name.removesuffix(".txt"): [file.read_text(encoding="utf-8")]
+            for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name) if file.name.endswith(".txt")}
 
-    def __init__(self, phrases: Mapping[str, Sequence[str]] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES,
-                 telling: Mapping[str, str] = TELLING, identifiers: Mapping[str, Sequence[str]] = IDENTIFIERS):
-        tagged = {label: [f"SPDX-License-Identifier: {name}" for name in names] for label, names in identifiers.items()}
-        entries = [(label, (phrase, exact), text) for phrase, exact, group in ((True, True, phrases), (False, True, tagged), (False, False, templates))
-                   for label, texts in group.items() for text in texts]
-        parsed = [Texts(pa.array([text])) for _, _, text in entries]
+
+class TemplateAutomaton:
+    """Generalised suffix automaton of templates, with the places where each state's words end.
+
+    ``entries`` have a label, whether the template is a phrase, whether only all
+    of its words count, and its text.  Runs have ``least_run`` words or more.
+    """
+
+    def __init__(self, entries: Sequence[tuple[str, bool, bool, str]], telling: Mapping[str, str], least_run: int):
+        self.least_run = least_run
+        parsed = [Texts(pa.array([text])) for *_, text in entries]
         hashed = [t.hashes(t.runs(ALPHANUMERIC), fold=True) for t in parsed]
         self.words = np.unique(np.concatenate(hashed))
         #: Label, whether it is a phrase, number of words, whether only all of them count.
-        self.entries = [(label, phrase, len(h), exact) for (label, (phrase, exact), _), h in zip(entries, hashed)]
+        self.entries = [(label, phrase, len(h), exact) for (label, phrase, exact, _), h in zip(entries, hashed)]
         #: Telling words before each place of each template.
-        marks = [Texts(pa.array([telling.get(label, "")])) for label, _, _ in entries]
+        marks = [Texts(pa.array([telling.get(label, "")])) for label, *_ in entries]
         self.telling = [np.cumsum([0, *np.isin(h, t.hashes(t.runs(ALPHANUMERIC), fold=True))]).tolist() for h, t in zip(hashed, marks)]
         self.next, self.link, self.length = [{}], [-1], [0]
         sequences = [np.searchsorted(self.words, h).tolist() for h in hashed]
+        #: Pairs of neighbours: a text's words that do not form one cannot be in the same run.
+        self.pairs = np.unique([a * len(self.words) + b for sequence in sequences for a, b in zip(sequence, sequence[1:])])
         for sequence in sequences:
             last = 0
             for word in sequence:
@@ -91,7 +105,7 @@ class LicenseScanner:
             state = 0
             for end, word in enumerate(sequence):
                 state = above = self.next[state][word]
-                while above > 0:
+                while self.length[above] >= least_run:
                     self.ends[above].append((number, end))
                     above = self.link[above]
             if self.entries[number][3]:
@@ -133,16 +147,16 @@ class LicenseScanner:
         found, state, length = [], 0, 0
         for end, word in enumerate(words, at):
             follow = self.next[state].get(word)
-            if follow is None and length >= LEAST_RUN:
+            if follow is None and length >= self.least_run:
                 found.append((end - 1, length, state))
             while follow is None and state:
                 state = self.link[state]
                 length = self.length[state]
                 follow = self.next[state].get(word)
             state, length = (follow, length + 1) if follow is not None else (0, 0)
-            if length >= LEAST_RUN and any(self.entries[n][2] <= length for n in self.whole[state]):
+            if length >= self.least_run and any(self.entries[n][2] <= length for n in self.whole[state]):
                 found.append((end, length, state))
-        if length >= LEAST_RUN:
+        if length >= self.least_run:
             found.append((at + len(words) - 1, length, state))
         return found
 
@@ -172,23 +186,58 @@ class LicenseScanner:
         return [{"label": self.entries[n][0], "phrase": self.entries[n][1], "first": first, "last": last, "cover": cover}
                 for (n, first), (last, cover) in sorted(done.items(), key=lambda x: (x[0][1], x[0][0]))]
 
+    def find(self, hashes: np.ndarray, first: np.ndarray) -> dict[int, list[dict]]:
+        """Spans of each text that has any; the words of text k begin at ``first[k]``."""
+        number = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        known = self.words[number] == hashes
+        pair = number[:-1] * len(self.words) + number[1:]
+        joined = known[:-1] & known[1:] & (self.pairs[np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)] == pair)
+        cuts = first[(first > 0) & (first < len(hashes))]
+        joined[cuts - 1] = False  # no run crosses from text to text
+        edges = np.flatnonzero(np.diff(joined.astype(np.int8), prepend=0, append=0))
+        begin, end = edges[::2], edges[1::2] + 1
+        keep = end - begin >= self.least_run
+        begin, end = begin[keep], end[keep]
+        runs: dict[int, list] = {}
+        for a, b, text in zip(begin.tolist(), end.tolist(), (np.searchsorted(first, begin, side="right") - 1).tolist()):
+            if found := self._runs(number[a:b].tolist(), a - int(first[text])):
+                runs.setdefault(text, []).extend(found)
+        return {text: spans for text, found in runs.items() if (spans := self.spans(found))}
+
+
+def _closest(spans: list[dict]) -> list[dict]:
+    """Of spans that overlap, the one that covers its template best."""
+    kept: list[dict] = []
+    for span in sorted(spans, key=lambda s: (s["first"], -s["cover"])):
+        if not kept or span["first"] > kept[-1]["last"]:
+            kept.append(span)
+        elif span["cover"] > kept[-1]["cover"]:
+            kept[-1] = span
+    return kept
+
+
+class LicenseScanner:
+    """Finds phrases, notices, identifiers and whole licence texts."""
+
+    def __init__(self, phrases: Mapping[str, Sequence[str]] = PHRASES, templates: Mapping[str, Sequence[str]] = TEMPLATES,
+                 telling: Mapping[str, str] = TELLING, identifiers: Mapping[str, Sequence[str]] = IDENTIFIERS,
+                 texts: Mapping[str, Sequence[str]] | None = None):
+        tagged = {label: [f"SPDX-License-Identifier: {name}" for name in names] for label, names in identifiers.items()}
+        texts = license_texts() if texts is None else texts
+        entries = lambda group, phrase, exact: [(label, phrase, exact, text) for label, some in group.items() for text in some]
+        self.notices = TemplateAutomaton(entries(phrases, True, True) + entries(tagged, False, True) + entries(templates, False, False),
+                                         telling, LEAST_RUN)
+        self.texts = TemplateAutomaton(entries(texts, False, False), TEXT_TELLING, LEAST_TEXT_RUN) if texts else None
+
     def scan(self, column: pa.Array) -> dict:
         """Number of words and licence spans of each text of an Arrow array."""
         texts = Texts(column)
         words = texts.runs(ALPHANUMERIC)
         hashes = texts.hashes(words, fold=True)
-        number = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        known = self.words[number] == hashes
-        edges = np.flatnonzero(np.diff(known.astype(np.int8), prepend=0, append=0))
-        cuts = np.unique(np.concatenate([edges, words.first]))  # runs of known words, cut where texts end
-        begin, end = cuts[:-1], cuts[1:]
-        keep = (end - begin >= LEAST_RUN) & (known[np.minimum(begin, len(known) - 1)] if len(known) else False)
-        owner = np.searchsorted(words.first, begin, side="right") - 1
-        runs: dict[int, list] = {}
-        for a, b, text in zip(begin[keep].tolist(), end[keep].tolist(), owner[keep].tolist()):
-            if found := self._runs(number[a:b].tolist(), a - int(words.first[text])):
-                runs.setdefault(text, []).extend(found)
-        return {"n_words": words.counts, "spans": pa.array([self.spans(runs[i]) if i in runs else [] for i in range(len(texts))], pa.list_(SPAN))}
+        found = self.notices.find(hashes, words.first)
+        for text, spans in (self.texts.find(hashes, words.first) if self.texts else {}).items():
+            found[text] = sorted(found.get(text, []) + _closest(spans), key=lambda s: s["first"])
+        return {"n_words": words.counts, "spans": pa.array([found.get(i, []) for i in range(len(texts))], pa.list_(SPAN))}
 
 
 def license_spans(docs: DataFrame, scanner: LicenseScanner | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:

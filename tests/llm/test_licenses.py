@@ -38,3 +38,31 @@ def test_phrases_are_found_at_every_place():
         want = {(label, k) for label, phrases in licenses.PHRASES.items() for phrase in phrases
                 for k in range(len(split)) if split[k: k + len(phrase.split())] == phrase.split()}
         assert {(s["label"], s["first"]) for s in found if s["phrase"]} == want
+
+
+def labels(texts: list[str]) -> list[set[str]]:
+    return [{s["label"] for s in found} for found in licenses.LicenseScanner().scan(pa.array(texts))["spans"].to_pylist()]
+
+
+def test_whole_texts_are_found_inside_others_and_with_changes():
+    draw, known = np.random.default_rng(8), licenses.license_texts()
+    for label, (text,) in known.items():
+        body = text.split()
+        for at in draw.integers(len(body) // 4, len(body), len(body) // 60):
+            body[at] = "changed"
+        before = " ".join(f"w{k}" for k in draw.integers(0, 9999, 500))
+        found = licenses.LicenseScanner(phrases={}, templates={}, identifiers={"none": ["none"]}).scan(
+            pa.array([f"{before} {' '.join(body)} {before}", " ".join(body[: len(body) // 2]), before]))["spans"].to_pylist()
+        assert [s["label"] for s in found[0]] == [label] and found[1] == found[2] == []
+        assert 500 <= found[0][0]["first"] < 530 and 0.7 <= found[0][0]["cover"] < 1
+
+
+def test_a_text_like_another_licence_gets_the_closest_label():
+    known = licenses.license_texts()
+    assert "lgpl-2" not in labels(known["lgpl-2.1"])[0] and "lgpl-2.1" not in labels(known["lgpl-2"])[0]
+    # The Affero licence's text differs from the general one's by its title, date and one section; made up from it for the test.
+    affero = known["gpl-3"][0].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC").replace("GNU General Public", "GNU Affero General Public").replace(
+        "29 June 2007", "19 November 2007")
+    assert labels([affero]) == [{"agpl-3"}]
+    two_clauses = re.sub(r"3\. Neither.*?permission\.", "", known["bsd"][0], flags=re.S)
+    assert labels([two_clauses]) == [{"bsd"}]
