@@ -35,6 +35,11 @@ Folding a merge table that has collected many batches into a new table
     python -m fieldwork.plans.cli compact-weather TABLE NEW_TABLE
     python -m fieldwork.plans.cli compact-incidents TABLE NEW_TABLE
 
+Storing the latest row per key of a stream's table, so that readers need
+only the changes since (``--keys`` names the key columns, such as ``token``):
+
+    python -m fieldwork.plans.cli snapshot-changelog TABLE NEW_TABLE --keys COLUMN...
+
 Streams over a folder of arriving Parquet files (``--checkpoint`` keeps
 progress; ``--once`` drains what has arrived and stops):
 
@@ -68,6 +73,7 @@ REQUIRED = {
     "incident-totals": ["quarantine"],
     "temperature-report": ["quarantine"],
     "kml-by-landmark": ["landmarks"],
+    "snapshot-changelog": ["keys"],
     "merge-token-counts": ["batch_id"],
     "merge-weather": ["batch_id"],
     "merge-incidents": ["batch_id"],
@@ -91,6 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--geocoded", action="store_true")
     parser.add_argument("--landmarks")
     parser.add_argument("--batch-id")
+    parser.add_argument("--keys", nargs="+")
     parser.add_argument("--checkpoint")
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--parts", type=int)
@@ -150,6 +157,8 @@ def main(argv: list[str] | None = None) -> None:
             merge.open_table(spark, a.input), a.output),
         "compact-incidents": lambda: merge.compact_incident_lines(
             merge.open_table(spark, a.input), a.output),
+        "snapshot-changelog": lambda: streams.snapshot_changelog(
+            merge.open_table(spark, a.input), a.keys, a.output),
         "stream-word-count": lambda: stream(streams.start_word_count(
             spark, a.input, a.output, a.checkpoint, available_now=a.once)),
         "stream-line-alerts": lambda: stream(streams.start_line_alerts(

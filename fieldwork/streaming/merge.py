@@ -39,7 +39,9 @@ def merge_token_counts(table: BatchTable, lines: DataFrame, batch_id) -> None:
     batch.  A batch therefore stores (token, n, files): its occurrences and
     the number of its files holding the token, and both add up over
     batches.  The names of its files are part of the same write, so a job
-    stopped at any point has stored both or neither.
+    stopped at any point has stored both or neither.  They lie in Parquet files
+    of their own, without tokens; looking them up passes over the files of
+    counts by their statistics.
     """
     if table.is_folded(batch_id):
         return
@@ -80,10 +82,13 @@ def compact_token_counts(table: BatchTable, path: str) -> BatchTable:
 
 def _first_copy(rows: DataFrame, text: str, row_id: str, arrived: str,
                 carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per text: the earliest arrival, smallest id at it, carried fields, copies."""
+    """Per text: the earliest arrival, smallest id at it, carried fields, copies.
+
+    Rows are grouped by a hash first, so that sorting them rarely compares texts.
+    """
     first = F.min(F.struct(F.col(arrived).alias("t"), F.col(row_id).alias("id"),
                            *[F.col(c) for c in carry]))
-    return (rows.groupBy(text)
+    return (rows.groupBy(F.xxhash64(text).alias("_hash"), text)
             .agg(first.alias("_first"), F.sum("copies").cast("long").alias("copies"))
             .select(text, "_first.*", "copies"))
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fieldwork.operators import text as T
+from fieldwork.plans import cli
 from fieldwork.sources.tables import corpus_text
 from fieldwork.streaming import jobs, merge
 from fieldwork.streaming.storage import BatchTable
@@ -207,3 +208,38 @@ def test_counts_and_file_names_are_stored_in_one_write(spark, scratch, monkeypat
     lines = spark.createDataFrame([("f", "a b a")], "file_name string, line string")
     merge.merge_token_counts(merge.open_table(spark, os.path.join(scratch, "t")), lines, 0)
     assert sorted(map(tuple, *writes), key=str) == [("a", 2, 1, None), ("b", 1, 1, None), (None, None, None, "f")]
+
+
+def test_names_of_merged_files_lie_apart_from_counts(spark, scratch):
+    path = os.path.join(scratch, "t")
+    table = merge.open_table(spark, path)
+    merge.merge_token_counts(table, corpus(spark, made_up_lines()), 0)
+    kinds = (table.read().groupBy(F.input_file_name().alias("file"))
+             .agg(F.count("token").alias("counts"), F.count("file_name").alias("names")).collect())
+    assert all(r.counts == 0 or r.names == 0 for r in kinds) and sum(r.names for r in kinds) == 6
+    plan = merge._merged_files(table.read())._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PushedFilters: [IsNull(token)]" in plan
+
+
+def test_snapshot_from_the_command_line(spark, scratch):
+    new = lambda name: os.path.join(scratch, name)
+    log = BatchTable(spark, new("log"))
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)]]):
+        log.write(spark.createDataFrame(rows, "token string, n long"), batch)
+    cli.main(["snapshot-changelog", new("log"), new("snapshot"), "--keys", "token"])
+    assert sorted(tuple(r) for r in jobs.word_count_table(spark, new("log"), new("snapshot")).collect()) == [("a", 3), ("b", 1)]
+
+
+def test_streams_go_on_after_a_restart(spark, scratch):
+    import datetime
+    new = lambda name: os.path.join(scratch, name)
+    year = lambda y, tenths: "0" * 4 + "123456" + "99999" + y + "0" * 68 + f"{tenths:+05d}" + "1" + "0" * 10
+    arrivals = [[(1, year("1901", 100)), (2, year("1901", -30))], [(3, year("1901", 250)), (4, year("1902", 5))]]
+    for number, rows in enumerate(arrivals):
+        stamped = [(i, "f", line, datetime.datetime(2026, 1, 1 + number)) for i, line in rows]
+        spark.createDataFrame(stamped, "record_id long, file_name string, line string, loaded_at timestamp_ntz").write.mode("append").parquet(new("in"))
+        for _ in range(2):  # the second run finds nothing new
+            jobs.start_temperature_extremes(spark, new("in"), new("table"), new("checkpoint")).awaitTermination()
+    got = {r.year: tuple(r) for r in jobs.temperature_extremes_table(spark, new("table")).collect()}
+    assert set(got) == {"1901", "1902"} and {-30, 250} <= set(got["1901"]) and 5 in got["1902"]
