@@ -210,3 +210,40 @@ def late_arrivals(records: DataFrame, late_days: int) -> DataFrame:
     once = records.groupBy("line", "station", "year", "observed").agg(F.min("loaded_at").alias("arrived"))
     late = F.col("arrived") > F.col("observed") + F.make_dt_interval(F.lit(late_days))
     return once.groupBy("station", "year").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(late).alias("n_late"))
+
+
+def missing_estimates(timed: DataFrame, block_minutes: int = 60 * 24 * 366) -> DataFrame:
+    """(record_id, station, est_tenths, gap_minutes): a value for every missing reading.
+
+    ``timed`` has record_id, station, ``minute`` (counted from any fixed
+    time), ``is_missing`` and ``tenths``, the reading where it is valid, else
+    NULL.  Valid readings of one minute act as their mean.  The estimate lies
+    on the straight line between the valid readings just before and after,
+    ``gap_minutes`` apart; it is NULL where either is lacking.
+
+    A station's series is cut into blocks of ``block_minutes``.  Windows
+    look for the nearest readings inside a block, which has at most one row a
+    minute; blocks take what lies beyond their ends from a table with one row
+    per block.
+    """
+    series = (timed.filter(F.col("is_missing") | F.col("tenths").isNotNull())
+              .groupBy("station", "minute")
+              .agg(F.avg("tenths").alias("mean"), F.max("is_missing").alias("is_missing"))
+              .withColumn("block", F.floor(F.col("minute") / block_minutes))
+              .withColumn("reading", F.when(F.col("mean").isNotNull(), F.struct("minute", "mean"))))
+    blocks = series.groupBy("station", "block").agg(F.min("reading").alias("first"), F.max("reading").alias("last"))
+    earlier = Window.partitionBy("station").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("station").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = blocks.select("station", "block", F.last("last", True).over(earlier).alias("earlier"),
+                           F.last("first", True).over(later).alias("later"))
+    so_far = lambda order: Window.partitionBy("station", "block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    nearest = (series.withColumn("before", F.last("reading", True).over(so_far(F.col("minute"))))
+               .withColumn("after", F.last("reading", True).over(so_far(F.desc("minute"))))
+               .filter("is_missing").join(beyond, ["station", "block"])
+               .select("station", "minute", F.coalesce("before", "earlier").alias("a"), F.coalesce("after", "later").alias("b")))
+    gap = F.col("b.minute") - F.col("a.minute")
+    slope = (F.col("b.mean") - F.col("a.mean")) / gap
+    estimates = nearest.select("station", "minute", gap.alias("gap_minutes"), F.when(gap == 0, F.col("a.mean")).otherwise(
+        F.col("a.mean") + slope * (F.col("minute") - F.col("a.minute"))).alias("est_tenths"))
+    return (timed.filter("is_missing").join(estimates, ["station", "minute"])
+            .select("record_id", "station", "est_tenths", "gap_minutes"))

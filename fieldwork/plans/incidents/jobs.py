@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions.fields import date_of_report, hour_of_time, xml_escape, year_of_date
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M, distance_m
-from fieldwork.operators import clustering, near_repeats, proximity, ranking
+from fieldwork.operators import clustering, near_repeats, places, proximity, ranking
 from fieldwork.operators.numbering import number_rows
 from fieldwork.sinks import kml
 from fieldwork.sinks.text import write_key_value
@@ -355,6 +355,25 @@ def near_repeat_assaults(spark: SparkSession, folder: str) -> DataFrame:
     return near_repeats.near_repeats(placed)
 
 
+def locate_unplaced_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """(row_id, address, n_placed, x_est, y_est): reports without usable
+    coordinates, with the place of other reports from the same address."""
+    reports = src.without_headers(_view(spark, folder, fields=["row_id", "offense", "x", "y", "street"]))
+    return places.located_by_address(reports.withColumn("address", F.lower("street")))
+
+
+def assault_watch_sites(spark: SparkSession, folder: str, most: int = 10,
+                        radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """(site_rank, sx, sy, n_new, n_all): sites from which a watch over the
+    radius would have covered the most aggravated assaults.
+
+    Coordinates from 0 down or from 10,000,000 feet up are taken for mistakes.
+    """
+    assaults = src.with_offense(_view(spark, folder, fields=["offense", "x", "y"]), ASSAULT)
+    in_range = [(F.col(c) > 0) & (F.col(c) < 10_000_000) for c in ("x", "y")]
+    return places.watch_sites(assaults.filter(in_range[0] & in_range[1]), most, radius_m)
+
+
 def assaults_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """(band_c, n_days, n_assaults, assaults_per_day): aggravated assaults on
     cold and hot days, in bands of 5 degrees Celsius.

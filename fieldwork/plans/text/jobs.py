@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.fields import trim_control
-from fieldwork.operators import plays, ranking, search, sketches
+from fieldwork.operators import plays, ranking, search, sketches, vocabulary
 from fieldwork.operators import text as T
 from fieldwork.sinks.text import write_key_value
 from fieldwork.sources.tables import corpus_text, read_corpus, read_table
@@ -182,6 +182,19 @@ def speaker_word_totals(spark: SparkSession, folder: str) -> DataFrame:
     return plays.speaker_totals(read_corpus(spark, folder))
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """(first_word, second_word, n, n_first, n_second, score): the set phrases
+    of the corpus, neighbouring words that meet far more often than by chance."""
+    return vocabulary.collocations(vocabulary.word_pairs(read_corpus(spark, folder)))
+
+
+def likely_misprints(spark: SparkSession, folder: str, ratio: int = 100) -> DataFrame:
+    """(word, n, correction, n_correction): rare words one letter away from a
+    word at least ``ratio`` times as frequent, whatever their case."""
+    words = T.words(read_corpus(spark, folder)).select(F.lower("word").alias("word"))
+    return vocabulary.likely_misprints(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ratio)
+
+
 # --- exports taking input and output paths ---------------------------------
 
 

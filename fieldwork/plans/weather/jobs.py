@@ -144,6 +144,20 @@ def weather_late_arrivals(spark: SparkSession, folder: str, late_days: int = 90)
     return W.late_arrivals(timed.filter(F.col("observed").isNotNull()), late_days)
 
 
+def missing_temperature_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """(record_id, station, est_tenths, gap_minutes): fill the gaps of each
+    station's series from the valid readings just before and after them.
+
+    One row per record without a reading; records without a real date and
+    time are left out.
+    """
+    parsed = src.parse_records(_records(spark, folder)).filter(F.col("reason").isNull())
+    timed = parsed.select("record_id", "station", src.minute_of(src.observed_time()).alias("minute"),
+                          (F.col("temp_tenths") == src.MISSING_TENTHS).alias("is_missing"),
+                          F.when(src.is_valid(), F.col("temp_tenths")).alias("tenths"))
+    return W.missing_estimates(timed.filter(F.col("minute").isNotNull()))
+
+
 # --- exports taking input and output paths ---------------------------------
 
 

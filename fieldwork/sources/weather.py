@@ -77,6 +77,12 @@ def observed_time(line: str = "line") -> Column:
     return F.when(_slice(c, 15, 27).rlike(r"^[0-9]{12}\z"), time)
 
 
+def minute_of(time: str | Column) -> Column:
+    """Minutes from 1970 to a time without zone."""
+    t = F.col(time) if isinstance(time, str) else time
+    return F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
+
+
 def is_within(latitude: float, longitude: float, degrees: float, line: str = "line") -> Column:
     """Whether a station lies at most ``degrees`` from a point in latitude and in longitude."""
     tests = []
