@@ -15,14 +15,17 @@ the same changelog partition, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M, distance_m
 from fieldwork.operators import text as T
+from fieldwork.operators.recent import with_recent_count
 from fieldwork.plans.incidents.jobs import (ASSAULT, NEAR_LABEL, ROBBERY,
                                             TOTAL_LABEL)
 from fieldwork.sources import incidents as isrc
@@ -229,3 +232,52 @@ def incident_table(spark: SparkSession, table_path: str) -> DataFrame:
     return BatchTable(spark, table_path).read(
         "row_id long, x double, y double, time string, street string, offense string, date string, "
         "tract string").drop(BATCH_COLUMN)
+
+
+# --- assault surges --------------------------------------------------------------
+
+REPORT_COLUMNS = "row_id long, tract string, received_at timestamp_ntz"
+
+
+def _first_arrival(line: tuple[str], copies: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The first copy of a line that has not arrived before, else nothing."""
+    order = ["received_at", "row_id"]
+    first = pd.concat([part.nsmallest(1, order) for part in copies]).nsmallest(1, order)
+    if not seen.exists:
+        seen.update((True,))
+        yield first[["row_id", "tract", "received_at"]]
+
+
+def start_assault_surges(spark: SparkSession, source: str, table_path: str, reports_path: str,
+                         checkpoint: str, days: int = 28, available_now: bool = True,
+                         files_per_batch: int = 32) -> StreamingQuery:
+    """With each arriving aggravated assault, how many its census tract had in the last ``days``.
+
+    Lines sent again count once, when the first copy arrives; the state store
+    remembers which lines came.  Reports are kept at ``reports_path``, where
+    each micro-batch looks up the last ``days`` before its own.  Micro-batches
+    follow each other in order of arrival; the rows of one may have any order.
+    """
+    reports, counts = BatchTable(spark, reports_path), BatchTable(spark, table_path)
+
+    def sink(arrived: DataFrame, batch_id: int) -> None:
+        reports.write(arrived, batch_id)
+        batch = F.col(BATCH_COLUMN).cast("long")
+        stored = reports.read(REPORT_COLUMNS).filter(batch <= batch_id)
+        since = stored.filter(batch == batch_id).agg(F.min("received_at")).first()[0]
+        if since is not None:
+            recent = stored.filter(F.col("received_at") >= F.lit(since) - F.make_dt_interval(F.lit(days)))
+            counted = with_recent_count(recent, "tract", "received_at", "row_id", days)
+            counts.write(counted.filter(batch == batch_id).drop(BATCH_COLUMN), batch_id)
+
+    lines = isrc.parse_reports(arriving(spark, source, INCIDENT_SCHEMA, files_per_batch),
+                               keep=("row_id", "line", "received_at"), fields=["offense", "tract"])
+    assaults = isrc.with_offense(lines, ASSAULT).filter(F.col("tract").isNotNull())
+    first = (assaults.select("line", "row_id", "tract", "received_at").groupBy("line")
+             .applyInPandasWithState(_first_arrival, REPORT_COLUMNS, "seen boolean", "append", "NoTimeout"))
+    return _start(first, "assault_surges", checkpoint, available_now, "append", sink)
+
+
+def assault_surges_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """(row_id, tract, received_at, n_recent) as written by :func:`start_assault_surges`."""
+    return BatchTable(spark, table_path).read(f"{REPORT_COLUMNS}, n_recent long").drop(BATCH_COLUMN)
