@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.operators.rows import project_once
+
 # A whole word (group 1) with only spaces between it and the next word (group 2).
 NEIGHBOURS = r"(?<![A-Za-z])([A-Za-z]++)(?= ++([A-Za-z]++))"
 # Score that chance alone exceeds once in a thousand pairs (chi-squared, one degree of freedom).
@@ -27,12 +29,14 @@ def collocations(pairs: DataFrame, least: int = 5, above: float = CHANCE_SCORE)
     and second words.  All totals follow from the counts of distinct pairs,
     so occurrences are combined before they are shuffled, once.
     """
-    counts = pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+    # The joins below would put this filter before some of the counts alone, which then could not share one shuffle.
+    whole = pairs.filter(F.col("first_word").isNotNull() & F.col("second_word").isNotNull())
+    counts = whole.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
     total = counts.select(F.sum("n").cast("double")).scalar()
     firsts = counts.groupBy("first_word").agg(F.sum("n").alias("n_first"))
     seconds = counts.groupBy("second_word").agg(F.sum("n").alias("n_second"))
-    table = (counts.filter(F.col("n") >= least).join(firsts, "first_word").join(seconds, "second_word")
-             .withColumn("_total", total)
+    joined = counts.filter(F.col("n") >= least).join(firsts, "first_word").join(seconds, "second_word")
+    table = (project_once(joined, "first_word", "second_word", "n", "n_first", "n_second", total.alias("_total"))
              .withColumn("_excess", F.col("n") - F.col("n_first") * (F.col("n_second") / F.col("_total"))))
     n, first, second, every, excess = (F.col(c) for c in ("n", "n_first", "n_second", "_total", "_excess"))
     score = 2 * (_cell(n, first, second, every, excess) + _cell(first - n, first, every - second, every, -excess)
