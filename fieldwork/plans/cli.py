@@ -48,6 +48,7 @@ progress; ``--once`` drains what has arrived and stops):
     python -m fieldwork.plans.cli stream-temperature-extremes SOURCE TABLE --checkpoint CK --quarantine Q [--once]
     python -m fieldwork.plans.cli stream-offense-totals SOURCE TABLE --checkpoint CK [--once]
     python -m fieldwork.plans.cli stream-incident-ingest SOURCE TABLE --checkpoint CK --quarantine Q [--once]
+    python -m fieldwork.plans.cli stream-assault-surges SOURCE TABLE --checkpoint CK --reports R [--once]
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so
 ``spark-submit`` settings apply.
@@ -82,6 +83,7 @@ REQUIRED = {
     "stream-temperature-extremes": ["checkpoint", "quarantine"],
     "stream-offense-totals": ["checkpoint"],
     "stream-incident-ingest": ["checkpoint", "quarantine"],
+    "stream-assault-surges": ["checkpoint", "reports"],
 }
 
 
@@ -99,6 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--batch-id")
     parser.add_argument("--keys", nargs="+")
     parser.add_argument("--checkpoint")
+    parser.add_argument("--reports")
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--parts", type=int)
     parser.add_argument("--text", action="store_true")
@@ -172,6 +175,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, a.input, a.output, a.checkpoint, available_now=a.once)),
         "stream-incident-ingest": lambda: stream(streams.start_incident_ingest(
             spark, a.input, a.output, a.quarantine, a.checkpoint, available_now=a.once)),
+        "stream-assault-surges": lambda: stream(streams.start_assault_surges(
+            spark, a.input, a.output, a.reports, a.checkpoint, available_now=a.once)),
     }
     if a.job not in runs:
         parser.error(f"unknown job {a.job!r}; one of {', '.join(runs)}")
