@@ -15,13 +15,11 @@ the same changelog partition, so nothing is lost or counted twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from fieldwork.functions.geo import DEFAULT_CENTER, DEFAULT_RADIUS_M, distance_m
 from fieldwork.operators import text as T
@@ -239,13 +237,11 @@ def incident_table(spark: SparkSession, table_path: str) -> DataFrame:
 REPORT_COLUMNS = "row_id long, tract string, received_at timestamp_ntz"
 
 
-def _first_arrival(line: tuple[str], copies: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-    """The first copy of a line that has not arrived before, else nothing."""
-    order = ["received_at", "row_id"]
-    first = pd.concat([part.nsmallest(1, order) for part in copies]).nsmallest(1, order)
-    if not seen.exists:
-        seen.update((True,))
-        yield first[["row_id", "tract", "received_at"]]
+def _first_copies(reports: DataFrame) -> DataFrame:
+    """Of the reports with the same ``digest``, the one that arrived first; unknown times and ids come last."""
+    order = [F.col("received_at").isNull(), F.col("received_at"), F.col("row_id").isNull(), F.col("row_id")]
+    first = F.min_by(F.struct("row_id", "tract", "received_at"), F.struct(*order))
+    return reports.groupBy("digest").agg(first.alias("first")).select("digest", "first.*")
 
 
 def start_assault_surges(spark: SparkSession, source: str, table_path: str, reports_path: str,
@@ -253,17 +249,19 @@ def start_assault_surges(spark: SparkSession, source: str, table_path: str, repo
                          files_per_batch: int = 32) -> StreamingQuery:
     """With each arriving aggravated assault, how many its census tract had in the last ``days``.
 
-    Lines sent again count once, when the first copy arrives; the state store
-    remembers which lines came.  Reports are kept at ``reports_path``, where
-    each micro-batch looks up the last ``days`` before its own.  Micro-batches
-    follow each other in order of arrival; the rows of one may have any order.
+    Lines sent again count once, when the first copy arrives.  Reports are kept
+    at ``reports_path`` with a digest of their line, by which each micro-batch
+    leaves out the lines that came before it, and where it looks up the last
+    ``days`` before its own.  Micro-batches follow each other in order of
+    arrival; the rows of one may have any order.
     """
     reports, counts = BatchTable(spark, reports_path), BatchTable(spark, table_path)
 
     def sink(arrived: DataFrame, batch_id: int) -> None:
-        reports.write(arrived, batch_id)
-        batch = F.col(BATCH_COLUMN).cast("long")
-        stored = reports.read(REPORT_COLUMNS).filter(batch <= batch_id)
+        batch, columns = F.col(BATCH_COLUMN).cast("long"), f"digest binary, {REPORT_COLUMNS}"
+        known = reports.read(columns).filter(batch < batch_id).select("digest")
+        reports.write(_first_copies(arrived).join(known, "digest", "left_anti"), batch_id)
+        stored = reports.read(columns).filter(batch <= batch_id).drop("digest")
         since = stored.filter(batch == batch_id).agg(F.min("received_at")).first()[0]
         if since is not None:
             recent = stored.filter(F.col("received_at") >= F.lit(since) - F.make_dt_interval(F.lit(days)))
@@ -273,9 +271,8 @@ def start_assault_surges(spark: SparkSession, source: str, table_path: str, repo
     lines = isrc.parse_reports(arriving(spark, source, INCIDENT_SCHEMA, files_per_batch),
                                keep=("row_id", "line", "received_at"), fields=["offense", "tract"])
     assaults = isrc.with_offense(lines, ASSAULT).filter(F.col("tract").isNotNull())
-    first = (assaults.select("line", "row_id", "tract", "received_at").groupBy("line")
-             .applyInPandasWithState(_first_arrival, REPORT_COLUMNS, "seen boolean", "append", "NoTimeout"))
-    return _start(first, "assault_surges", checkpoint, available_now, "append", sink)
+    arrived = assaults.select(F.unhex(F.sha2("line", 256)).alias("digest"), "row_id", "tract", "received_at")
+    return _start(arrived, "assault_surges", checkpoint, available_now, "append", sink)
 
 
 def assault_surges_table(spark: SparkSession, table_path: str) -> DataFrame:

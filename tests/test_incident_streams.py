@@ -51,6 +51,21 @@ def test_each_assault_is_counted_with_those_of_the_last_four_weeks(spark, scratc
     assert set(got) == want and len(got) == len(want) > 30 and max(r[3] for r in got) > 5
 
 
+def test_lines_sent_again_need_no_state_for_each_line(spark, scratch):
+    rows, queries = made_up_reports(60), []
+    again = [(1000 + r[0], r[1], r[2], START + dt.timedelta(days=40)) for r in rows]  # all lines once more, later
+
+    def start(arrivals):
+        queries.append(jobs.start_assault_surges(spark, arrivals, f"{scratch}/table", f"{scratch}/reports", f"{scratch}/checkpoint"))
+        return queries[-1]
+
+    in_deliveries(spark, scratch, [r for r in rows if r[3] < START + dt.timedelta(days=30)], start)
+    before = sorted(jobs.assault_surges_table(spark, f"{scratch}/table").collect())
+    in_deliveries(spark, scratch, [r for r in again if r[2] in {x[2] for x in rows if x[3] < START + dt.timedelta(days=30)}], start)
+    assert before and sorted(jobs.assault_surges_table(spark, f"{scratch}/table").collect()) == before
+    assert not any(p["stateOperators"] for q in queries for p in q.recentProgress)
+
+
 def test_recent_rows_of_a_busy_group(spark):
     times = [START + dt.timedelta(hours=6 * (k // 3)) for k in range(300)]
     table = spark.createDataFrame([(k, "g", t) for k, t in enumerate(times)], "id long, g string, t timestamp_ntz")
