@@ -235,6 +235,15 @@ def test_attention_gradient_is_the_slope_of_the_loss():
         assert (losses[0] - losses[1]) / 0.02 == pytest.approx(slope[at], rel=0.05)
 
 
+def test_tasks_that_read_packed_ids_let_go_of_the_encoder(vocabulary):
+    lm = language_model
+    subwords.subwords(vocabulary)
+    batch = pa.record_batch([lm._packed(np.arange(9), np.array([0, 4, 4, 9])), pa.array([1, 2, 3])], ["ids", "of"])
+    got = [(b["ids"].to_pylist(), lm._flat_ids(b["ids"])[0].tolist()) for b in lm._unpacked([batch, batch.slice(1), batch.slice(0, 0)])]
+    assert got == [([[0, 1, 2, 3], [], [4, 5, 6, 7, 8]], list(range(9))), ([[], [4, 5, 6, 7, 8]], [4, 5, 6, 7, 8])]
+    assert subwords.subwords.cache_info().currsize == 0
+
+
 def test_attention_is_trained_on_every_window():
     lm, draw = language_model, np.random.default_rng(3)
     sizes = [0, 5, lm.SCORED, 3 * lm.SCORED] * 50
