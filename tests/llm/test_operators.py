@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from fieldwork.llm import (graded_quality, language_model, licenses, mixing, near_duplicates, quality_rules, sharding,
                            subwords, token_sections, vectors)
+from fieldwork.llm.flat import SLICE_BYTES, small_batches
 
 # Texts made up for the tests.
 ODD = [None, "", " \n\t", "one", "Ünïcode\x1cwörds — don't 123 <|endoftext|> x", "a a a a\na a a a\na a a a",
@@ -244,6 +245,32 @@ def test_tasks_that_read_packed_ids_let_go_of_the_encoder(vocabulary):
     assert subwords.subwords.cache_info().currsize == 0
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["n"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, texts = spark.conf.get(setting), spark.range(0, 1000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    with small_batches(spark):
+        most = texts.mapInArrow(sizes, "n long").agg(F.max("n")).first()[0]
+    assert most < SLICE_BYTES + 20_000 and spark.conf.get(setting) == before
+
+
+def test_parts_do_not_depend_on_how_batches_were_cut():
+    sizes = [3, 0, 4, 25, 0, 0, 9, 1, 2, 2, 10, 0, 5]
+    whole = pa.record_batch([pa.array([[k] * n for k, n in enumerate(sizes)], pa.list_(pa.int32()))], ["ids"])
+    for rows in (1, 2, 5, len(sizes)):
+        parts = language_model._id_slices((whole.slice(k, rows) for k in range(0, len(sizes), rows)), 10)
+        assert [[len(x) for x in part["ids"].to_pylist()] for part in parts] == [[3, 0, 4], [25], [0, 0, 9], [1, 2, 2], [10], [0, 5]]
+
+
+def test_scoring_has_ended_when_scores_are_joined(docs, vocabulary, capsys):
+    language_model.score_documents(docs, vocabulary, F.col("doc_id") % 5 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "MapInArrow" not in plan
+
+
 def test_attention_is_trained_on_every_window():
     lm, draw = language_model, np.random.default_rng(3)
     sizes = [0, 5, lm.SCORED, 3 * lm.SCORED] * 50
