weather_report_from_files: remove the carriage return of a text line once

Symptom: the yearly report of a folder of text files took 602 CPU seconds a GB (1,250,000 lines), most of it in one stage that reads the files.
Evidence: the filter on parsed fields held eight copies of the regular expression that removes a trailing carriage return, since the optimizer put it wherever the line was used; that stage took 22 task seconds.
Fix: both readers of text files remove it in a step of its own, so filters use the finished line; odd bytes and repeated carriage returns read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 512 -> 260 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2224 -> 979 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 31.02 -> 31.02 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 520 -> 257 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 5.17 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,7 @@ position is rebuilt without moving any line:
 
 Only LF ends a line; one carriage return before it is removed, so CR LF
 files read the same as LF files.  Blank lines are rows; nothing is trimmed.
+The removal runs once per line, however often later filters use the line.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldwork.functions.text import strip_trailing_cr
+from fieldwork.operators.rows import project_once
 
 
 def _root_fragment(folder: str) -> str:
@@ -44,8 +46,8 @@ def read_lines(spark: SparkSession, path: str, text: bool = False,
         return spark.read.parquet(path)
     if row_id:
         return read_text_folder(spark, path).withColumn(row_id, F.struct("file_name", "line_no"))
-    return (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-            .select(strip_trailing_cr("value").alias("line")))
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    return project_once(raw, strip_trailing_cr("value").alias("line"))
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +70,11 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     # File paths come as URIs: decode %XX escapes, keeping '+' literal.
     path = F.try_url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring(path, F.instr(path, root) + F.lit(len(root)), F.lit(1 << 30))
-    return (raw.join(offsets.select("path", "split_start", "first_seq",
-                                    "lines_before"),
-                     ["path", "split_start"])
+    lines = project_once(raw, "path", "split_start", "row_seq", strip_trailing_cr("line").alias("line"))
+    return (lines.join(offsets.select("path", "split_start", "first_seq",
+                                      "lines_before"),
+                       ["path", "split_start"])
             .select(rel.alias("file_name"),
                     (F.col("lines_before") + F.col("row_seq")
                      - F.col("first_seq") + 1).cast("int").alias("line_no"),
-                    strip_trailing_cr("line").alias("line")))
+                    "line"))

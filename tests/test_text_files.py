@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from fieldwork.sources.text_files import read_text_folder
+import pytest
+
+from fieldwork.sources import weather
+from fieldwork.sources.text_files import read_lines, read_text_folder
 
 
 def write(root, name, content: bytes):
@@ -57,3 +60,20 @@ def test_last_line_without_newline_and_empty_files(spark, scratch):
     got = sorted((r.file_name, r.line_no, r.line) for r in read_text_folder(spark, scratch).collect())
     assert got == [("blank.txt", 1, ""), ("no_end.txt", 1, "a"), ("no_end.txt", 2, ""),
                    ("no_end.txt", 3, "b")]
+
+
+@pytest.mark.parametrize("row_id", [None, "record_id"])
+def test_line_ends_are_removed_once_however_often_a_line_is_used(spark, scratch, row_id):
+    write(scratch, "a.txt", b"too short\n")
+    used_often = weather.readings(read_lines(spark, scratch, text=True, row_id=row_id)).filter(weather.is_valid())
+    assert used_often._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
+def test_both_readers_give_the_same_lines_for_odd_bytes(spark, scratch):
+    # Made-up file with blank lines, two carriage returns and a byte that isn't UTF-8.
+    write(scratch, "odd.txt", b"\r\na\r\r\n\nb\xe9cd\r\n\rx")
+    want = ["", "a\r", "", "b\ufffdcd", "\rx"]
+    assert sorted(r.line for r in read_lines(spark, scratch, text=True).collect()) == sorted(want)
+    numbered = read_text_folder(spark, scratch)
+    assert [r.line for r in sorted(numbered.collect(), key=lambda r: r.line_no)] == want
+    assert [r.line_no for r in numbered.filter("length(line) = 4").collect()] == [4]
