@@ -19,3 +19,8 @@ def project_once(df: DataFrame, *cols: Column | str) -> DataFrame:
     """``df.select(*cols)``, with every expression evaluated once per row."""
     named = [F.col(c) if isinstance(c, str) else c for c in cols]
     return df.select(F.inline(F.array(F.struct(*named))))
+
+
+def add_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """``df`` with ``cols`` added, each evaluated once per row; unused columns of ``df`` are still pruned."""
+    return df.select("*", F.inline(F.array(F.struct(*cols))))

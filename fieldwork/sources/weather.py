@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.operators.rows import add_once
+
 # Temperature value meaning "no reading"; -9999 is a valid value.
 MISSING_TENTHS = 9999
 # Quality codes of trustworthy readings; 2, 3, 6 and 7 mark suspect ones.
@@ -44,23 +46,23 @@ def rejection_reason(line: str | Column = "line") -> Column:
 def parse_records(records: DataFrame, line: str = "line") -> DataFrame:
     """Add the record fields and a ``reason`` column to every row.
 
-    Fields are NULL on malformed rows; ``reason`` is NULL on good ones.
+    Fields are NULL on malformed rows; ``reason`` is NULL on good ones.  The
+    shape of a line is tested once, however many fields are used or filtered.
     """
     c = F.col(line)
-    reason = rejection_reason(c)
+    well_formed = F.col("reason").isNull()
     month_text = _slice(c, 19, 21)
-    return records.select(
+    return add_once(records, rejection_reason(c).alias("reason")).select(
         "*",
-        reason.alias("reason"),
-        F.when(reason.isNull(), _slice(c, 4, 15)).alias("station"),
-        F.when(reason.isNull(), _slice(c, 15, 19)).alias("year"),
-        F.when(reason.isNull() & month_text.rlike(r"^[0-9]{2}\z"),
+        F.when(well_formed, _slice(c, 4, 15)).alias("station"),
+        F.when(well_formed, _slice(c, 15, 19)).alias("year"),
+        F.when(well_formed & month_text.rlike(r"^[0-9]{2}\z"),
                month_text.cast("int")).alias("month"),
-        F.when(reason.isNull() & _slice(c, 21, 23).rlike(r"^[0-9]{2}\z"),
+        F.when(well_formed & _slice(c, 21, 23).rlike(r"^[0-9]{2}\z"),
                _slice(c, 21, 23).cast("int")).alias("day"),
-        F.when(reason.isNull(), _slice(c, 87, 92).cast("int"))
+        F.when(well_formed, _slice(c, 87, 92).cast("int"))
         .alias("temp_tenths"),
-        F.when(reason.isNull(), _slice(c, 92, 93)).alias("quality"))
+        F.when(well_formed, _slice(c, 92, 93)).alias("quality"))
 
 
 def observed_day(line: str = "line") -> Column:

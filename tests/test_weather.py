@@ -72,3 +72,17 @@ def test_quality_profile_adds_up(spark):
     rows = W.quality_profile(src.readings(records_df(spark, [record(*c) for c in CASES]))).collect()
     for r in rows:
         assert r.n_records == r.n_missing + r.n_bad_quality + r.n_valid
+
+
+def test_shape_of_a_record_is_tested_once(spark):
+    valid = src.valid_readings(records_df(spark, [record(*c) for c in CASES])).select("year", "temp_tenths")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+
+
+def test_missing_and_repeated_lines_are_parsed_like_any_other(spark):
+    good = record("1901", "+0317", "1")
+    rows = src.parse_records(records_df(spark, [None, "", good, good])).orderBy("record_id").collect()
+    assert [(r.reason, r.station, r.year, r.month, r.temp_tenths, r.quality) for r in rows] == [
+        ("short", None, None, None, None, None)] * 2 + [(None, "12345699999", "1901", 7, 317, "1")] * 2
+    assert rows[2].line == good and rows[2].file_name == "f"
