@@ -43,6 +43,13 @@ def rejection_reason(line: str | Column = "line") -> Column:
                   F.lit("bad_temperature")))
 
 
+def record_fields(line: str | Column = "line") -> dict[str, Column]:
+    """Station, year, temperature and quality code of a line known to be well-formed."""
+    c = F.col(line) if isinstance(line, str) else line
+    return {"station": _slice(c, 4, 15), "year": _slice(c, 15, 19),
+            "temp_tenths": _slice(c, 87, 92).cast("int"), "quality": _slice(c, 92, 93)}
+
+
 def parse_records(records: DataFrame, line: str = "line") -> DataFrame:
     """Add the record fields and a ``reason`` column to every row.
 
@@ -52,17 +59,17 @@ def parse_records(records: DataFrame, line: str = "line") -> DataFrame:
     c = F.col(line)
     well_formed = F.col("reason").isNull()
     month_text = _slice(c, 19, 21)
+    field = {name: F.when(well_formed, value).alias(name) for name, value in record_fields(c).items()}
     return add_once(records, rejection_reason(c).alias("reason")).select(
         "*",
-        F.when(well_formed, _slice(c, 4, 15)).alias("station"),
-        F.when(well_formed, _slice(c, 15, 19)).alias("year"),
+        field["station"],
+        field["year"],
         F.when(well_formed & month_text.rlike(r"^[0-9]{2}\z"),
                month_text.cast("int")).alias("month"),
         F.when(well_formed & _slice(c, 21, 23).rlike(r"^[0-9]{2}\z"),
                _slice(c, 21, 23).cast("int")).alias("day"),
-        F.when(well_formed, _slice(c, 87, 92).cast("int"))
-        .alias("temp_tenths"),
-        F.when(well_formed, _slice(c, 92, 93)).alias("quality"))
+        field["temp_tenths"],
+        field["quality"])
 
 
 def observed_day(line: str = "line") -> Column:

@@ -80,14 +80,12 @@ def compact_token_counts(table: BatchTable, path: str) -> BatchTable:
 # --- deduplication of re-sent lines ----------------------------------------
 
 
-def _first_copy(rows: DataFrame, text: str, row_id: str, arrived: str,
-                carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per text: the earliest arrival, smallest id at it, carried fields, copies.
+def _first_copy(rows: DataFrame, text: str, row_id: str, arrived: str) -> DataFrame:
+    """Per text: the earliest arrival, smallest id at it, copies.
 
     Rows are grouped by a hash first, so that sorting them rarely compares texts.
     """
-    first = F.min(F.struct(F.col(arrived).alias("t"), F.col(row_id).alias("id"),
-                           *[F.col(c) for c in carry]))
+    first = F.min(F.struct(F.col(arrived).alias("t"), F.col(row_id).alias("id")))
     return (rows.groupBy(F.xxhash64(text).alias("_hash"), text)
             .agg(first.alias("_first"), F.sum("copies").cast("long").alias("copies"))
             .select(text, "_first.*", "copies"))
@@ -121,7 +119,15 @@ def incident_table(table: BatchTable) -> DataFrame:
                          F.col("t").alias("first_received_at"), "copies")
 
 
-_READING_FIELDS = ("station", "year", "temp_tenths", "quality")
+def _first_records(rows: DataFrame) -> DataFrame:
+    """The first copy of each well-formed record with its fields.
+
+    Copies have the same fields, so these are read from the text afterwards
+    and needn't be sorted and shuffled with it.
+    """
+    fields = [value.alias(name) for name, value in wsrc.record_fields("line").items()]
+    return (_first_copy(rows, "line", "record_id", "loaded_at")
+            .select("line", F.col("t").alias("loaded_at"), F.col("id").alias("record_id"), *fields, "copies"))
 
 
 def merge_weather_records(table: BatchTable, records: DataFrame, batch_id) -> None:
@@ -132,29 +138,20 @@ def merge_weather_records(table: BatchTable, records: DataFrame, batch_id) -> No
     if table.is_folded(batch_id):
         return
     parsed = (wsrc.parse_records(records).filter(F.col("reason").isNull())
-              .select("line", "record_id", "loaded_at", *_READING_FIELDS,
-                      F.lit(1).alias("copies")))
-    table.write(_first_copy(parsed, "line", "record_id", "loaded_at", _READING_FIELDS)
-                .withColumnRenamed("t", "loaded_at").withColumnRenamed("id", "record_id"),
-                batch_id)
-
-
-def _combine_weather_records(rows: DataFrame) -> DataFrame:
-    return (_first_copy(rows, "line", "record_id", "loaded_at", _READING_FIELDS)
-            .withColumnRenamed("t", "loaded_at").withColumnRenamed("id", "record_id"))
+              .select("line", "record_id", "loaded_at", F.lit(1).alias("copies")))
+    table.write(_first_records(parsed), batch_id)
 
 
 def compact_weather_records(table: BatchTable, path: str) -> BatchTable:
     """Fold a weather-record table into one partition of a new table at ``path``."""
-    return table.compact_to(path, _combine_weather_records)
+    return table.compact_to(path, _first_records)
 
 
 def weather_table(table: BatchTable) -> DataFrame:
     """(record_id, station, year, temp_tenths, quality, copies) per distinct record."""
     rows = table.read("line string, loaded_at timestamp_ntz, record_id long, station string, year string, "
                       "temp_tenths int, quality string, copies long")
-    merged = _first_copy(rows, "line", "record_id", "loaded_at", _READING_FIELDS)
-    return merged.select(F.col("id").alias("record_id"), *_READING_FIELDS, "copies")
+    return _first_records(rows).drop("line", "loaded_at")
 
 
 def open_table(spark: SparkSession, path: str) -> BatchTable:

@@ -175,6 +175,26 @@ def test_compacted_weather_table(spark, scratch):
     assert got == [(4, "12345699999", "1902", -20, "5", 1), (7, "12345699999", "1901", 100, "1", 2)]
 
 
+def test_weather_fields_are_read_from_the_text_of_the_first_copy(spark, scratch):
+    import datetime
+
+    from .test_weather import record
+    day = lambda n: datetime.datetime(1950, 1, n)
+    a, b = record("1901", "+0100", "1"), record("1902", "-9999", "7", month="xx")
+    rows = [(7, a, day(2)), (7, a, day(2)), (5, a, day(3)), (None, a, day(4)), (3, b, None), (2, b, day(1)), (1, None, day(1)), (4, "", day(1))]
+    df = spark.createDataFrame(rows, "record_id long, line string, loaded_at timestamp_ntz")
+    table = merge.open_table(spark, os.path.join(scratch, "w"))
+    for batch, part in (("x", df), ("y", df.filter("record_id = 5")), ("x", df)):
+        merge.merge_weather_records(table, part, batch)
+    result = merge.weather_table(table)
+    assert sorted(tuple(r) for r in result.collect()) == [
+        (3, "12345699999", "1902", -9999, "7", 2), (7, "12345699999", "1901", 100, "1", 5)]
+    assert table.read().columns == ["line", "loaded_at", "record_id", "station", "year", "temp_tenths", "quality", "copies", "batch"]
+    # Only what tells copies apart is read and shuffled.
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "line:string" in plan and "station:string" not in plan
+
+
 def test_changelog_snapshot_then_newer_batches(spark, scratch):
     t = BatchTable(spark, os.path.join(scratch, "log"))
     schema = "token string, n long"
